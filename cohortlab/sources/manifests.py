@@ -102,7 +102,10 @@ def factors(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     docs = manip.unionByName(bbv).unionByName(cbv)
     n_ids = F.coalesce(F.size("ids"), F.lit(0))
-    misfit = lambda f: F.coalesce(F.size(F.coalesce(f["flags"], f["values"])), F.lit(-1)) != n_ids
+    def misfit(f):
+        length = F.coalesce(F.when(f["flags"].isNotNull(), F.size(f["flags"])),
+                            F.when(f["values"].isNotNull(), F.size(f["values"])), F.lit(-1))
+        return length != n_ids
     docs = docs.withColumn("bad", F.filter("fs", misfit))
     rejects = docs.where(F.size("bad") > 0).select(
         "manifest_id", F.inline(F.transform("bad", lambda f: F.struct(f["kind"].alias("kind"), f["factor"].alias("factor"))))
@@ -150,7 +153,11 @@ def to_manifests(rows: DataFrame, chunk_size: int = 500) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("factor", F.struct("flag", "value")))).alias("vals")
     )
     per_chunk = per_person.groupBy("doc_kind", "bucket", "chunk").agg(
-        F.array_sort(F.collect_list(F.struct("participant_id", "vals"))).alias("people")
+        F.array_sort(
+            F.collect_list(F.struct("participant_id", "vals")),
+            lambda a, b: F.when(a["participant_id"] < b["participant_id"], -1)
+            .when(a["participant_id"] > b["participant_id"], 1).otherwise(0),
+        ).alias("people")
     )
     factor_lists = names.groupBy("doc_kind").agg(
         F.array_sort(F.collect_list(F.struct("factor_pos", "kind", "factor"))).alias("names")
