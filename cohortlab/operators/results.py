@@ -44,15 +44,17 @@ def resolve_questions(log: DataFrame, questions: DataFrame, title_col: str = "ac
     return log.join(q, log[title_col] == q["_title"], "inner").drop("_title")
 
 
-def first_attempts(resolved: DataFrame, key: str = "participant_id") -> DataFrame:
-    """Per (participant, skill, session): correctness and time of the first try.
+def first_attempt_keys(resolved: DataFrame, key: str = "participant_id") -> DataFrame:
+    """Per (participant, skill, session): the ordering key of the first try,
+    ``first`` = struct(no_ts, ts, row_id, correct).
 
     The first try is the earliest row with ``attempt = 1`` by (ts, row_id), rows
     without a time last; a null ``correct`` counts as false.  ``min`` over a
     struct is a partial aggregate, so a participant with a huge share of the
-    rows is combined map-side before the shuffle.
+    rows is combined map-side before the shuffle, and two partial results
+    merge by taking the smaller key again (used by the streaming job).
     """
-    firsts = resolved.where(F.col("attempt") == 1).groupBy(key, "skill", "session").agg(
+    return resolved.where(F.col("attempt") == 1).groupBy(key, "skill", "session").agg(
         F.min(
             F.struct(
                 F.col("ts").isNull().alias("no_ts"),
@@ -62,7 +64,11 @@ def first_attempts(resolved: DataFrame, key: str = "participant_id") -> DataFram
             )
         ).alias("first")
     )
-    return firsts.select(
+
+
+def first_attempts(resolved: DataFrame, key: str = "participant_id") -> DataFrame:
+    """Per (participant, skill, session): answered, correctness and time of the first try."""
+    return first_attempt_keys(resolved, key).select(
         key, "skill", "session",
         F.lit(True).alias("answered"),
         F.col("first.correct").alias("correct"),

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
+from cohortlab.operators import bayes as B
 from cohortlab.operators import membership as M
 from cohortlab.operators import reports as R
 from cohortlab.operators import results as RS
 from cohortlab.operators import scoring as SC
+from cohortlab.operators import surveys as SV
 from cohortlab.plans.staging import staged
+from cohortlab.sources import matrices as MX
 from cohortlab.sources.attempt_log import ATTEMPT_COLUMNS, ingest_attempts
 from cohortlab.tables import table
 
@@ -187,3 +190,68 @@ def infer_session_count(spark: SparkSession, base: str) -> DataFrame:
 
 def arm_finishers(spark: SparkSession, base: str) -> DataFrame:
     return M.arm_finishers(membership(spark, base), progress(spark, base))
+
+
+# ---------------------------------------------------------------- surveys and time on task
+
+def _arm_finisher_sizes(spark, base):
+    return M.arm_finishers(membership(spark, base), progress(spark, base)).groupBy("arm").agg(
+        F.count(F.lit(1)).alias("n")).join(membership(spark, base).select("arm").distinct(), "arm", "right") \
+        .select("arm", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def likert_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Answer-level shares per Likert item and arm, relative to the arm's finishers."""
+    levels = M.finishers_only(SV.likert_levels(attempts(spark, base)), progress(spark, base))
+    return SV.likert_distribution(levels, _arm_finisher_sizes(spark, base))
+
+
+def survey_time_answers(spark: SparkSession, base: str) -> DataFrame:
+    return SV.survey_minutes(attempts(spark, base))
+
+
+def time_on_task(spark: SparkSession, base: str) -> DataFrame:
+    return SV.time_on_task(attempts(spark, base))
+
+
+def duration_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = SV.time_on_task(attempts(spark, base)).where(F.col("total_seconds") > 0)
+    minutes = t.select("arm", F.floor(F.col("total_seconds") / 60).cast("bigint").alias("minutes"))
+    return SV.duration_summary(minutes)
+
+
+def compare_arm_rates(spark: SparkSession, base: str) -> DataFrame:
+    """P(one arm's finishing rate is higher) for every ordered pair of arms."""
+    per_arm = membership(spark, base).join(progress(spark, base).select("participant_id", "finished"), "participant_id") \
+        .groupBy("arm").agg(F.count_if("finished").cast("bigint").alias("k"), F.count(F.lit(1)).cast("bigint").alias("n"))
+    return B.compare_rates(per_arm, "arm").select("arm_a", "arm_b", "k_a", "n_a", "k_b", "n_b", "p_a_higher")
+
+
+def compare_arm_means(spark: SparkSession, base: str) -> DataFrame:
+    """Normal-model comparison of mean minutes on task between arms."""
+    minutes = SV.time_on_task(attempts(spark, base)).select("arm", (F.col("total_seconds") / 60.0).alias("minutes"))
+    return B.compare_means(minutes, "arm", "minutes").select(
+        "arm_a", "arm_b", "n_a", "mean_a", "sd_a", "n_b", "mean_b", "sd_b", "p_a_higher")
+
+
+# ---------------------------------------------------------------- exports
+
+def export_attempts_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write the cleaned attempts as CSV with a header, in row order; return the rows read back."""
+    cols = attempts(spark, base).select(
+        "row_id", "participant_id", "activity", "attempt", "correct",
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"),
+    )
+    folder = workspace.run_folder(spark, "export_attempts_csv")
+    path = f"{folder}/attempts_csv"
+    cols.orderBy("row_id").write.mode("overwrite").option("header", True).csv(path)
+    return spark.read.schema(cols.schema).option("header", True).csv(path)
+
+
+def result_matrices_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write each participant's grid as one JSON line of answered and correct matrices."""
+    out = MX.grid_to_matrices(grid(spark, base), skills(spark, base), N_SESSIONS)
+    folder = workspace.run_folder(spark, "result_matrices_export")
+    path = f"{folder}/result_matrices"
+    out.write.mode("overwrite").json(path)
+    return spark.read.schema(out.schema).json(path)

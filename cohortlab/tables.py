@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one table.  Exports carry UTC times, so the session reads and writes
+    times in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
