@@ -78,7 +78,7 @@ def _masses_udf(g: int):
     return masses
 
 
-def _summary_udf(g: int):
+def _summary_udf(g: int, percentiles=PERCENTILES):
     schema = T.StructType([
         T.StructField("peak", T.DoubleType()),
         T.StructField("values", T.ArrayType(T.DoubleType())),
@@ -86,7 +86,7 @@ def _summary_udf(g: int):
 
     @F.pandas_udf(schema)
     def summary(k: pd.Series, n: pd.Series) -> pd.DataFrame:
-        rows = [summarise(rate_masses(int(a), int(b), g), g) for a, b in zip(k, n)]
+        rows = [summarise(rate_masses(int(a), int(b), g), g, percentiles) for a, b in zip(k, n)]
         return pd.DataFrame({"peak": [r[0] for r in rows], "values": [r[1] for r in rows]})
     return summary
 
@@ -120,7 +120,7 @@ def posterior_table(groups: DataFrame, keys: list[str], g: int = GRID) -> DataFr
 
 def posterior_summary(groups: DataFrame, keys: list[str], g: int = GRID, percentiles=PERCENTILES) -> DataFrame:
     """Rows (keys..., percentile, value, peak) of each group's rate posterior."""
-    s = groups.select(*keys, _summary_udf(g)(F.col("k"), F.col("n")).alias("s"))
+    s = groups.select(*keys, _summary_udf(g, tuple(percentiles))(F.col("k"), F.col("n")).alias("s"))
     q = F.arrays_zip(F.array(*[F.lit(float(p)) for p in percentiles]).alias("percentile"), F.col("s.values").alias("value"))
     return s.select(*keys, F.col("s.peak").alias("peak"), F.inline(q)).select(*keys, "percentile", "value", "peak")
 

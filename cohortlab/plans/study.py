@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab import workspace
 from cohortlab.operators import bayes as B
 from cohortlab.operators import design as D
+from cohortlab.operators import resampling as RSM
 from cohortlab.operators import results as RS
 from cohortlab.operators import scoring as SC
 from cohortlab.operators import stats as ST
@@ -312,3 +313,99 @@ def pre_post_median_test(spark: SparkSession, base: str) -> DataFrame:
     )))
     out = B.compare_groups(rows, ["phase"], MARGIN)
     return out.select("phase", F.col("n_t").alias("n"), "k_t", "k_c", *B.PROBABILITIES)
+
+
+# ---------------------------------------------------------------- the full report
+
+INTERVALS = {2.28: "q_lo2", 15.87: "q_lo1", 50.0: "q_mid", 84.13: "q_hi1", 97.72: "q_hi2"}
+
+
+def _long(df: DataFrame, test: str, ids: dict, metrics: list[str]) -> DataFrame:
+    """Unpivot ``metrics`` to (metric, value) rows, tagged with test, factor, phase, grp."""
+    base = df.select(
+        *[(F.col(v) if isinstance(v, str) and v in df.columns else F.lit(v)).cast("string").alias(k)
+          for k, v in ids.items()],
+        *[F.col(m).cast("double").alias(m) for m in metrics],
+    )
+    return base.unpivot(list(ids), metrics, "metric", "value").select(
+        F.lit(test).alias("test"), "factor", "phase", "grp", "metric", "value")
+
+
+def _intervals(groups_kn: DataFrame, test: str) -> DataFrame:
+    """Posterior percentiles of each group's rate as q_lo2 .. q_hi2 metrics."""
+    s = B.posterior_summary(groups_kn, ["factor", "phase", "grp"], percentiles=tuple(INTERVALS))
+    names = F.create_map(*[x for p, n in INTERVALS.items() for x in (F.lit(p), F.lit(n))])
+    return s.select(F.lit(test).alias("test"), "factor", "phase", "grp",
+                    names[F.col("percentile")].alias("metric"), F.col("value").cast("double"))
+
+
+def _group_rows(contrasts: DataFrame, keys: dict) -> DataFrame:
+    """(factor, phase, grp, k, n) rows from treatment/control columns."""
+    cols = [(F.col(v) if v in contrasts.columns else F.lit(v)).alias(k) for k, v in keys.items()]
+    return contrasts.select(*cols, F.inline(F.array(
+        F.struct(F.lit("treatment").alias("grp"), F.col("k_t").alias("k"), F.col("n_t").alias("n")),
+        F.struct(F.lit("control").alias("grp"), F.col("k_c").alias("k"), F.col("n_c").alias("n")),
+    ))).where(F.col("n").isNotNull())
+
+
+def study_report(spark: SparkSession, base: str) -> DataFrame:
+    """All study tests in long form (test, factor, phase, grp, metric, value), written as a table.
+
+    Outcomes are staged once; every test reads them, so the participants are
+    scanned once per test at most and each test reduces them to a few rows.
+    """
+    parts = [
+        _long(group_medians(spark, base), "group_medians",
+              {"factor": "factor", "phase": "none", "grp": "grp"}, ["n", "median"]),
+        _long(mood_median_test(spark, base), "mood_median_test",
+              {"factor": "factor", "phase": "none", "grp": "none"}, ["n_treatment", "n_control", "median", "chi2", "p"]),
+        _long(mann_whitney_test(spark, base), "mann_whitney_test",
+              {"factor": "factor", "phase": "none", "grp": "none"}, ["n_treatment", "n_control", "u", "z", "p"]),
+        _long(sign_test(spark, base), "sign_test",
+              {"factor": "all", "phase": "none", "grp": "ties"}, ["k", "n", "p"]),
+    ]
+    fm = factor_median_test(spark, base)
+    parts.append(_long(fm, "factor_median_test", {"factor": "factor", "phase": "phase", "grp": "none"},
+                       list(B.PROBABILITIES)))
+    fm_groups = _group_rows(fm, {"factor": "factor", "phase": "phase"})
+    parts.append(_long(fm_groups, "factor_median_test", {"factor": "factor", "phase": "phase", "grp": "grp"}, ["k", "n"]))
+    parts.append(_intervals(fm_groups, "factor_median_test"))
+    pp = pre_post_median_test(spark, base).withColumn("n_t", F.col("n")).withColumn("n_c", F.col("n"))
+    parts.append(_long(pp, "pre_post_median_test", {"factor": "all", "phase": "phase", "grp": "none"},
+                       list(B.PROBABILITIES)))
+    pp_groups = _group_rows(pp, {"factor": "all", "phase": "phase"})
+    parts.append(_long(pp_groups, "pre_post_median_test", {"factor": "factor", "phase": "phase", "grp": "grp"}, ["k", "n"]))
+    parts.append(_intervals(pp_groups, "pre_post_median_test"))
+    bt = boundary_test(spark, base)
+    parts.append(_long(bt.where(F.col("factor") != "all"), "boundary_test",
+                       {"factor": "factor", "phase": "none", "grp": "none"}, list(B.PROBABILITIES)))
+    bt_groups = _group_rows(bt, {"factor": "factor", "phase": "none"}).where(
+        (F.col("factor") != "all") | (F.col("grp") == "treatment"))
+    bt_groups = bt_groups.withColumn("grp", F.when(F.col("factor") == "all", "all").otherwise(F.col("grp")))
+    parts.append(_long(bt_groups, "boundary_test", {"factor": "factor", "phase": "phase", "grp": "grp"}, ["k", "n"]))
+    parts.append(_intervals(bt_groups, "boundary_test"))
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    folder = workspace.run_folder(spark, "study_report")
+    return workspace.materialize(report, f"{folder}/report")
+
+
+# ---------------------------------------------------------------- resampling
+
+SAMPLE_SIZES = [20, 40, 80, 160]
+REPLICATES = 25
+BOOTSTRAP_REPLICATES = 100
+SEED = 20260907
+
+
+def sample_size_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How the boundary test's P(D > 0) settles as the study grows, per factor."""
+    return RSM.sample_size_curve(groups(spark, base), n_skills(spark, base), POOR, GOOD,
+                                 SAMPLE_SIZES, REPLICATES, SEED, MARGIN)
+
+
+def decision_stability(spark: SparkSession, base: str) -> DataFrame:
+    """How stable the boundary test's P(D > 0) is under bootstrap resampling, per factor."""
+    return RSM.decision_stability(groups(spark, base), n_skills(spark, base), POOR, GOOD,
+                                  BOOTSTRAP_REPLICATES, SEED, MARGIN)

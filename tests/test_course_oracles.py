@@ -1,0 +1,24 @@
+"""Each course query against its DuckDB statement, on the small scale folder and
+on the folder of odd rows (nulls, repeated rows, repeated keys)."""
+
+import pytest
+
+from cohortlab.plans import course
+from cohortlab.plans.sql import oracles
+
+from compare import duck, duck_rows, spark_rows
+
+SQL = oracles()
+NAMES = sorted(n for n in SQL if hasattr(course, n))
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql(spark, folder, name):
+    got = getattr(course, name)(spark, folder)
+    want = duck_rows(duck(folder), SQL[name], got.columns)
+    assert spark_rows(got) == want
