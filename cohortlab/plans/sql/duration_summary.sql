@@ -26,7 +26,7 @@ gaps AS (
 ),
 tot AS (
   SELECT arm, participant_id,
-         CAST(coalesce(sum(least(gap, 300)), 0) AS BIGINT) AS total_seconds,
+         CAST(coalesce(sum(CASE WHEN gap IS NOT NULL THEN least(gap, 300) END), 0) AS BIGINT) AS total_seconds,
          CAST(count(*) FILTER (WHERE gap > 300) AS BIGINT) AS breaks
   FROM gaps GROUP BY arm, participant_id
 )
