@@ -25,9 +25,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Priors on the slope a: flat, and 1 / (1 + a^2), which is what a flat prior
-# on the angle becomes after the change of variable a = tan(alpha).
-SLOPE_PRIORS = {"flat": F.lit(0.0), "flat_angle": -F.log1p(F.col("value") * F.col("value"))}
+# Log priors on the slope a (up to a constant): flat, and 1 / (1 + a^2), which
+# is what a flat prior on the angle becomes after the change of variable a = tan(alpha).
+SLOPE_PRIORS = {
+    "flat": lambda a: F.lit(0.0),
+    "flat_angle": lambda a: -F.log1p(a * a),
+}
 
 
 def _grid(n_angles: int, n_slopes: int, slope_max: float) -> F.Column:
@@ -99,7 +102,8 @@ def fit_segments(points: DataFrame, by: list[str], x: str = "x", y: str = "y", s
         F.sum("ll").alias("loglik"), F.count(F.lit(1)).cast("bigint").alias("n_points"))
     priors = F.explode(F.when(F.col("parameter") == "alpha", F.array(
         F.struct(F.lit("flat").alias("prior"), F.lit(0.0).alias("log_prior")))).otherwise(F.array(
-            *[F.struct(F.lit(name).alias("prior"), expr.alias("log_prior")) for name, expr in SLOPE_PRIORS.items()])))
+            *[F.struct(F.lit(name).alias("prior"), log_prior(F.col("value")).alias("log_prior"))
+              for name, log_prior in SLOPE_PRIORS.items()])))
     post = summed.select("*", priors.alias("_p")).select(
         *by, "parameter", "i", "value", "loglik", "n_points", "_p.prior", (F.col("loglik") + F.col("_p.log_prior")).alias("lp"))
     keys = [*by, "parameter", "prior"]
