@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (curriculum, question titles, templates, the organisation
+# catalogue) are broadcast only while they stay under this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    unmarked, so the planner joins it with a shuffle instead of shipping it to
+    every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.hashing import hmac_sha256_hex, sha1_base64_parity
+from cohortlab.functions.joins import small_side
 from cohortlab.functions.names import normalise_tokens, tokens_abbreviate
 from cohortlab.functions.text import local_part, strip, strip_to_null
 
@@ -154,7 +155,7 @@ def match_abbreviations(wanted: DataFrame, units: DataFrame) -> DataFrame:
     w = wanted.select("division", "org_unit").distinct().withColumn("rt", normalise_tokens("org_unit"))
     u = units.select(F.col("branch").alias("division"), F.col("name").alias("unit_name"), "level", "pos", "unit_id",
                      normalise_tokens("name").alias("ut"))
-    cand = w.join(F.broadcast(u), "division").where(tokens_abbreviate(F.col("rt"), F.col("ut")))
+    cand = w.join(small_side(u), "division").where(tokens_abbreviate(F.col("rt"), F.col("ut")))
     best = cand.groupBy("division", "org_unit").agg(F.min(F.struct("pos", "unit_name", "level", "unit_id")).alias("_b"))
     return w.join(best, ["division", "org_unit"], "left").select(
         "division", "org_unit", F.col("_b.unit_name").alias("unit_name"), F.col("_b.level").alias("level"),
@@ -186,7 +187,7 @@ def unit_paths(units: DataFrame) -> DataFrame:
 def resolve_hierarchy(people: DataFrame, matches: DataFrame, units: DataFrame, unresolved: str = "???") -> DataFrame:
     """Place each person in the organisation tree from the matched unit; all
     three levels are ``unresolved`` when nothing matched."""
-    paths = F.broadcast(unit_paths(units))
+    paths = small_side(unit_paths(units))
     m = matches.join(paths, "unit_id", "left")
     j = people.join(m, ["division", "org_unit"], "left")
     none = F.col("unit_id").isNull()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
+from cohortlab.functions.joins import small_side
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import linkage as L
 from cohortlab.operators import results as RS
@@ -35,7 +36,7 @@ def tutor_grid(msgs: DataFrame, questions: DataFrame) -> DataFrame:
     only when every answer at that time is correct (``min`` over (ts, correct)
     finds both in one partial aggregation).
     """
-    q = F.broadcast(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
+    q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
     answers = msgs.where(F.col("correct").isNotNull()).join(q, "problem")
     firsts = answers.groupBy("account_id", "skill", "session").agg(
         F.min(F.struct(F.col("ts").isNull().alias("no_ts"), "ts", "correct")).alias("_f")

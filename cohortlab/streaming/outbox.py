@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.joins import small_side
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import results as RS
 from cohortlab.sources.tutor_logs import messages
@@ -33,7 +34,7 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
     """
     n_cells = questions.count()
     start = first_run if first_run is not None else (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    q = F.broadcast(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
+    q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
 
     def deliver(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
