@@ -103,3 +103,43 @@ def test_first_try_grid(spark, folder, data_dir):
     got = tutor.tutor_first_try_results(spark, folder)
     rows = {(r.account_id, r.skill, r.session, r.answered, r.correct, _naive(r.first_ts)) for r in got.collect()}
     assert rows == want
+
+
+def test_link_scores_against_loops(spark, folder):
+    from cohortlab.plans import course
+    msgs = parse_documents(folder)
+    skills = [r[0] for r in duckdb.connect().sql(
+        f"SELECT skill FROM read_parquet('{folder}/curriculum.parquet') WHERE module = 'awareness'").fetchall()]
+    title_of = {f"{s.lower()}_q{n}": f"{s}_Q{n}" for s in skills for n in (1, 2, 3)}
+    times = defaultdict(set)
+    batches = defaultdict(lambda: [0, 0])
+    for _, _, account, ts, problem, correct in msgs:
+        if ts is not None:
+            times[account].add(ts)
+        if correct is not None:
+            b = batches[(account, ts, problem)]
+            b[0] += 1
+            b[1] += int(correct)
+    by_title = defaultdict(list)
+    for r in course.attempts(spark, folder).select("participant_id", "activity", "ts", "correct").collect():
+        if r.ts is not None and r.activity in title_of.values():
+            by_title[r.activity].append((r.participant_id, _naive(r.ts), r.correct))
+    matched, totals = defaultdict(int), defaultdict(int)
+    for (account, ts, problem), (n, k) in batches.items():
+        if problem not in title_of or ts is None:
+            continue
+        totals[account] += 1
+        later = [t for t in times[account] if t > ts]
+        hi = min(later) if later else None
+        lo = ts - dt.timedelta(seconds=60)
+        counts = defaultdict(lambda: [0, 0])
+        for pid, t, c in by_title[title_of[problem]]:
+            if t >= lo and (hi is None or t <= hi):
+                counts[pid][0] += 1
+                counts[pid][1] += int(bool(c))
+        for pid, (cn, ck) in counts.items():
+            if (cn, ck) == (n, k):
+                matched[(account, pid)] += 1
+    want = {(a, p, m, totals[a]) for (a, p), m in matched.items()}
+    got = {(r.account_id, r.participant_id, r.n_matched, r.n_total) for r in tutor.link_scores(spark, folder).collect()}
+    assert got == want
