@@ -143,3 +143,55 @@ def test_link_scores_against_loops(spark, folder):
     want = {(a, p, m, totals[a]) for (a, p), m in matched.items()}
     got = {(r.account_id, r.participant_id, r.n_matched, r.n_total) for r in tutor.link_scores(spark, folder).collect()}
     assert got == want
+
+
+def test_link_identities_against_sorting(spark, folder):
+    scores = [tuple(r) for r in tutor.link_scores(spark, folder)
+              .select("account_id", "participant_id", "n_matched", "n_total", "score").collect()]
+    by_account = defaultdict(list)
+    for a, p, m, t, s in scores:
+        by_account[a].append((p, m, t, s))
+    best = {}
+    for a, cands in by_account.items():
+        ranked = sorted(cands, key=lambda c: (-c[3], -c[1], c[0]))
+        p, m, t, s = ranked[0]
+        runner = ranked[1][3] if len(ranked) > 1 else 0.0
+        best[a] = (p, m, t, s, runner)
+    owner = {}
+    for a, (p, m, t, s, _) in best.items():
+        key = (-s, -m, a)
+        if p not in owner or key < owner[p][0]:
+            owner[p] = (key, a)
+    want = set()
+    for a, (p, m, t, s, runner) in best.items():
+        if owner[p][1] == a:
+            accepted = s >= 0.5
+            reliable = accepted and s - runner >= 0.5 and m > 5
+            want.add((a, p, m, t, round(s, 9), round(runner, 9), accepted, reliable))
+        else:
+            want.add((a, None, m, t, round(s, 9), round(runner, 9), False, False))
+    got = {(r.account_id, r.participant_id, r.n_matched, r.n_total, round(r.score, 9), round(r.runner_up, 9),
+            r.accepted, r.reliable) for r in tutor.link_identities(spark, folder).collect()}
+    assert got == want
+
+
+def test_completion_report_against_loops(spark, folder):
+    msgs = parse_documents(folder)
+    skills = [r[0] for r in duckdb.connect().sql(
+        f"SELECT skill FROM read_parquet('{folder}/curriculum.parquet') WHERE module = 'awareness'").fetchall()]
+    questions = {f"{s.lower()}_q1" for s in skills}
+    firsts = defaultdict(dict)
+    for _, _, account, ts, problem, correct in msgs:
+        if correct is not None and problem in questions:
+            prev = firsts[account].get(problem)
+            firsts[account][problem] = ts if prev is None or (ts is not None and ts < prev) else prev
+    want = set()
+    for account in {m[2] for m in msgs}:
+        times = [t for t in firsts[account].values() if t is not None]
+        n = len(firsts[account])
+        start = min(times).date() if n and times else None
+        end = max(times).date() if n == len(skills) and times else None
+        status = "finished" if n == len(skills) else "started" if n else "not started"
+        want.add((account, 30, start, end, status))
+    got = {tuple(r) for r in tutor.completion_report(spark, folder).collect()}
+    assert got == want
