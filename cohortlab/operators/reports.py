@@ -146,3 +146,23 @@ def poor_to_good(outcomes: DataFrame, progress: DataFrame, membership: DataFrame
         F.count_if(is_poor & (F.col("post") > good_limit)).cast("bigint").alias("moved_to_good"),
     )
     return agg.withColumn("share", F.try_divide(F.col("moved_to_good"), F.nullif(F.col("initially_poor"), F.lit(0))).cast("double"))
+
+
+def skill_difficulty(grid: DataFrame, membership: DataFrame) -> DataFrame:
+    """Item analysis per arm, skill and session.
+
+    n_members counts the arm's people, n_answered those with a first try,
+    n_correct those right first time, and share_correct = n_correct /
+    n_answered (null when nobody answered).  A low share marks a hard
+    question; few answers mark one that people do not reach.  The grid holds
+    a fixed number of cells per person, so the grouping is a plain partial
+    aggregation with no hot key.
+    """
+    g = grid.join(membership.select("arm", "participant_id"), "participant_id")
+    counts = g.groupBy("arm", "skill", "session").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_members"),
+        F.count_if("answered").cast("bigint").alias("n_answered"),
+        F.count_if(F.col("answered") & F.col("correct")).cast("bigint").alias("n_correct"),
+    )
+    return counts.withColumn(
+        "share_correct", F.try_divide(F.col("n_correct").cast("double"), F.nullif(F.col("n_answered"), F.lit(0))))

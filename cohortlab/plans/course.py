@@ -180,6 +180,11 @@ def pre_post_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return outcomes(spark, base)
 
 
+def skill_difficulty(spark: SparkSession, base: str) -> DataFrame:
+    """Per arm, skill and session: answered and right-first-time counts, and the share right."""
+    return R.skill_difficulty(grid(spark, base), membership(spark, base))
+
+
 def cumulative_answers(spark: SparkSession, base: str) -> DataFrame:
     return R.cumulative_answers(grid(spark, base))
 
