@@ -1,33 +1,99 @@
 """Daily first-try counts per arm, maintained while the answer log arrives.
 
 Late rows are welcome: a row that arrives late but carries an earlier time
-replaces a cell's first try, and the counts of both days change.  The state
-is the first-try key of every cell and the arm membership of every person,
-each a snapshot table that every micro-batch merges into.
+replaces a cell's first try, and the counts of both days change.  Repeated
+export rows change nothing.
+
+The state lives in Structured Streaming's state store, keyed by participant:
+the first-try key of each of the person's cells (at most one per question)
+and the arms the person has appeared in.  Each micro-batch updates the state
+of the people it touches and emits the change of their contribution to the
+(arm, day) counts as signed deltas, in update mode.  The sink adds the deltas
+to the daily table, which has one row per arm and day.  A micro-batch
+therefore costs the size of the batch and of the daily table, never the size
+of all earlier input.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlab.operators import results as RS
+from cohortlab.functions.joins import small_side
 from cohortlab.sources.attempt_log import normalise_attempts
 from cohortlab.streaming.snapshots import read_all, read_version
 
-CELL_SCHEMA = ("participant_id string, skill string, session int, "
-               "first struct<no_ts: boolean, ts: timestamp, row_id: bigint, correct: boolean>")
-MEMBER_SCHEMA = "arm string, participant_id string"
+STATE_SCHEMA = "arms string, cells string"
+DELTA_SCHEMA = "arm string, day date, d_first_tries bigint, d_correct bigint"
 DAILY_SCHEMA = "arm string, day date, n_first_tries bigint, n_correct bigint"
 
 
-def daily_counts(cells: DataFrame, members: DataFrame) -> DataFrame:
-    answered = cells.select(
-        "participant_id", F.to_date("first.ts").alias("day"), F.col("first.correct").alias("correct"))
-    return answered.join(members, "participant_id").groupBy("arm", "day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_first_tries"),
-        F.count_if("correct").cast("bigint").alias("n_correct"),
-    )
+def _contributions(arms: set, cells: dict) -> Counter:
+    """(arm, day) -> [first tries, correct] of one person; day is None without a time."""
+    out = Counter()
+    for arm in arms:
+        for no_ts, ts, _, correct in cells.values():
+            day = None if no_ts else ts[:10]
+            out[(arm, day, "n")] += 1
+            out[(arm, day, "c")] += int(correct)
+    return out
+
+
+def _batch_firsts(pdf: pd.DataFrame) -> dict:
+    """Cell -> first-try key (no_ts, ts text, row_id, correct) among the rows of one batch.
+
+    Only first attempts at a question carry a ``cell``; ``ts`` is fixed-width
+    text, so text order is time order.
+    """
+    rows = pdf[pdf["cell"].notna()]
+    if rows.empty:
+        return {}
+    keyed = pd.DataFrame({
+        "cell": rows["cell"],
+        "no_ts": rows["ts"].isna(),
+        "ts": rows["ts"].fillna(""),
+        "row_id": rows["row_id"].astype("int64"),
+        "correct": rows["correct"].astype(bool),
+    }).sort_values(["cell", "no_ts", "ts", "row_id"]).drop_duplicates("cell")
+    return {r.cell: (bool(r.no_ts), r.ts, int(r.row_id), bool(r.correct)) for r in keyed.itertuples()}
+
+
+def update_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge one person's new rows into their state and emit the change of their counts."""
+    if state.exists:
+        arms_text, cells_text = state.get
+        arms = set(json.loads(arms_text))
+        cells = {k: tuple(v) for k, v in json.loads(cells_text).items()}
+    else:
+        arms, cells = set(), {}
+    before = _contributions(arms, cells)
+    for pdf in batches:
+        arms.update(pdf["arm"].dropna().unique().tolist())
+        for cell, first in _batch_firsts(pdf).items():
+            if cell not in cells or first < cells[cell]:
+                cells[cell] = first
+    state.update((json.dumps(sorted(arms)), json.dumps(cells)))
+    after = _contributions(arms, cells)
+    change = Counter(after)
+    change.subtract(before)
+    pairs = {(arm, day) for arm, day, _ in change if change[(arm, day, "n")] or change[(arm, day, "c")]}
+    if pairs:
+        yield pd.DataFrame({
+            "arm": [a for a, _ in pairs],
+            "day": [None if d is None else pd.Timestamp(d).date() for _, d in pairs],
+            "d_first_tries": [change[(a, d, "n")] for a, d in pairs],
+            "d_correct": [change[(a, d, "c")] for a, d in pairs],
+        })
+
+
+def _same_key(left: DataFrame, right: DataFrame) -> F.Column:
+    return (left["arm"] == right["arm"]) & left["day"].eqNullSafe(right["day"])
 
 
 def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str,
@@ -35,39 +101,62 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str
     """Process everything available from ``source`` (a streaming answer log) and
     return the final daily table.
 
-    Folders under ``state``: ``checkpoint`` (stream progress), ``cells/epoch=N``
-    and ``members/epoch=N`` (merged state after batch N), ``daily/epoch=N``
-    (the full table after batch N) and ``updates/epoch=N`` (rows that changed in
-    batch N, i.e. update-mode output).
+    Folders under ``state``: ``checkpoint`` (stream progress and the keyed
+    state), ``daily/epoch=N`` (the daily table after batch N) and
+    ``updates/epoch=N`` (the rows of the daily table that batch N changed,
+    with zero counts for a day that lost its last first try).
     """
-    q = questions.select("title", "skill", "session")
+    q = small_side(questions.select(F.col("title").alias("_title"), "skill", "session"))
+    typed = normalise_attempts(source)
+    joined = typed.join(q, typed["activity"] == q["_title"], "left")
+    first = (F.col("attempt") == 1) & F.col("skill").isNotNull()
+    rows = joined.select(
+        "participant_id", "arm",
+        F.when(first, F.concat_ws("|", "skill", "session")).alias("cell"),
+        F.when(first, F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("ts"),
+        F.when(first, F.col("row_id")).alias("row_id"),
+        F.when(first, F.coalesce("correct", F.lit(False))).alias("correct"),
+    )
+    deltas = rows.groupBy("participant_id").applyInPandasWithState(
+        update_person, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
+    def fold(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        typed = normalise_attempts(batch)
-        cells_new = RS.first_attempt_keys(RS.resolve_questions(typed, q))
-        members_new = typed.select("arm", "participant_id").distinct()
-        prev = f"epoch={epoch - 1}"
-        cells = read_version(s, f"{state}/cells/{prev}", CELL_SCHEMA).unionByName(cells_new) \
-            .groupBy("participant_id", "skill", "session").agg(F.min("first").alias("first"))
-        members = read_version(s, f"{state}/members/{prev}", MEMBER_SCHEMA).unionByName(members_new).distinct()
-        cells.write.mode("overwrite").parquet(f"{state}/cells/epoch={epoch}")
-        members.write.mode("overwrite").parquet(f"{state}/members/epoch={epoch}")
-        cells = s.read.schema(CELL_SCHEMA).parquet(f"{state}/cells/epoch={epoch}")
-        members = s.read.schema(MEMBER_SCHEMA).parquet(f"{state}/members/epoch={epoch}")
-        daily = daily_counts(cells, members)
-        daily.write.mode("overwrite").parquet(f"{state}/daily/epoch={epoch}")
-        daily = s.read.schema(DAILY_SCHEMA).parquet(f"{state}/daily/epoch={epoch}")
-        before = read_version(s, f"{state}/daily/{prev}", DAILY_SCHEMA)
-        changed = daily.join(before, ["arm", "day", "n_first_tries", "n_correct"], "left_anti")
-        changed.write.mode("overwrite").parquet(f"{state}/updates/epoch={epoch}")
-
-    writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state}/checkpoint")
+        before = read_version(s, f"{state}/daily/epoch={epoch - 1}", DAILY_SCHEMA)
+        add = batch.groupBy("arm", "day").agg(
+            F.sum("d_first_tries").alias("a"), F.sum("d_correct").alias("b"))
+        merged = before.join(add, _same_key(before, add), "full").select(
+            F.coalesce(before["arm"], add["arm"]).alias("arm"),
+            F.coalesce(before["day"], add["day"]).alias("day"),
+            (F.coalesce(before["n_first_tries"], F.lit(0)) + F.coalesce(add["a"], F.lit(0))).cast("bigint")
+            .alias("n_first_tries"),
+            (F.coalesce(before["n_correct"], F.lit(0)) + F.coalesce(add["b"], F.lit(0))).cast("bigint")
+            .alias("n_correct"),
+            add["a"].isNotNull().alias("_touched"),
+        )
+        merged.write.mode("overwrite").parquet(f"{state}/merged/epoch={epoch}")
+        merged = s.read.parquet(f"{state}/merged/epoch={epoch}")
+        merged.where("_touched").drop("_touched").write.mode("overwrite").parquet(f"{state}/updates/epoch={epoch}")
+        merged.where(F.col("n_first_tries") > 0).drop("_touched") \
+            .write.mode("overwrite").parquet(f"{state}/daily/epoch={epoch}")
+
+    writer = deltas.writeStream.outputMode("update").foreachBatch(fold) \
+        .option("checkpointLocation", f"{state}/checkpoint")
     query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
     query.awaitTermination()
     return latest(spark, state)
 
 
+def daily_counts(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """The daily table computed at once from first-try keys and arm membership."""
+    answered = cells.select(
+        "participant_id", F.to_date("first.ts").alias("day"), F.col("first.correct").alias("correct"))
+    return answered.join(members, "participant_id").groupBy("arm", "day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_first_tries"),
+        F.count_if("correct").cast("bigint").alias("n_correct"),
+    )
+
+
 def latest(spark: SparkSession, state: str) -> DataFrame:
     """The daily table after the last processed batch."""
     epochs = read_all(spark, f"{state}/daily", DAILY_SCHEMA + ", epoch bigint")

@@ -91,3 +91,31 @@ def test_outbox_emits_each_recipient_once(spark, tmp_path):
     # The ledger rows of each run name the run.
     ledger_rows = {(r.participant_id, r.run_id) for r in spark.read.parquet(f"{state}/ledger").collect()}
     assert ledger_rows == {("a1@x.org", 5), ("a2@x.org", 6)}
+
+
+def test_daily_stream_equals_one_pass(spark, tmp_path, data_dir):
+    from cohortlab.operators import membership, results
+    from cohortlab.sources.attempt_log import normalise_attempts
+    from cohortlab.streaming import daily_answers
+
+    folder = f"{data_dir}/odd"
+    raw = spark.read.parquet(f"{folder}/attempt_log.parquet")
+    logs = str(tmp_path / "attempt_log")
+    # Three drops in hash order of the export row, so later drops carry earlier times too;
+    # repeated export rows may land in different drops.
+    part = F.pmod(F.xxhash64("entry_id", "date_created", "activity_title"), F.lit(3))
+    for k in range(3):
+        raw.where(part == k).coalesce(1).write.mode("append").parquet(logs)
+    questions = course.questions(spark, folder)
+    state = str(tmp_path / "state")
+
+    def run():
+        source = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(logs)
+        return {tuple(r) for r in daily_answers.run(spark, source, questions, state).collect()}
+
+    got = run()
+    typed = normalise_attempts(raw.dropDuplicates(["entry_id"]))
+    cells = results.first_attempt_keys(results.resolve_questions(typed, questions))
+    want = {tuple(r) for r in daily_answers.daily_counts(cells, membership.arm_membership(typed)).collect()}
+    assert got == want
+    assert run() == want
