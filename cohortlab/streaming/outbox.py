@@ -1,29 +1,73 @@
 """Feedback delivery outbox, fed by tutor logs as they arrive.
 
-Each micro-batch is one delivery run.  It merges the batch's first tries into
-the state, finds accounts that have now finished, composes their feedback,
-and emits those that are neither in the delivery ledger nor in an earlier
-run of the outbox and that map to a platform user.  The outbox is
-partitioned by run id: ``outbox/run_id=K`` is run K's list, the whole folder
-is the cumulative list, and ``ledger/run_id=K`` holds the new ledger rows.
+Each micro-batch is one delivery run.  The stream's keyed state holds, per
+account, the first answer batch of each feedback question (time and whether
+all its answers were right) and whether the account has finished.  When an
+account's last question arrives, its cells are emitted once; the sink
+composes feedback for those accounts only, and writes those that are neither
+in the delivery ledger nor in an earlier run and that map to a platform user.
+The outbox is partitioned by run id: ``outbox/run_id=K`` is run K's list, the
+whole folder is the cumulative list, and ``ledger/run_id=K`` holds the new
+ledger rows.  A replayed batch rewrites its own run and nothing else.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlab.functions.joins import small_side
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import results as RS
 from cohortlab.sources.tutor_logs import messages
-from cohortlab.streaming.snapshots import read_all, read_version
+from cohortlab.streaming.snapshots import read_all
 
-CELL_SCHEMA = ("account_id string, skill string, session int, "
-               "first struct<no_ts: boolean, ts: timestamp, correct: boolean>")
+STATE_SCHEMA = "cells string, done boolean"
+FINISHED_SCHEMA = "account_id string, skill string, session int, correct boolean"
 OUTBOX_SCHEMA = "account_id string, platform_user_id bigint, run_date date, run_id bigint"
 
 
+def merge_cells(cells: dict, pdf: pd.DataFrame) -> None:
+    """Fold answers into cell -> [earliest time text, all answers at that time right]."""
+    for cell, group in pdf.groupby("cell", sort=False):
+        first = group["ts"].min()
+        right = bool(group.loc[group["ts"] == first, "correct"].all())
+        old = cells.get(cell)
+        if old is None or first < old[0]:
+            cells[cell] = [first, right]
+        elif first == old[0]:
+            cells[cell] = [first, old[1] and right]
+
+
+def finishing_accounts(n_cells: int):
+    """State function: emit an account's cells once, when all ``n_cells`` are answered."""
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        cells_text, done = state.get if state.exists else ("{}", False)
+        if done:
+            for _ in batches:
+                pass
+            return
+        cells = json.loads(cells_text)
+        for pdf in batches:
+            merge_cells(cells, pdf[pdf["cell"].notna() & pdf["correct"].notna()])
+        if len(cells) == n_cells:
+            state.update(("{}", True))
+            yield pd.DataFrame({
+                "account_id": [key[0]] * n_cells,
+                "skill": [c.rsplit("|", 1)[0] for c in cells],
+                "session": [int(c.rsplit("|", 1)[1]) for c in cells],
+                "correct": [v[1] for v in cells.values()],
+            })
+        else:
+            state.update((json.dumps(cells), False))
+    return update
+
+
 def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: DataFrame,
         templates: DataFrame, ledger: DataFrame, users: DataFrame, state: str,
         first_run: int | None = None, trigger_once: bool = True) -> DataFrame:
@@ -35,21 +79,16 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
     n_cells = questions.count()
     start = first_run if first_run is not None else (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
     q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
+    answers = messages(source).where(F.col("correct").isNotNull()).join(q, "problem").select(
+        "account_id", F.concat_ws("|", "skill", "session").alias("cell"),
+        F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("~")).alias("ts"), "correct")
+    finished = answers.groupBy("account_id").applyInPandasWithState(
+        finishing_accounts(n_cells), FINISHED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def deliver(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         run_id = start + epoch
-        msgs = messages(batch)
-        new = msgs.where(F.col("correct").isNotNull()).join(q, "problem").groupBy("account_id", "skill", "session").agg(
-            F.min(F.struct(F.col("ts").isNull().alias("no_ts"), "ts", "correct")).alias("first"))
-        cells = read_version(s, f"{state}/cells/epoch={epoch - 1}", CELL_SCHEMA).unionByName(new) \
-            .groupBy("account_id", "skill", "session").agg(F.min("first").alias("first"))
-        cells.write.mode("overwrite").parquet(f"{state}/cells/epoch={epoch}")
-        cells = s.read.schema(CELL_SCHEMA).parquet(f"{state}/cells/epoch={epoch}")
-        done = cells.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == n_cells)
-        grid = cells.join(done.select("account_id"), "account_id", "left_semi").select(
-            "account_id", "skill", "session", F.col("first.correct").alias("correct"))
-        scores = RS.competency_scores(RS.skill_mastery(grid, key="account_id"), skills, key="account_id")
+        scores = RS.competency_scores(RS.skill_mastery(batch, key="account_id"), skills, key="account_id")
         feedback = DL.compose_feedback(scores, skills, templates)
         earlier = read_all(s, f"{state}/outbox", OUTBOX_SCHEMA).where(F.col("run_id") < run_id) \
             .select(F.col("account_id").alias("participant_id"))
@@ -61,7 +100,8 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
             F.col("account_id").alias("participant_id"), F.lit(run_id).cast("bigint").alias("run_id"), "run_date"
         ).write.mode("overwrite").parquet(f"{state}/ledger/run_id={run_id}")
 
-    writer = source.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{state}/checkpoint")
+    writer = finished.writeStream.outputMode("append").foreachBatch(deliver) \
+        .option("checkpointLocation", f"{state}/checkpoint")
     query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
     query.awaitTermination()
     return outbox(spark, state)
