@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import workspace
 from cohortlab.functions.joins import small_side
+from cohortlab.functions.partitions import spread
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import linkage as L
 from cohortlab.operators import results as RS
@@ -21,7 +22,12 @@ FEEDBACK_SESSIONS = 1
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return staged(spark, base, "messages", lambda: TL.messages(table(spark, base, "tutor_logs")))
+    return staged(spark, base, "messages", lambda: TL.messages(documents(spark, base)))
+
+
+def documents(spark: SparkSession, base: str) -> DataFrame:
+    """The tutor exports, spread over the session's cores for parsing."""
+    return spread(table(spark, base, "tutor_logs"), ("log_id",))
 
 
 def tutor_questions(spark: SparkSession, base: str, n_sessions: int) -> DataFrame:
@@ -53,7 +59,7 @@ def feedback_grid(spark: SparkSession, base: str) -> DataFrame:
 
 def tutor_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Parse the XML exports into the messages table; unreadable documents are reported."""
-    docs = table(spark, base, "tutor_logs")
+    docs = documents(spark, base)
     folder = workspace.run_folder(spark, "tutor_log_ingest")
     out = workspace.materialize(TL.messages(docs), f"{folder}/messages")
     TL.unreadable(docs).write.mode("overwrite").parquet(f"{folder}/unreadable_documents")
