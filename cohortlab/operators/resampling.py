@@ -56,24 +56,29 @@ def _contrast(per_group: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def sample_size_curve(grouped: DataFrame, n_skills: int, poor: float, good: float, sizes: list[int],
-                      replicates: int, seed: int, margin: float = 0.1) -> DataFrame:
+                      replicates: int, seed: int, margin: float = 0.1, oversample: float = 3.0) -> DataFrame:
     """Median P(D > 0) of the boundary test across subsamples of each size, per factor.
 
     A subsample of size n takes n // 2 people from each group: those with the
     smallest hash-derived numbers, so samples of different sizes are nested.
-    A hash threshold first keeps about three times the largest draw per group,
-    so the ranking window holds a bounded number of rows; the threshold
-    adapts to each group's size and keeps everyone in groups that are small.
+    A hash threshold first keeps about ``oversample`` times the largest draw
+    per group, so the ranking window holds a bounded number of rows.  A group
+    and replicate left with fewer rows than it needs (rare) is drawn again from
+    all of its rows, so the result is exactly the unfiltered draw.
     """
     need = max(sizes) // 2
     moves = _moves(grouped, n_skills, poor, good)
     sizes_g = moves.groupBy("factor", "grp").agg(F.count(F.lit(1)).alias("_n"))
-    keep = F.least(F.lit(1.0), (3.0 * need + 30.0) / F.col("_n"))
+    keep = F.least(F.lit(1.0), (oversample * need + 30.0) / F.col("_n"))
     reps = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    draws = moves.join(sizes_g, ["factor", "grp"]).select("*", reps) \
-        .withColumn("u", uniform(seed, F.col("replicate"), F.col("participant_id"))) \
-        .where(F.col("u") < keep)
-    w = Window.partitionBy("factor", "grp", "replicate").orderBy("u", "participant_id")
+    every = moves.join(sizes_g, ["factor", "grp"]).select("*", reps) \
+        .withColumn("u", uniform(seed, F.col("replicate"), F.col("participant_id")))
+    kept = every.where(F.col("u") < keep)
+    group = ["factor", "grp", "replicate"]
+    short = kept.groupBy(*group, "_n").agg(F.count(F.lit(1)).alias("_kept")) \
+        .where(F.col("_kept") < F.least(F.lit(need), F.col("_n"))).select(*group)
+    draws = kept.join(short, group, "left_anti").unionByName(every.join(short, group, "left_semi"))
+    w = Window.partitionBy(*group).orderBy("u", "participant_id")
     ranked = draws.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
     per_size = ranked.select("*", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size")) \
         .where(F.col("rank") <= F.floor(F.col("size") / 2))

@@ -147,3 +147,13 @@ def test_study_report_is_whole_and_keyed(spark, folder):
                      "factor_median_test", "pre_post_median_test", "boundary_test"}
     metrics = {r.metric for r in rows if r.test == "boundary_test"}
     assert {"q_lo2", "q_lo1", "q_mid", "q_hi1", "q_hi2", "p_better"} <= metrics
+
+
+def test_subsamples_do_not_depend_on_the_prefilter(spark, folder):
+    from cohortlab.operators import resampling
+    g = study.groups(spark, folder)
+    args = (g, study.n_skills(spark, folder), study.POOR, study.GOOD, [10, 40, 400], 5, 11)
+    tight = resampling.sample_size_curve(*args, oversample=0.01).collect()
+    loose = resampling.sample_size_curve(*args, oversample=1e9).collect()
+    assert sorted(map(tuple, tight), key=repr) == sorted(map(tuple, loose), key=repr)
+    assert len(tight) > 0
