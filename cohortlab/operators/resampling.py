@@ -21,15 +21,21 @@ def uniform(seed: int, *cols) -> F.Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
 
 
-def poisson_one(u: F.Column, top: int = 12) -> F.Column:
-    """Poisson(1) variate by inversion of its CDF (weights above ``top`` have
-    probability below 1e-9 and are folded into ``top``)."""
-    cdf, p, out = 0.0, math.exp(-1.0), None
-    for k in range(top):
+def poisson_one(u: F.Column) -> F.Column:
+    """Poisson(1) variate by inversion of its CDF.
+
+    The table of cumulative probabilities runs until it reaches 1 in double
+    precision, so every u in [0, 1) falls in some step and no weight is cut off.
+    """
+    cdf, p, k, out = 0.0, math.exp(-1.0), 0, None
+    while cdf < 1.0:
         cdf += p
         out = F.when(u < cdf, F.lit(k)) if out is None else out.when(u < cdf, F.lit(k))
-        p /= (k + 1)
-    return out.otherwise(F.lit(top))
+        k += 1
+        p /= k
+        if p == 0.0:
+            break
+    return out.otherwise(F.lit(k))
 
 
 def _moves(grouped: DataFrame, n_skills: int, poor: float, good: float) -> DataFrame:

@@ -157,3 +157,12 @@ def test_subsamples_do_not_depend_on_the_prefilter(spark, folder):
     loose = resampling.sample_size_curve(*args, oversample=1e9).collect()
     assert sorted(map(tuple, tight), key=repr) == sorted(map(tuple, loose), key=repr)
     assert len(tight) > 0
+
+
+def test_poisson_weights_follow_poisson_one(spark):
+    from cohortlab.operators import resampling
+    df = spark.range(200000).select(resampling.poisson_one(resampling.uniform(5, F.col("id"))).alias("w"))
+    counts = {r.w: r["count"] for r in df.groupBy("w").count().collect()}
+    for k in range(5):
+        assert counts[k] / 200000 == pytest.approx(math.exp(-1) / math.factorial(k), abs=3e-3)
+    assert df.where(F.col("w").isNull()).count() == 0
