@@ -112,10 +112,14 @@ def read_participant_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def design_load(spark: SparkSession, base: str) -> DataFrame:
-    """Long-form factors and covariates; misaligned manifests are reported."""
+    """Long-form factors and covariates, written as two tables; misaligned manifests are reported."""
     rows, rejects = MF.factors(table(spark, base, "design_manifests"))
     folder = workspace.run_folder(spark, "design_load")
-    out = workspace.materialize(rows, f"{folder}/factors")
+    out = workspace.materialize(rows, f"{folder}/design_rows")
+    out.where(F.col("kind") != "covariate").select("participant_id", "factor", "kind", "factor_pos", "flag") \
+        .write.mode("overwrite").parquet(f"{folder}/factors")
+    out.where(F.col("kind") == "covariate").select("participant_id", F.col("factor").alias("name"), "factor_pos", "value") \
+        .write.mode("overwrite").parquet(f"{folder}/covariates")
     rejects.write.mode("overwrite").parquet(f"{folder}/misaligned_manifests")
     return out.select(*MF.FACTOR_COLUMNS)
 
