@@ -121,11 +121,8 @@ def enrich_completion(spark: SparkSession, base: str) -> DataFrame:
 
 def write_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Write the enriched report partitioned by region; rows without a region are left out."""
-    rows = enrich_completion(spark, base).where(F.col("region") != "unknown")
     folder = workspace.run_folder(spark, "write_by_region")
-    rows.write.mode("overwrite").partitionBy("region").parquet(f"{folder}/by_region")
-    back = spark.read.schema(rows.schema).parquet(f"{folder}/by_region")
-    return back.groupBy("region").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return DL.write_by_region(enrich_completion(spark, base), f"{folder}/by_region")
 
 
 def feedback(spark: SparkSession, base: str) -> DataFrame:

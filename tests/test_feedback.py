@@ -51,3 +51,16 @@ def test_chunks_match_plain_python(spark, data_dir, name):
                 want.add((version, chunk + 1, len(part), ", ".join(part)))
     got = {(r.version, r.chunk, r.n, r.members) for r in roster.chunk_recipients(spark, folder).collect()}
     assert got == want
+
+
+def test_region_folders(spark, tmp_path):
+    # Made-up report rows; the last two have no usable region.
+    report = spark.createDataFrame(
+        [("a@x", "North"), ("b@x", "North"), ("c@x", "South"), ("d@x", "unknown"), ("e@x", None)],
+        "account_id string, region string")
+    path = str(tmp_path / "by_region")
+    got = {tuple(r) for r in delivery.write_by_region(report, path).collect()}
+    assert got == {("North", 2), ("South", 1)}
+    assert sorted(p.name for p in (tmp_path / "by_region").iterdir() if p.is_dir()) == ["region=North", "region=South"]
+    south = spark.read.parquet(f"{path}/region=South").collect()
+    assert [r.account_id for r in south] == ["c@x"]

@@ -195,3 +195,36 @@ def test_completion_report_against_loops(spark, folder):
         want.add((account, 30, start, end, status))
     got = {tuple(r) for r in tutor.completion_report(spark, folder).collect()}
     assert got == want
+
+
+def test_link_residuals(spark, folder):
+    from cohortlab.plans import course
+    links = {r.account_id: r for r in tutor.link_identities(spark, folder).collect()}
+    accounts = {m[2] for m in parse_documents(folder)}
+    people = {r.participant_id for r in course.attempts(spark, folder).select("participant_id").distinct().collect()}
+    want = set()
+    for a in accounts:
+        r = links.get(a)
+        if r is not None and r.reliable:
+            continue
+        reason = "no_candidate" if r is None else "below_half" if r.score < 0.5 else "unreliable"
+        want.add(("account", a, None if r is None else round(r.score, 9), reason))
+    claimed = {r.participant_id for r in links.values() if r.reliable}
+    want |= {("pseudonym", p, None, "unclaimed") for p in people - claimed}
+    got = {(r.side, r.id, None if r.score is None else round(r.score, 9), r.reason)
+           for r in tutor.link_residuals(spark, folder).collect()}
+    assert got == want
+
+
+def test_rekey_keeps_reliable_links_only(spark):
+    from cohortlab.operators import linkage
+    # Made-up attempts and links.
+    attempts = spark.createDataFrame(
+        [(1, "control", "p1", None, "A_Q1", 1, True, 7), (2, "control", "p2", None, "A_Q1", 1, False, 7),
+         (3, "treatment", "p1", None, "B_Q1", 2, None, 8)],
+        "row_id long, arm string, participant_id string, ts timestamp, activity string, attempt int, "
+        "correct boolean, page_id long")
+    links = spark.createDataFrame([("u1@x", "p1", True), ("u2@x", "p2", False), ("u3@x", None, False)],
+                                  "account_id string, participant_id string, reliable boolean")
+    got = sorted(tuple(r) for r in linkage.rekey_attempts(attempts, links).collect())
+    assert got == [(1, "control", "u1@x", None, "A_Q1", 1, True, 7), (3, "treatment", "u1@x", None, "B_Q1", 2, None, 8)]
