@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlab.functions.joins import small_side
-from cohortlab.sources.attempt_log import normalise_attempts
+from cohortlab.functions.text import strip
+from cohortlab.functions.times import parse_export_time
 from cohortlab.streaming.snapshots import read_all, read_version
 
 STATE_SCHEMA = "arms string, cells string"
@@ -107,7 +108,22 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str
     with zero counts for a day that lost its last first try).
     """
     q = small_side(questions.select(F.col("title").alias("_title"), "skill", "session"))
-    typed = normalise_attempts(source)
+    # Shuffle by person first, with the partition count of the keyed state, so
+    # the state operator reuses this partitioning and the time parsing below
+    # runs in every partition rather than in as many tasks as input files.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = source.select(
+        F.lower(strip("student_id")).alias("participant_id"), "arm", "entry_id", "date_created",
+        "activity_title", "attempt_number", "correct",
+    ).repartition(partitions, "participant_id")
+    typed = keyed.select(
+        "participant_id", "arm",
+        F.col("entry_id").cast("bigint").alias("row_id"),
+        parse_export_time("date_created").alias("ts"),
+        F.col("activity_title").alias("activity"),
+        F.col("attempt_number").cast("int").alias("attempt"),
+        F.col("correct").cast("boolean"),
+    )
     joined = typed.join(q, typed["activity"] == q["_title"], "left")
     first = (F.col("attempt") == 1) & F.col("skill").isNotNull()
     rows = joined.select(
