@@ -213,17 +213,27 @@ def mann_whitney(grouped: DataFrame, factor_names: DataFrame, value: str = "post
 
 def binomial_two_sided_half(k: int, n: int) -> float:
     """Exact two-sided binomial test at 1/2: the probability of outcomes no more
-    likely than k, capped at 1."""
+    likely than k, capped at 1.
+
+    The tail P(X <= lo), lo = min(k, n - k), is summed from lo downwards with
+    the ratio of neighbouring terms, in units of the largest term, and stops
+    once a term can no longer change the double-precision sum; a few times
+    sqrt(n) terms suffice even for millions of participants.
+    """
     if n == 0:
         return 1.0
     lo = min(k, n - k)
     if 2 * lo == n:
         return 1.0
-    log_half_n = -n * math.log(2)
-    total = 0.0
-    for i in range(lo + 1):
-        total += math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + log_half_n)
-    return min(1.0, 2 * total)
+    log_top = math.lgamma(n + 1) - math.lgamma(lo + 1) - math.lgamma(n - lo + 1) - n * math.log(2)
+    total, term, i = 1.0, 1.0, lo
+    while i > 0:
+        term *= i / (n - i + 1)
+        i -= 1
+        if term < total * 1e-17:
+            break
+        total += term
+    return min(1.0, 2 * math.exp(log_top) * total)
 
 
 @F.pandas_udf(T.DoubleType())
