@@ -84,28 +84,28 @@ def performance_cohorts(grid: DataFrame, membership: DataFrame, sessions: list[i
     )
 
 
-def cumulative_answers(grid: DataFrame) -> DataFrame:
-    """Running number of first tries at each distinct time, for the whole cohort.
+def cumulative_answers(grid: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Running number of first tries at each distinct time, for the whole cohort
+    or per group of ``by`` (such as each participant or each arm).
 
     A running sum over one global order would run in a single task.  Counts are
     first reduced to distinct times, summed per day, and the day totals are
-    turned into offsets (one row per day); each day's running sum then runs in
-    its own window partition and adds the offset of the days before.
+    turned into offsets (one row per day and group); each day's running sum
+    then runs in its own window partition and adds the offset of the days before.
     """
+    by = list(by or [])
     at = grid.where(F.col("answered") & F.col("first_ts").isNotNull()).groupBy(
-        F.col("first_ts").alias("ts")
+        *by, F.col("first_ts").alias("ts")
     ).agg(F.count(F.lit(1)).alias("n_at")).withColumn("day", F.to_date("ts"))
-    days = at.groupBy("day").agg(F.sum("n_at").alias("day_total"))
-    offsets = days.select(
-        "day",
-        (F.sum("day_total").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
-    )
+    days = at.groupBy(*by, "day").agg(F.sum("n_at").alias("day_total"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*by, "day", F.sum("day_total").over(before.partitionBy(*by) if by else before).alias("before"))
     within = at.withColumn(
         "running",
-        F.sum("n_at").over(Window.partitionBy("day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)),
+        F.sum("n_at").over(Window.partitionBy(*by, "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)),
     )
-    return within.join(offsets, "day").select(
-        "ts",
+    return within.join(offsets, [*by, "day"]).select(
+        *by, "ts",
         F.col("n_at").cast("bigint"),
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("running")).cast("bigint").alias("cumulative"),
     )

@@ -98,3 +98,17 @@ def test_lookup_contacts(spark, folder):
             for pid in listed}
     got = {tuple(r) for r in roster.lookup_contacts(spark, folder).collect()}
     assert got == want
+
+
+def test_cumulative_answers_per_participant(spark, folder):
+    from cohortlab.operators import reports
+    grid = course.grid(spark, folder)
+    times = defaultdict(list)
+    for r in grid.where("answered and first_ts is not null").collect():
+        times[r.participant_id].append(r.first_ts)
+    want = set()
+    for p, ts in times.items():
+        for t in set(ts):
+            want.add((p, t, sum(x == t for x in ts), sum(x <= t for x in ts)))
+    got = {tuple(r) for r in reports.cumulative_answers(grid, ["participant_id"]).collect()}
+    assert got == want
