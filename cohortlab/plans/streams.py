@@ -12,9 +12,13 @@ from cohortlab.streaming import daily_answers, outbox
 from cohortlab.tables import table, table_path
 
 
-def _stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, base: str, name: str, max_files: int = 64) -> DataFrame:
     """The table as a file stream.  A glob keeps the stream's base at the folder,
-    so a table stored as a single file or as a folder of files both work."""
+    so a table stored as a single file or as a folder of files both work.
+
+    Each micro-batch takes at most ``max_files`` new files, which bounds the
+    work of one batch (and of one key within it) however much has piled up.
+    """
     schema = table(spark, base, name).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
         .parquet(table_path(base, name) + "*")
