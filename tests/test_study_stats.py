@@ -166,3 +166,22 @@ def test_poisson_weights_follow_poisson_one(spark):
     for k in range(5):
         assert counts[k] / 200000 == pytest.approx(math.exp(-1) / math.factorial(k), abs=3e-3)
     assert df.where(F.col("w").isNull()).count() == 0
+
+
+def test_resampling_is_deterministic_and_whole(spark, folder):
+    curve = study.sample_size_curve(spark, folder)
+    first, second = curve.collect(), study.sample_size_curve(spark, folder).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+    factors = {r.factor for r in study.factor_names(spark, folder).collect()}
+    assert {(r.factor, r.size) for r in first} == {(f, s) for f in factors for s in study.SAMPLE_SIZES}
+    assert all(r.replicates == study.REPLICATES and 0.0 <= r.median_p_better <= 1.0 for r in first)
+    hist = study.decision_stability(spark, folder).collect()
+    bins = math.isqrt(study.BOOTSTRAP_REPLICATES)
+    per_factor = {}
+    for r in hist:
+        per_factor.setdefault(r.factor, []).append(r)
+    assert set(per_factor) == factors
+    for rows in per_factor.values():
+        assert sorted(r.bin for r in rows) == list(range(bins))
+        assert sum(r["count"] for r in rows) == study.BOOTSTRAP_REPLICATES
+        assert len({r.share_above_half for r in rows}) == 1 and 0.0 <= rows[0].share_above_half <= 1.0
