@@ -74,15 +74,29 @@ def deactivation_rows(ids: DataFrame, course: str) -> DataFrame:
     )
 
 
-def chunk_recipients(members: DataFrame, size: int = 500, bucket_chars: int = 4) -> DataFrame:
+def _range_prefix_length(m: DataFrame, by: str, code: str, range_rows: int) -> int:
+    """Shortest code prefix length whose largest (by, prefix) range holds at most
+    ``range_rows`` codes; all lengths are counted in one aggregation."""
+    longest = m.agg(F.max(F.length(code))).first()[0] or 1
+    lengths = m.select(by, code, F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("_len"))
+    sizes = lengths.groupBy(by, "_len", F.col(code).substr(F.lit(1), F.col("_len")).alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    worst = {r["_len"]: r["_m"] for r in sizes.groupBy("_len").agg(F.max("_n").alias("_m")).collect()}
+    return next((n for n in sorted(worst) if worst[n] <= range_rows), longest)
+
+
+def chunk_recipients(members: DataFrame, size: int = 500, range_rows: int = 100_000) -> DataFrame:
     """Split each version's members into the same number of chunks, c = largest // size + 1.
 
     Members are ordered ascending; the first (n mod c) chunks get one extra.
-    Positions come from per-range numbering plus range offsets (ranges are
-    code prefixes, so order is kept), and each chunk's member list is bounded
-    by about ``size``.
+    Positions come from numbering inside code-prefix ranges plus range
+    offsets.  The prefix length is the shortest that keeps every range within
+    ``range_rows`` codes, so no window holds a whole version, and prefix order
+    is code order.  Each chunk's member list is bounded by about ``size``.
     """
-    m = members.select("version", "code").distinct().withColumn("_r", F.substring("code", 1, bucket_chars))
+    m = members.select("version", "code").where(F.col("code").isNotNull()).distinct()
+    prefix = _range_prefix_length(m, "version", "code", range_rows)
+    m = m.withColumn("_r", F.substring("code", 1, prefix))
     ranges = m.groupBy("version", "_r").agg(F.count(F.lit(1)).alias("_size"))
     offsets = ranges.select(
         "version", "_r",

@@ -64,3 +64,23 @@ def test_region_folders(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "by_region").iterdir() if p.is_dir()) == ["region=North", "region=South"]
     south = spark.read.parquet(f"{path}/region=South").collect()
     assert [r.account_id for r in south] == ["c@x"]
+
+
+def test_chunks_with_a_shared_code_prefix(spark):
+    from cohortlab.operators import roster as RO
+    # Made-up codes that share a long constant prefix, so short prefixes cannot split them.
+    codes = [f"EMP-2026-{i:05d}" for i in range(0, 2300, 3)] + [f"EMP-2026-{i:05d}x" for i in range(40)]
+    rows = [("a" if i % 3 else "b", c) for i, c in enumerate(codes)]
+    members = spark.createDataFrame(rows, "version string, code string")
+    got = {(r.version, r.chunk, r.n, r.members) for r in RO.chunk_recipients(members, size=100, range_rows=50).collect()}
+    versions = {v: sorted(c for vv, c in rows if vv == v) for v in ("a", "b")}
+    c = max(len(v) for v in versions.values()) // 100 + 1
+    want = set()
+    for v, ms in versions.items():
+        start = 0
+        for k in range(c):
+            part = ms[start:start + len(ms) // c + (1 if k < len(ms) % c else 0)]
+            start += len(part)
+            if part:
+                want.add((v, k + 1, len(part), ", ".join(part)))
+    assert got == want
