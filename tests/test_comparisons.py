@@ -94,3 +94,35 @@ def test_boundary_test_and_sweep(spark, folder):
                 assert (s.k_t, s.n_t, s.k_c, s.n_c) == (kt, nt, kc, nc)
                 for name, v in want.items():
                     assert s[name] == pytest.approx(v, abs=1e-9)
+
+
+def beta_log_density(x, k, n):
+    return k * np.log(x) + (n - k) * np.log1p(-x) + math.lgamma(n + 2) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+
+def test_rate_comparison_on_folder(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    finished = {r.participant_id: r.finished for r in course.participant_progress(spark, folder).collect()}
+    arms = {}
+    for r in course.arm_membership(spark, folder).collect():
+        arms.setdefault(r.arm, []).append(finished.get(r.participant_id, False))
+    got = {(r.arm_a, r.arm_b): r for r in course.compare_arm_rates(spark, folder).collect()}
+    assert set(got) == {(a, b) for a in arms for b in arms if a != b}
+    x = np.linspace(0, 1, 400001)[1:-1]
+    for (a, b), r in got.items():
+        ka, na, kb, nb = sum(arms[a]), len(arms[a]), sum(arms[b]), len(arms[b])
+        assert (r.k_a, r.n_a, r.k_b, r.n_b) == (ka, na, kb, nb)
+        fa = np.exp(beta_log_density(x, ka, na))
+        cdf_b = np.cumsum(np.exp(beta_log_density(x, kb, nb))) * (x[1] - x[0])
+        want = float(np.sum(fa * cdf_b) * (x[1] - x[0]))
+        assert r.p_a_higher == pytest.approx(want, abs=1e-4)
+
+
+def test_pending_deliveries_rules(spark):
+    from cohortlab.operators import delivery
+    # Made-up accounts, ledger rows and platform users.
+    feedback = spark.createDataFrame([("a1@x", "t"), ("a2@x", "t"), ("a3@x", "t")], "account_id string, text string")
+    ledger = spark.createDataFrame([("a3@x",), ("a3@x",)], "participant_id string")
+    users = spark.createDataFrame([(10, "a1@x"), (11, "a1@x"), (12, None)], "platform_user_id long, login_id string")
+    got = {tuple(r) for r in delivery.pending_deliveries(feedback, ledger, users).collect()}
+    assert got == {("a1@x", 11, True), ("a2@x", None, False)}

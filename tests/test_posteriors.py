@@ -76,3 +76,41 @@ def test_pre_post_median_test(spark, folder):
         assert (r.n, r.k_t, r.k_c) == (n, kt, kc)
         for name, v in difference(kt, n, kc, n).items():
             assert r[name] == pytest.approx(v, abs=1e-9)
+
+
+def test_rate_and_difference_posteriors(spark, folder):
+    split = {(r.factor, r.grp): (r.above, r.n) for r in study.median_split(spark, folder).collect()}
+    for r in study.rate_posterior(spark, folder).collect():
+        m = masses(*split[(r.factor, r.grp)])[r.i]
+        assert r.x == pytest.approx(r.i / 200) and r.mass == pytest.approx(m, abs=1e-12)
+        if m > 0:
+            assert r.log_density == pytest.approx(np.log(m * 200), rel=1e-9, abs=1e-9)
+        else:
+            assert r.log_density is None
+    for r in study.difference_posterior(spark, folder).collect():
+        kt, nt = split[(r.factor, "treatment")]
+        kc, nc = split[(r.factor, "control")]
+        for name, v in difference(kt, nt, kc, nc).items():
+            assert r[name] == pytest.approx(v, abs=1e-9)
+
+
+def test_mood_on_folder(spark, folder):
+    import math
+    groups = study.groups(spark, folder).collect()
+    got = {r.factor: r for r in study.mood_median_test(spark, folder).collect()}
+    by_factor = {}
+    for r in groups:
+        by_factor.setdefault(r.factor, {"treatment": [], "control": []})[r.grp].append(r.post)
+    for f, g in by_factor.items():
+        t, c = g["treatment"], g["control"]
+        m = float(np.median(t + c))
+        table = [[sum(v >= m for v in t), sum(v < m for v in t)], [sum(v >= m for v in c), sum(v < m for v in c)]]
+        r = got[f]
+        assert (r.n_treatment, r.n_control) == (len(t), len(c)) and r.median == pytest.approx(m)
+        rows, cols, n = [sum(x) for x in table], [table[0][j] + table[1][j] for j in range(2)], len(t) + len(c)
+        if min(rows) == 0 or min(cols) == 0:
+            assert r.chi2 is None and r.p is None
+            continue
+        chi2 = sum(max(abs(table[i][j] - rows[i] * cols[j] / n) - 0.5, 0) ** 2 / (rows[i] * cols[j] / n)
+                   for i in range(2) for j in range(2))
+        assert r.chi2 == pytest.approx(chi2) and r.p == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
