@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import small_side
+from cohortlab.functions.ordering import time_then_id
 
 GRID_COLUMNS = ["participant_id", "skill", "session", "answered", "correct", "first_ts"]
 
@@ -51,21 +52,22 @@ def first_attempt_keys(resolved: DataFrame, key: str = "participant_id") -> Data
     ``first`` = struct(no_ts, ts, row_id, correct).
 
     The first try is the earliest row with ``attempt = 1`` by (ts, row_id), rows
-    without a time last; a null ``correct`` counts as false.  ``min`` over a
-    struct is a partial aggregate, so a participant with a huge share of the
-    rows is combined map-side before the shuffle, and two partial results
-    merge by taking the smaller key again (used by the streaming job).
+    without a time last; a null ``correct`` counts as false.  The order is
+    packed into one decimal, so ``min_by`` runs as a hash aggregation with
+    map-side combining: a participant with a huge share of the rows is reduced
+    before the shuffle, and two partial results merge by taking the smaller key
+    again.
     """
-    return resolved.where(F.col("attempt") == 1).groupBy(key, "skill", "session").agg(
-        F.min(
-            F.struct(
-                F.col("ts").isNull().alias("no_ts"),
-                F.col("ts"),
-                F.col("row_id"),
-                F.coalesce(F.col("correct"), F.lit(False)).alias("correct"),
-            )
-        ).alias("first")
+    k = resolved.where(F.col("attempt") == 1).withColumn("_k", time_then_id(F.col("ts"), F.col("row_id")))
+    agg = k.groupBy(key, "skill", "session").agg(
+        F.min_by("ts", "_k").alias("_ts"),
+        F.min_by("row_id", "_k").alias("_rid"),
+        F.min_by(F.coalesce(F.col("correct"), F.lit(False)), "_k").alias("_c"),
     )
+    return agg.select(key, "skill", "session", F.struct(
+        F.col("_ts").isNull().alias("no_ts"), F.col("_ts").alias("ts"),
+        F.col("_rid").alias("row_id"), F.col("_c").alias("correct"),
+    ).alias("first"))
 
 
 def first_attempts(resolved: DataFrame, key: str = "participant_id") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import workspace
 from cohortlab.functions.joins import small_side
+from cohortlab.functions.ordering import time_then_flag
 from cohortlab.functions.partitions import spread
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import linkage as L
@@ -39,15 +40,15 @@ def tutor_grid(msgs: DataFrame, questions: DataFrame) -> DataFrame:
     """Account x skill x session grid of first batches.
 
     The first batch is the earliest time among a cell's answers; it is correct
-    only when every answer at that time is correct (``min`` over (ts, correct)
-    finds both in one partial aggregation).
+    only when every answer at that time is correct: ordering by (ts, correct)
+    with false first finds both with one ``min_by``, a hash aggregation.
     """
     q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
     answers = msgs.where(F.col("correct").isNotNull()).join(q, "problem")
+    order = time_then_flag(F.col("ts"), F.col("correct"))
     firsts = answers.groupBy("account_id", "skill", "session").agg(
-        F.min(F.struct(F.col("ts").isNull().alias("no_ts"), "ts", "correct")).alias("_f")
-    ).select("account_id", "skill", "session", F.lit(True).alias("answered"),
-             F.col("_f.correct").alias("correct"), F.col("_f.ts").alias("first_ts"))
+        F.min_by("ts", order).alias("first_ts"), F.min_by("correct", order).alias("correct")
+    ).select("account_id", "skill", "session", F.lit(True).alias("answered"), "correct", "first_ts")
     people = msgs.select("account_id").distinct()
     return RS.result_grid(people, questions, firsts, key="account_id")
 
