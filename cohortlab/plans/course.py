@@ -32,9 +32,24 @@ POOR, GOOD = 0.5, 0.7
 # ---------------------------------------------------------------- staging
 
 def attempts(spark: SparkSession, base: str) -> DataFrame:
-    """The ingested attempts table of the folder's answer log."""
-    return staged(spark, base, "attempts", lambda: ingest_attempts(table(spark, base, "attempt_log"))[0],
-                  partition_by=["arm"])
+    """The ingested attempts table of the folder's answer log, written once per
+    session partitioned by arm, with the counts of the ingest recorded beside it."""
+    observed = {}
+
+    def build():
+        typed, seen, kept = ingest_attempts(table(spark, base, "attempt_log"))
+        observed.update(seen=seen, kept=kept)
+        return typed
+
+    def report(folder):
+        rows_in = observed["seen"].get["rows_in"]
+        k = observed["kept"].get
+        workspace.write_report(spark, folder, "attempt_log_ingest", {
+            "rows_in": rows_in, "rows_out": k["rows_out"],
+            "repeated_rows_dropped": rows_in - k["rows_out"], "unparsed_time": k["unparsed_time"],
+        })
+
+    return staged(spark, base, "attempts", build, partition_by=["arm"], after=report)
 
 
 def skills(spark: SparkSession, base: str) -> DataFrame:
@@ -78,19 +93,11 @@ def outcomes(spark: SparkSession, base: str) -> DataFrame:
 def attempt_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the answer log: typed, deduplicated, written partitioned by arm.
 
-    Reports rows read, rows kept, repeated export rows dropped and rows whose
-    time could not be parsed.
+    The written table is the one every course job reads; rows read, rows kept,
+    repeated export rows dropped and rows whose time could not be parsed are
+    recorded beside it.
     """
-    typed, seen, kept = ingest_attempts(table(spark, base, "attempt_log"))
-    folder = workspace.run_folder(spark, "attempt_log_ingest")
-    out = workspace.materialize(typed, f"{folder}/attempts", ["arm"])
-    rows_in = seen.get["rows_in"]
-    k = kept.get
-    workspace.write_report(spark, folder, "attempt_log_ingest", {
-        "rows_in": rows_in, "rows_out": k["rows_out"],
-        "repeated_rows_dropped": rows_in - k["rows_out"], "unparsed_time": k["unparsed_time"],
-    })
-    return out.select(*ATTEMPT_COLUMNS)
+    return attempts(spark, base).select(*ATTEMPT_COLUMNS)
 
 
 def first_try_results(spark: SparkSession, base: str) -> DataFrame:

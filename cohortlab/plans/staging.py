@@ -17,8 +17,12 @@ _lock = threading.Lock()
 _staged: dict[tuple, DataFrame] = {}
 
 
-def staged(spark: SparkSession, base: str, name: str, build, partition_by=None) -> DataFrame:
-    """``build()`` written once per (application, folder, name) and read back."""
+def staged(spark: SparkSession, base: str, name: str, build, partition_by=None, after=None) -> DataFrame:
+    """``build()`` written once per (application, folder, name) and read back.
+
+    ``after(folder)``, when given, runs once the table is written (for example
+    to record counts observed while writing it).
+    """
     key = (spark.sparkContext.applicationId, base.rstrip("/"), name)
     with _lock:
         hit = _staged.get(key)
@@ -27,6 +31,8 @@ def staged(spark: SparkSession, base: str, name: str, build, partition_by=None)
     df = build()
     folder = workspace.run_folder(spark, name)
     out = workspace.materialize(df, folder, partition_by)
+    if after is not None:
+        after(folder)
     with _lock:
         _staged[key] = out
     return out
