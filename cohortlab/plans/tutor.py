@@ -59,11 +59,11 @@ def feedback_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tutor_log_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the XML exports into the messages table; unreadable documents are reported."""
-    docs = documents(spark, base)
+    """Parse the XML exports into the messages table (the staged table every tutor
+    job reads, written once per session); unreadable documents are reported."""
+    out = messages(spark, base)
     folder = workspace.run_folder(spark, "tutor_log_ingest")
-    out = workspace.materialize(TL.messages(docs), f"{folder}/messages")
-    TL.unreadable(docs).write.mode("overwrite").parquet(f"{folder}/unreadable_documents")
+    TL.unreadable(documents(spark, base)).write.mode("overwrite").parquet(f"{folder}/unreadable_documents")
     return out.select(*TL.MESSAGE_COLUMNS)
 
 
