@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import jaccard, language, licenses, mixing, samples, secrets, sharding, toxicity
+from cohortlab.llm import (
+    contamination, jaccard, language, licenses, mixing, nearest, passages, samples, secrets, sharding, toxicity,
+)
 from cohortlab.tables import table
 
 SHARDS = 256
@@ -83,3 +85,26 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar(table(spark, sf_dir, "documents")).withColumnRenamed("component", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors, by binary code, of every vector whose id is a multiple of twenty."""
+    return nearest.nearest_neighbours(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that stand in every document, and how many of its words they cover."""
+    index = contamination.build_index(table(spark, sf_dir, "documents"))
+    found = contamination.search(index, table(spark, sf_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"), "items", "near_items")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier place, and what was removed."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).select(
+        "doc_id", "text", "repeats.n_sentences", F.size("repeats.removed").alias("n_removed"), "repeats.removed",
+        "repeats.removed_text")
