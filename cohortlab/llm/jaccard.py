@@ -29,8 +29,8 @@ from cohortlab.llm.words import SPACED, hashed, portions, runs, split
 
 WORDS = 5
 PERCENT = 80
-BUCKET = 1_500_000
-BLOCK = 1000
+BUCKET = 2_000_000
+BLOCK = 500
 _TOKEN = np.uint64(16)
 
 
@@ -63,54 +63,80 @@ def shingle_sets(docs: DataFrame, text: str = "text", into: str = "shingles") ->
 
 def _deal(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """The shingles of all sets by hash bucket, packed: for each portion of documents and bucket,
-    the sets' names, sizes and counts, and six bytes for each shingle."""
+    the sets' names, how many shingles each has here, and six bytes for each shingle."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in portions(batch["text"]):
-                sets = {(_name(s), len(s)): s for s in _sets(list(batch["text"].iloc[part])) if len(s)}
+                sets = {_name(s): s for s in _sets(list(batch["text"].iloc[part])) if len(s)}
                 if not sets:
                     continue
                 lengths = np.array([len(s) for s in sets.values()])
                 tokens = np.concatenate(list(sets.values()))
-                owner = np.repeat(np.arange(len(sets)), lengths)
-                names = np.array([name for name, _ in sets], np.int64)
+                owner = np.repeat(np.array(list(sets), np.int64), lengths)
                 bucket = ((tokens & np.uint64(0xFFFF)) * np.uint64(buckets) >> _TOKEN).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                tokens, owner, bucket = tokens[order] >> _TOKEN, owner[order], bucket[order]
-                short = tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-                at = np.flatnonzero(np.diff(bucket, prepend=-1))
-                rows = []
-                for start, stop in zip(at, np.append(at[1:], len(bucket))):
-                    own, counts = np.unique(owner[start:stop], return_counts=True)
-                    rows.append((int(bucket[start]), names[own], lengths[own].astype(np.int32),
-                                 counts.astype(np.int32), short[start:stop].tobytes()))
-                yield pd.DataFrame(rows, columns=["bucket", "names", "sizes", "counts", "tokens"])
-
-    return docs.select(F.col(text).alias("text")).mapInPandas(
-        packed, "bucket int, names array<long>, sizes array<int>, counts array<int>, tokens binary")
-
-
-def _shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Within one bucket, each set's shingles that other sets hold too.  A shingle's number has its
-    frequency in front, so that numbers sort from rare to common."""
-    names = np.concatenate(list(rows["names"]))
-    sizes = np.concatenate(list(rows["sizes"]))
-    counts = np.concatenate(list(rows["counts"]))
-    raw = np.frombuffer(b"".join(rows["tokens"]), np.uint8).reshape(-1, 6)
-    tokens = np.zeros((len(raw), 8), np.uint8)
-    tokens[:, :6] = raw
-    tokens = tokens.view("<u8").ravel().astype(np.int64)
-    _, first, which = np.unique(np.stack([names, sizes.astype(np.int64)]), axis=1, return_index=True, return_inverse=True)
-    keep = np.zeros(len(names), bool)  # a set may come from several portions
-    keep[first] = True
-    owner = np.repeat(np.arange(len(names)), counts)
-    tokens, owner = tokens[keep[owner]], owner[keep[owner]]
-    _, which, holders = np.unique(tokens, return_inverse=True, return_counts=True)
-    holders = holders[which]
-    tokens, owner = (np.minimum(holders, 32767) << 48 | tokens)[holders > 1], owner[holders > 1]
-    at = np.flatnonzero(np.diff(owner, prepend=-1))
-    return pd.DataFrame({"name": names[owner[at]], "size": sizes[owner[at]],
-                         "tokens": np.split(tokens, at[1:]) if len(at) else []})
+                short = (tokens[order] >> _TOKEN).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+                yield _packed("bucket", bucket[order], owner[order], np.ascontiguousarray(short))
+
+    return docs.select(F.col(text).alias("text")).mapInPandas(packed, f"bucket int, {_PACKED}")
+
+
+_PACKED = "names binary, counts binary, tokens binary"
+
+
+def _packed(key: str, keys: np.ndarray, owner: np.ndarray, tokens: np.ndarray) -> pd.DataFrame:
+    """One row for each key, whose tokens stand together and in order of their owners."""
+    place = np.arange(len(keys))
+    fresh = (np.diff(keys, prepend=-1) != 0) | (np.diff(owner, prepend=0) != 0)
+    fresh[:1] = True
+    # Counts take two bytes, so a very long run is told in several pieces.
+    fresh |= (place - np.maximum.accumulate(np.where(fresh, place, 0))) % 65535 == 0
+    at = np.flatnonzero(fresh)
+    names, counts = owner[at], np.diff(np.append(at, len(keys))).astype(np.uint16)
+    starts = np.flatnonzero(np.diff(keys[at], prepend=-1))
+    stops = np.append(starts[1:], len(at))
+    ends = np.append(at, len(keys))
+    return pd.DataFrame([(int(keys[at[i]]), names[i:j].tobytes(), counts[i:j].tobytes(), tokens[ends[i]:ends[j]].tobytes())
+                         for i, j in zip(starts, stops)], columns=[key, "names", "counts", "tokens"])
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, bytes]:
+    """The owner of every token, and the tokens' bytes."""
+    names = np.frombuffer(b"".join(rows["names"]), np.int64)
+    return np.repeat(names, np.frombuffer(b"".join(rows["counts"]), np.uint16)), b"".join(rows["tokens"])
+
+
+def _shared(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Within one bucket, the shingles that several sets hold, dealt out again by the name of the set.
+    A shingle's number has its frequency in front, so that numbers sort from rare to common."""
+    owner, raw = _unpacked(rows)
+    tokens = np.zeros((len(owner), 8), np.uint8)
+    tokens[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    tokens = tokens.view("<i8").ravel()
+    order = np.lexsort((owner, tokens))
+    owner, tokens = owner[order], tokens[order]
+    first = (np.diff(tokens, prepend=-1) != 0) | (np.diff(owner, prepend=0) != 0)
+    first[:1] = True
+    owner, tokens = owner[first], tokens[first]  # a set may come from several portions
+    starts = np.flatnonzero(np.diff(tokens, prepend=-1))
+    holders = np.diff(np.append(starts, len(tokens)))
+    holders = np.repeat(holders, holders)
+    owner, tokens = owner[holders > 1], (np.minimum(holders, 32767) << 48 | tokens)[holders > 1]
+    order = np.lexsort((owner, owner % parts))
+    return _packed("part", (owner % parts)[order], owner[order], tokens[order])
+
+
+def _survivors(rows: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+    """The sets of one part that share enough of their shingles, each from rare to common."""
+    owner, raw = _unpacked(rows)
+    tokens = np.frombuffer(raw, np.int64)
+    order = np.lexsort((tokens, owner))
+    owner, tokens = owner[order], tokens[order]
+    names, starts, counts = np.unique(owner, return_index=True, return_counts=True)
+    sets = sets.set_index("name").reindex(names)
+    keep = np.flatnonzero(100 * counts >= PERCENT * sets["size"].to_numpy(np.float64))
+    return pd.DataFrame({"id": sets["id"].to_numpy()[keep].astype(np.int64), "size": sets["size"].to_numpy()[keep].astype(np.int32),
+                         "tokens": [tokens[starts[i]:starts[i] + counts[i]] for i in keep]})
 
 
 class _Forest:
@@ -188,16 +214,17 @@ def similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     rows = shingle_sets(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))).select(
         "id", "shingles.size", "shingles.name")
     rows = workspace.materialize(rows, f"{folder}/documents")
-    classes = rows.filter("name is not null").groupBy("name", "size").agg(F.min("id").alias("id")).filter("id is not null")
+    classes = (rows.filter("name is not null").groupBy("name", "size").agg(F.min("id").alias("id"))
+               .filter("id is not null"))
     total = classes.agg(F.sum("size")).first()[0] or 0
 
-    dealt = _deal(docs, text, int(min(1 << 16, total // BUCKET + 1)))
-    shared = dealt.groupBy("bucket").applyInPandas(_shared, "name long, size int, tokens array<long>")
+    parts = int(min(1 << 16, total // BUCKET + 1))
+    shared = _deal(docs, text, parts).groupBy("bucket").applyInPandas(lambda rows: _shared(rows, parts), f"part int, {_PACKED}")
+    own_part = F.pmod("name", F.lit(parts)).cast("int")
+    near = shared.groupBy("part").cogroup(classes.withColumn("part", own_part).groupBy("part")).applyInPandas(
+        _survivors, "id long, size int, tokens array<long>")
     least = F.ceil(F.col("size") * PERCENT / 100)
-    near = (shared.groupBy("name", "size").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-            .filter(F.size("tokens") * 100 >= F.col("size") * PERCENT)
-            .withColumn("prefix", (F.size("tokens") - least + 1).cast("int"))
-            .join(classes.withColumnRenamed("size", "n"), "name").filter("n = size").drop("name", "n"))
+    near = near.withColumn("prefix", (F.size("tokens") - least + 1).cast("int"))
     near = workspace.materialize(near, f"{folder}/near")
 
     firsts = near.select("id", F.explode(F.slice("tokens", F.lit(1), F.col("prefix"))).alias("token"))
