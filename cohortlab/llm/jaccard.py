@@ -136,7 +136,7 @@ def _survivors(rows: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
     sets = sets.set_index("name").reindex(names)
     keep = np.flatnonzero(100 * counts >= PERCENT * sets["size"].to_numpy(np.float64))
     return pd.DataFrame({"id": sets["id"].to_numpy()[keep].astype(np.int64), "size": sets["size"].to_numpy()[keep].astype(np.int32),
-                         "tokens": [tokens[starts[i]:starts[i] + counts[i]] for i in keep]})
+                         "tokens": pd.Series([tokens[starts[i]:starts[i] + counts[i]] for i in keep], dtype=object)})
 
 
 class _Forest:
