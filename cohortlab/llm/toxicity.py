@@ -175,15 +175,18 @@ class Model:
         fit = [t for t, p in zip(texts, part) if not p]
         self.network.train(*word_ids(fit), toxic[~part])
         rest = [t for t, p in zip(texts, part) if p] or fit
-        self.thresholds = calibrate(self.network.logits(*word_ids(rest)), toxic[part] if part.any() else toxic,
-                                    self._langs(rest))
+        logits, langs = zip(*(self._raw(rest[i:i + 100]) for i in range(0, len(rest), 100)))
+        self.thresholds = calibrate(np.concatenate(logits), toxic[part] if part.any() else toxic, sum(langs, []))
 
-    def _langs(self, texts: list[str]) -> list[str]:
-        return [lang for lang, _ in self.languages.predict(texts)] if self.languages else [""] * len(texts)
+    def _raw(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
+        """The network's output and the language of each text."""
+        langs = [lang for lang, _ in self.languages.predict(texts)] if self.languages else [""] * len(texts)
+        return self.network.logits(*word_ids(texts)), langs
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        cut = np.array([self.thresholds.get(lang, self.thresholds[""]) for lang in self._langs(texts)])
-        return _sigmoid(self.network.logits(*word_ids(texts)) - cut + np.log(THRESHOLD / (1 - THRESHOLD)))
+        logits, langs = self._raw(texts)
+        cut = np.array([self.thresholds.get(lang, self.thresholds[""]) for lang in langs])
+        return _sigmoid(logits - cut + np.log(THRESHOLD / (1 - THRESHOLD)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, languages: language.Model | None = None, sample: int = SAMPLE,
