@@ -32,5 +32,24 @@ def local_part(col: Column | str) -> Column:
     return F.lower(F.substring_index(_c(col), "@", 1))
 
 
+def unescape(col: Column | str) -> Column:
+    """XML text with its five named entities and its numeric references decoded."""
+    parts = F.split(_c(col), "&")
+    named = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
+
+    def decoded(part: Column) -> Column:
+        name = F.substring_index(part, ";", 1)
+        digits = F.when(name.rlike("^#x[0-9A-Fa-f]{1,6}$"), F.substring(name, 3, 6)) \
+            .when(name.rlike("^#[0-9]{1,7}$"), F.conv(F.substring(name, 2, 7), 10, 16))
+        text = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+        for entity, char in named.items():
+            text = F.when(name == entity, F.lit(char)).otherwise(text)
+        rest = F.substring(part, F.length(name) + 2, F.length(part))
+        return F.when(part.contains(";") & text.isNotNull(), F.concat(text, rest)).otherwise(F.concat(F.lit("&"), part))
+
+    joined = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), parts[0], lambda done, part: F.concat(done, decoded(part)))
+    return F.when(_c(col).contains("&"), joined).otherwise(_c(col))
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

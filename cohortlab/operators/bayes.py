@@ -181,56 +181,16 @@ def compare_rates(groups: DataFrame, label: str = "grp") -> DataFrame:
     return pairs.withColumn("p_a_higher", _beta_greater("k_a", "n_a", "k_b", "n_b"))
 
 
-def _betainc(a: float, b: float, x: np.ndarray) -> np.ndarray:
-    """Regularised incomplete beta I_x(a, b) by Lentz's continued fraction."""
-    x = np.asarray(x, dtype=float)
-    out = np.empty_like(x)
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    for idx, xv in np.ndenumerate(x):
-        if xv <= 0:
-            out[idx] = 0.0
-            continue
-        if xv >= 1:
-            out[idx] = 1.0
-            continue
-        front = math.exp(lbt + a * math.log(xv) + b * math.log1p(-xv))
-        if xv < (a + 1) / (a + b + 2):
-            out[idx] = front * _betacf(a, b, xv) / a
-        else:
-            out[idx] = 1.0 - front * _betacf(b, a, 1 - xv) / b
-    return out
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = 1 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > tiny else tiny)
-        c = 1 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > tiny else tiny)
-        c = 1 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return h
-
-
-def student_t_cdf(t: np.ndarray, df: float) -> np.ndarray:
+def student_t_cdf(t: np.ndarray, df: float, points: int = 20_001) -> np.ndarray:
+    """Student's t distribution, integrated over the angle atan(t / sqrt(df)), in which the density is
+    proportional to cos(angle)^(df - 1) and the whole line has a finite range."""
+    edge = min(math.pi / 2, 40 / math.sqrt(df))
+    angle = np.linspace(0, edge, points)
+    density = np.cos(angle) ** (df - 1)
+    mass = np.append(0, np.cumsum((density[1:] + density[:-1]) / 2))
     t = np.asarray(t, dtype=float)
-    tail = 0.5 * _betainc(df / 2, 0.5, df / (df + t * t))
-    return np.where(t > 0, 1 - tail, tail)
+    half = np.interp(np.arctan(np.abs(t) / math.sqrt(df)), angle, mass / mass[-1]) / 2
+    return 0.5 + np.sign(t) * half
 
 
 def t_greater(mean_a: float, scale_a: float, df_a: float, mean_b: float, scale_b: float, df_b: float,
@@ -238,7 +198,7 @@ def t_greater(mean_a: float, scale_a: float, df_a: float, mean_b: float, scale_b
     """P(mu_a > mu_b) for independent location-scale Student-t posteriors.
 
     Integrates f_a(x) F_b(x) over +-width scales of a with Simpson's rule,
-    with the t CDF of b evaluated exactly.
+    with the t CDF of b integrated numerically.
     """
     if scale_a == 0 and scale_b == 0:
         return 1.0 if mean_a > mean_b else (0.5 if mean_a == mean_b else 0.0)

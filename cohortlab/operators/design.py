@@ -47,11 +47,9 @@ def assign_blocks(people: DataFrame, stratum: str, manipulations: list[str], ord
                             for i, name in enumerate(manipulations)]))
     rows = placed.select("*", m.alias("_m"))
     k = F.pow(F.lit(2.0), F.col("_m.i") + 1)
-    n = F.col("_n").cast("double")
-    p = F.col("position").cast("double")
-    est = F.floor(p * k / n)
-    cut = lambda j: F.rint(j * n / k)
-    block = F.when(cut(est + 1) <= p, est + 1).when(cut(est) > p, est - 1).otherwise(est)
+    # In a small stratum several cuts fall on one position; the last of them opens the person's block.
+    block = F.array_max(F.filter(F.sequence(F.lit(0), k.cast("int")), lambda j: F.rint(
+        j * F.col("_n").cast("double") / k) <= F.col("position")))
     return rows.select(
         "participant_id", F.col("_m.manipulation").alias("manipulation"),
         F.col(stratum).cast("string").alias("stratum"),

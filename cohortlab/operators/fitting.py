@@ -12,7 +12,7 @@ describes the same segment, so its likelihood is the angle likelihood at
 atan(a); only the prior differs.
 
 Spark evaluates every point at every grid value (a bounded grid, not a join)
-with the closed form of the line integral, kept in log space so that points
+with a quadrature of the line integral, kept in log space so that points
 far from the segment do not underflow, and sums log likelihoods per group and
 grid value with map-side partial aggregation.  Normalising,
 cumulative sums and the estimates then run on one small row set per group.
@@ -21,7 +21,10 @@ cumulative sums and the estimates then run on one small row set per group.
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,42 +49,23 @@ def _grid(n_angles: int, n_slopes: int, slope_max: float) -> F.Column:
     return F.concat(angles, slopes)
 
 
-# Coefficients of the Chebyshev fit erfc(x) ~ t * exp(-x^2 + P(t)), t = 1 / (1 + x / 2),
-# for x >= 0, with relative error below 1.2e-7 everywhere (Numerical Recipes, erfcc).
-ERFC_COEFFICIENTS = (-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                     0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277)
-
-
-def log_upper_tail(z: F.Column) -> F.Column:
-    """ln P(Z > z) of a standard normal, for z >= 0, without underflow."""
-    x = z / F.lit(math.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + x / 2)
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
-    for c in reversed(ERFC_COEFFICIENTS[:-1]):
-        poly = F.lit(c) + t * poly
-    return F.lit(math.log(0.5)) + F.log(t) - x * x + poly
-
-
-def log_normal_between(lo: F.Column, hi: F.Column) -> F.Column:
-    """ln(Phi(hi) - Phi(lo)) for lo < hi, accurate in both tails.
-
-    Both above 0: Q(lo) - Q(hi) = Q(lo) (1 - Q(hi) / Q(lo)); both below 0 by
-    symmetry; across 0: 1 - Q(hi) - Q(-lo).
-    """
-    def tails(a, b):  # ln(Q(a) - Q(b)) for 0 <= a < b
-        la, lb = log_upper_tail(a), log_upper_tail(b)
-        return la + F.log1p(-F.exp(lb - la))
-    across = F.log(F.lit(1.0) - F.exp(log_upper_tail(hi)) - F.exp(log_upper_tail(-lo)))
-    return F.when(lo >= 0, tails(lo, hi)).when(hi <= 0, tails(-hi, -lo)).otherwise(across)
+def log_along(t: F.Column, sigma: float) -> F.Column:
+    """ln of the integral of exp(-(r - t)^2 / (2 sigma^2)) over r from 0 to 1, by Gauss-Legendre
+    quadrature.  The value at the nearest point of the segment is taken out first, so points far
+    from the segment do not underflow."""
+    nodes, weights = np.polynomial.legendre.leggauss(int(4 / sigma) + 12)
+    nearest = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t)) - t
+    scale = F.lit(1 / (2 * sigma * sigma))
+    terms = [F.lit(float(w / 2)) * F.exp((nearest * nearest - (F.lit(float((r + 1) / 2)) - t) * (F.lit(float((r + 1) / 2)) - t)) * scale)
+             for r, w in zip(nodes, weights)]
+    return F.log(reduce(operator.add, terms)) - nearest * nearest * scale
 
 
 def point_log_likelihood(x: F.Column, y: F.Column, angle: F.Column, sigma: float) -> F.Column:
-    """ln L of one point at one angle, in closed form:
-    L = exp(-d^2 / (2 sigma^2)) (Phi((1 - t) / sigma) - Phi(-t / sigma)) / (sigma sqrt(2 pi))."""
+    """ln L of one point at one angle."""
     t = x * F.cos(angle) + y * F.sin(angle)
     d = -x * F.sin(angle) + y * F.cos(angle)
-    along = log_normal_between(-t / F.lit(sigma), (F.lit(1.0) - t) / F.lit(sigma))
-    return -(d * d) / F.lit(2.0 * sigma * sigma) + along - F.lit(math.log(sigma * math.sqrt(2 * math.pi)))
+    return log_along(t, sigma) - d * d / F.lit(2.0 * sigma * sigma) - F.lit(math.log(2 * math.pi * sigma * sigma))
 
 
 def fit_segments(points: DataFrame, by: list[str], x: str = "x", y: str = "y", sigma: float = 0.1,

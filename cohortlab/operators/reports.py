@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import small_side
 
 
 def completion_funnel(progress: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def skill_mastery_counts(mastery: DataFrame, skills: DataFrame) -> DataFrame:
         F.count_if("mastered").cast("bigint").alias("n_mastered"),
         F.count(F.lit(1)).cast("bigint").alias("n_people"),
     )
-    return small_side(skills.select("skill", "competency")).join(counts, "skill", "left").select(
+    return skills.select("skill", "competency").join(counts, "skill", "left").select(
         "competency", "skill",
         F.coalesce("n_mastered", F.lit(0)).cast("bigint").alias("n_mastered"),
         F.coalesce("n_people", F.lit(0)).cast("bigint").alias("n_people"),
@@ -119,8 +118,10 @@ def infer_session_count(attempts: DataFrame, skills: DataFrame) -> DataFrame:
     parsed = attempts.select(
         F.regexp_extract("activity", r"^(.+)_Q([1-9][0-9]*)$", 1).alias("skill"),
         F.regexp_extract("activity", r"^(.+)_Q([1-9][0-9]*)$", 2).alias("n"),
-    ).where(F.col("n") != "").select("skill", F.col("n").cast("int").alias("n")).distinct()
-    known = parsed.join(small_side(skills.select("skill")), "skill")
+    ).where(F.col("n") != "")
+    # Titles of other pages may end in numbers of any length.
+    known = parsed.join(skills.select("skill"), "skill", "left_semi").select(
+        "skill", F.col("n").try_cast("bigint").alias("n")).dropna().distinct()
     ranked = known.withColumn("rn", F.row_number().over(Window.partitionBy("skill").orderBy("n")))
     runs = ranked.groupBy("skill").agg(F.count_if(F.col("n") == F.col("rn")).alias("run"))
     return runs.agg(F.coalesce(F.max("run"), F.lit(0)).cast("int").alias("n_sessions"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import small_side
 from cohortlab.functions.ordering import time_then_id
 
 GRID_COLUMNS = ["participant_id", "skill", "session", "answered", "correct", "first_ts"]
@@ -43,7 +42,7 @@ def resolve_questions(log: DataFrame, questions: DataFrame, title_col: str = "ac
 
     The title must equal ``{skill}_Q{session}`` exactly; case matters.
     """
-    q = small_side(questions.select(F.col("title").alias("_title"), "skill", "session"))
+    q = questions.select(F.col("title").alias("_title"), "skill", "session")
     return log.join(q, log[title_col] == q["_title"], "inner").drop("_title")
 
 
@@ -126,12 +125,12 @@ def skill_mastery(grid: DataFrame, key: str = "participant_id") -> DataFrame:
 
 def competency_scores(mastery: DataFrame, skills: DataFrame, key: str = "participant_id") -> DataFrame:
     """Mastered skills per participant and competency (every competency, zeros included)."""
-    sk = small_side(skills.select("skill", "competency"))
+    sk = skills.select("skill", "competency")
     sizes = skills.groupBy("competency").agg(F.count(F.lit(1)).alias("n_skills"))
     known = mastery.join(sk, "skill").groupBy(key, "competency").agg(
         F.count_if("mastered").alias("n_known")
     )
-    return known.join(small_side(sizes), "competency").select(
+    return known.join(sizes, "competency").select(
         key, "competency", F.col("n_known").cast("bigint"), F.col("n_skills").cast("bigint")
     )
 

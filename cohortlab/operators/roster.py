@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.hashing import hmac_sha256_hex, sha1_base64_parity
-from cohortlab.functions.joins import small_side
 from cohortlab.functions.names import normalise_tokens, tokens_abbreviate
 from cohortlab.functions.text import local_part, strip, strip_to_null
 
@@ -14,6 +13,11 @@ ROSTER_COLUMNS = ["code", "national_id", "last_name", "first_name", "org_no", "o
                   "email", "contractor", "division", "region"]
 
 
+def stripped_roster(roster: DataFrame) -> DataFrame:
+    """Every column without surrounding white space; empty becomes null."""
+    return roster.select(*[strip_to_null(c).alias(c) for c in ROSTER_COLUMNS])
+
+
 def clean_roster(roster: DataFrame, marker: str = "Ja") -> tuple[DataFrame, Observation, Observation]:
     """Strip every column (empty becomes null), drop contractors, keep distinct rows.
 
@@ -22,8 +26,7 @@ def clean_roster(roster: DataFrame, marker: str = "Ja") -> tuple[DataFrame, Obse
     while the result is computed.
     """
     before, after = Observation("roster_before"), Observation("roster_after")
-    stripped = roster.select(*[strip_to_null(c).alias(c) for c in ROSTER_COLUMNS]) \
-        .observe(before, F.count(F.lit(1)).alias("rows"))
+    stripped = stripped_roster(roster).observe(before, F.count(F.lit(1)).alias("rows"))
     kept = stripped.where(~F.col("contractor").eqNullSafe(F.lit(marker))) \
         .observe(after, F.count(F.lit(1)).alias("rows"))
     return kept.distinct(), before, after
@@ -164,12 +167,12 @@ def match_abbreviations(wanted: DataFrame, units: DataFrame) -> DataFrame:
 
     A match has equal tokens, or equally many tokens each a prefix of the
     unit's token at the same position; the unit with the smallest catalogue
-    position wins.  The catalogue is a small reference table and is broadcast.
+    position wins.
     """
     w = wanted.select("division", "org_unit").distinct().withColumn("rt", normalise_tokens("org_unit"))
     u = units.select(F.col("branch").alias("division"), F.col("name").alias("unit_name"), "level", "pos", "unit_id",
                      normalise_tokens("name").alias("ut"))
-    cand = w.join(small_side(u), "division").where(tokens_abbreviate(F.col("rt"), F.col("ut")))
+    cand = w.join(u, "division").where(tokens_abbreviate(F.col("rt"), F.col("ut")))
     best = cand.groupBy("division", "org_unit").agg(F.min(F.struct("pos", "unit_name", "level", "unit_id")).alias("_b"))
     return w.join(best, ["division", "org_unit"], "left").select(
         "division", "org_unit", F.col("_b.unit_name").alias("unit_name"), F.col("_b.level").alias("level"),
@@ -201,7 +204,7 @@ def unit_paths(units: DataFrame) -> DataFrame:
 def resolve_hierarchy(people: DataFrame, matches: DataFrame, units: DataFrame, unresolved: str = "???") -> DataFrame:
     """Place each person in the organisation tree from the matched unit; all
     three levels are ``unresolved`` when nothing matched."""
-    paths = small_side(unit_paths(units))
+    paths = unit_paths(units)
     m = matches.join(paths, "unit_id", "left")
     j = people.join(m, ["division", "org_unit"], "left")
     none = F.col("unit_id").isNull()
@@ -218,4 +221,4 @@ def merge_vocabulary(texts: DataFrame, col: str = "text") -> DataFrame:
     and lower-cased; a blank line survives as the empty string.
     """
     lines = texts.select(F.explode(F.split(F.col(col), r"\r\n|\r|\n")).alias("line"))
-    return lines.where(~F.col("line").startswith(";")).select(F.lower(strip("line")).alias("word")).distinct()
+    return lines.where(~F.col("line").startswith(";")).select(F.lower(strip("line")).alias("word")).distinct().orderBy("word")

@@ -117,7 +117,7 @@ def treatment_poor_to_good(spark: SparkSession, base: str) -> DataFrame:
 
 def finisher_attempts(spark: SparkSession, base: str) -> DataFrame:
     a = attempts(spark, base).select("row_id", "arm", "participant_id", "activity")
-    return M.finishers_only(a, progress(spark, base))
+    return M.finishers_only(a, progress(spark, base)).select(a.columns)
 
 
 def flag_membership(spark: SparkSession, base: str) -> DataFrame:
@@ -256,8 +256,10 @@ def export_attempts_csv(spark: SparkSession, base: str) -> DataFrame:
     )
     folder = workspace.run_folder(spark, "export_attempts_csv")
     path = f"{folder}/attempts_csv"
-    cols.orderBy("row_id").write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(cols.schema).option("header", True).csv(path)
+    # Titles come back exactly as written: outer spaces, quotes and line breaks included.
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    cols.orderBy("row_id").write.mode("overwrite").options(**exact).csv(path)
+    return spark.read.schema(cols.schema).options(**exact, multiLine=True).csv(path)
 
 
 def result_matrices_export(spark: SparkSession, base: str) -> DataFrame:

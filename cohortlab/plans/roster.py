@@ -92,7 +92,8 @@ def normalise_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def matches(spark: SparkSession, base: str) -> DataFrame:
-    return RO.match_abbreviations(cleaned(spark, base), table(spark, base, "org_units"))
+    """Units of all staff, contractors included, matched to the catalogue."""
+    return RO.match_abbreviations(RO.stripped_roster(table(spark, base, "staff_roster")), table(spark, base, "org_units"))
 
 
 def match_abbreviations(spark: SparkSession, base: str) -> DataFrame:

@@ -26,13 +26,13 @@ def _stream(spark: SparkSession, base: str, name: str, max_files: int = 64) -> D
 
 def daily_answer_stream(spark: SparkSession, base: str) -> DataFrame:
     """First tries per UTC day and arm, maintained as the answer log arrives."""
-    state = workspace.run_folder(spark, "daily_answer_stream")
+    state = workspace.lasting_folder(spark, "daily_answer_stream", base)
     return daily_answers.run(spark, _stream(spark, base, "attempt_log"), course.questions(spark, base), state)
 
 
 def delivery_outbox_stream(spark: SparkSession, base: str) -> DataFrame:
     """Recipients of feedback, emitted once across runs as tutor logs arrive."""
-    state = workspace.run_folder(spark, "delivery_outbox_stream")
+    state = workspace.lasting_folder(spark, "delivery_outbox_stream", base)
     rows = outbox.run(
         spark, _stream(spark, base, "tutor_logs"),
         tutor.tutor_questions(spark, base, tutor.FEEDBACK_SESSIONS), course.skills(spark, base),

@@ -163,7 +163,7 @@ def design_balance(spark: SparkSession, base: str) -> DataFrame:
 def study_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Outcomes of listed participants; ids found on one side only are reported."""
     folder = workspace.run_folder(spark, "study_outcomes")
-    left = settled_files(spark, base)[0].select("participant_id")
+    left = table(spark, base, "result_matrices").select("participant_id").distinct()
     one_sided = D.align_ids(left, ids(spark, base).select("participant_id")).where(
         F.col("status").isin("missing_left", "missing_right"))
     one_sided.write.mode("overwrite").parquet(f"{folder}/one_sided_ids")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
-from cohortlab.functions.joins import small_side
 from cohortlab.functions.ordering import time_then_flag
 from cohortlab.functions.partitions import spread
 from cohortlab.operators import delivery as DL
@@ -43,7 +42,7 @@ def tutor_grid(msgs: DataFrame, questions: DataFrame) -> DataFrame:
     only when every answer at that time is correct: ordering by (ts, correct)
     with false first finds both with one ``min_by``, a hash aggregation.
     """
-    q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
+    q = questions.select(F.col("title_lower").alias("problem"), "skill", "session")
     answers = msgs.where(F.col("correct").isNotNull()).join(q, "problem")
     order = time_then_flag(F.col("ts"), F.col("correct"))
     firsts = answers.groupBy("account_id", "skill", "session").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.joins import small_side
 from cohortlab.functions.text import strip
 
 MANIFEST_SCHEMA = T.StructType([
@@ -163,7 +162,7 @@ def to_manifests(rows: DataFrame, chunk_size: int = 500) -> DataFrame:
     factor_lists = names.groupBy("doc_kind").agg(
         F.array_sort(F.collect_list(F.struct("factor_pos", "kind", "factor"))).alias("names")
     )
-    chunks = per_chunk.join(small_side(factor_lists), "doc_kind")
+    chunks = per_chunk.join(factor_lists, "doc_kind")
     ids = F.transform("people", lambda p: p["participant_id"])
     fnames = lambda kinds: F.transform(F.filter("names", lambda n: n["kind"].isin(*kinds)), lambda n: n["factor"])
 

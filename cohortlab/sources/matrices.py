@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import small_side
 
 FILE_COLUMNS = ["participant_id", "finished", "n_sessions", "n_skills", "results", "has_answered"]
 
@@ -44,12 +43,12 @@ def cells(files: DataFrame, skills: DataFrame) -> DataFrame:
         "participant_id",
         (F.col("i") + 1).cast("int").alias("session"),
         F.posexplode("row").alias("j", "correct"),
-        F.col("has_answered")[F.col("i")].alias("answered_row"),
+        F.get("has_answered", F.col("i")).alias("answered_row"),
     ).select(
         "participant_id", "session", "j", "correct",
-        F.col("answered_row")[F.col("j")].alias("answered"),
+        F.get("answered_row", F.col("j")).alias("answered"),
     )
-    sk = small_side(skills.select(F.col("skill_pos").alias("j"), "skill"))
+    sk = skills.select(F.col("skill_pos").alias("j"), "skill")
     return by_cell.join(sk, "j").select("participant_id", "session", "skill", "correct", "answered")
 
 
@@ -60,7 +59,7 @@ def grid_to_matrices(grid: DataFrame, skills: DataFrame, n_sessions: int, key: s
     Each participant's cells (sessions x skills, a fixed small number) are
     gathered once; no group grows with the data.
     """
-    sk = small_side(skills.select("skill", "skill_pos"))
+    sk = skills.select("skill", "skill_pos")
     n_sk = skills.count()
     per = grid.join(sk, "skill").groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("session", "skill_pos", "answered", "correct"))).alias("cells")

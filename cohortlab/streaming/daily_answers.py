@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlab.functions.joins import small_side
 from cohortlab.functions.text import strip
 from cohortlab.functions.times import parse_export_time
 from cohortlab.streaming.snapshots import read_all, read_version
@@ -107,7 +106,7 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str
     ``updates/epoch=N`` (the rows of the daily table that batch N changed,
     with zero counts for a day that lost its last first try).
     """
-    q = small_side(questions.select(F.col("title").alias("_title"), "skill", "session"))
+    q = questions.select(F.col("title").alias("_title"), "skill", "session")
     # Shuffle by person first, with the partition count of the keyed state, so
     # the state operator reuses this partitioning and the time parsing below
     # runs in every partition rather than in as many tasks as input files.

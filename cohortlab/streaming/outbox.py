@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlab.functions.joins import small_side
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import results as RS
 from cohortlab.sources.tutor_logs import messages
@@ -77,8 +76,8 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
     run ids continue after the ledger's largest run unless ``first_run`` is given.
     """
     n_cells = questions.count()
-    start = first_run if first_run is not None else (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    q = small_side(questions.select(F.col("title_lower").alias("problem"), "skill", "session"))
+    start = _first_run(spark, state, ledger) if first_run is None else first_run
+    q = questions.select(F.col("title_lower").alias("problem"), "skill", "session")
     answers = messages(source).where(F.col("correct").isNotNull()).join(q, "problem").select(
         "account_id", F.concat_ws("|", "skill", "session").alias("cell"),
         F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("~")).alias("ts"), "correct")
@@ -107,6 +106,16 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
     return outbox(spark, state)
 
 
+def _first_run(spark: SparkSession, state: str, ledger: DataFrame) -> int:
+    """The run id of the stream's first batch, kept with its state so that a restart counts on."""
+    known = read_all(spark, f"{state}/first_run", "first_run bigint").first()
+    if known is None:
+        following = F.coalesce(F.max("run_id"), F.lit(0)).cast("bigint") + 1
+        ledger.agg(following.alias("first_run")).write.mode("overwrite").parquet(f"{state}/first_run")
+        known = read_all(spark, f"{state}/first_run", "first_run bigint").first()
+    return known[0]
+
+
 def outbox(spark: SparkSession, state: str) -> DataFrame:
     """The cumulative outbox (every run), with run ids."""
     return read_all(spark, f"{state}/outbox", OUTBOX_SCHEMA)

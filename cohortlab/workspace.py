@@ -10,6 +10,7 @@ the loss of an executor and can be read back to cut long lineages.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -41,6 +42,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, job: str, base: str) -> str:
+    """The folder in which ``job`` keeps its state for one dataset, the same for every run."""
+    return f"{root(spark)}/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def write_report(spark: SparkSession, folder: str, name: str, metrics: dict) -> str:
     """Write a small metrics record (counts, ids) as one JSON line and log it."""
     path = f"{folder}/_reports/{name}"

@@ -6,8 +6,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from cohortlab.plans import roster
+from cohortlab.tables import table
 
 RULES = [("dept", "department"), (" of ", " "), (" and ", " "), (".", "")]
 
@@ -51,7 +53,8 @@ def match(division, org_unit, catalogue):
 
 def test_match_abbreviations(spark, folder):
     catalogue = units(folder)
-    people = roster.cleaned(spark, folder).select("division", "org_unit").distinct().collect()
+    raw = table(spark, folder, "staff_roster").select("division", "org_unit").collect()
+    people = {Row(division=(r[0] or "").strip() or None, org_unit=(r[1] or "").strip() or None) for r in raw}
     want = set()
     for p in people:
         m = match(p.division, p.org_unit, catalogue)
