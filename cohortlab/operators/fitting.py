@@ -36,16 +36,23 @@ SLOPE_PRIORS = {
 }
 
 
-def _grid(n_angles: int, n_slopes: int, slope_max: float) -> F.Column:
-    """Array of (parameter, i, value, angle) over both grids."""
+def _grid(n_angles: int, n_slopes: int) -> F.Column:
+    """Array of (parameter, i, value, angle, log_width) over both grids.
+
+    Slopes are the tangents of evenly spaced angles inside the quarter circle, so none is too
+    steep to be found; log_width is the log of the slope range that each of them stands for.
+    """
     angles = F.transform(F.sequence(F.lit(0), F.lit(n_angles - 1)), lambda i: F.struct(
         F.lit("alpha").alias("parameter"), i.alias("i"),
         (i * F.lit(math.pi / 2 / (n_angles - 1))).alias("value"),
-        (i * F.lit(math.pi / 2 / (n_angles - 1))).alias("angle")))
-    slopes = F.transform(F.sequence(F.lit(0), F.lit(n_slopes - 1)), lambda i: F.struct(
-        F.lit("a").alias("parameter"), i.alias("i"),
-        (i * F.lit(slope_max / (n_slopes - 1))).alias("value"),
-        F.atan(i * F.lit(slope_max / (n_slopes - 1))).alias("angle")))
+        (i * F.lit(math.pi / 2 / (n_angles - 1))).alias("angle"), F.lit(0.0).alias("log_width")))
+
+    def slope(i: F.Column) -> F.Column:
+        angle = (i + F.lit(0.5)) * F.lit(math.pi / 2 / n_slopes)
+        return F.struct(F.lit("a").alias("parameter"), i.alias("i"), F.tan(angle).alias("value"),
+                        angle.alias("angle"), (F.lit(-2.0) * F.log(F.cos(angle))).alias("log_width"))
+
+    slopes = F.transform(F.sequence(F.lit(0), F.lit(n_slopes - 1)), slope)
     return F.concat(angles, slopes)
 
 
@@ -69,31 +76,33 @@ def point_log_likelihood(x: F.Column, y: F.Column, angle: F.Column, sigma: float
 
 
 def fit_segments(points: DataFrame, by: list[str], x: str = "x", y: str = "y", sigma: float = 0.1,
-                 n_angles: int = 181, n_slopes: int = 201, slope_max: float = 10.0) -> DataFrame:
+                 n_angles: int = 181, n_slopes: int = 201) -> DataFrame:
     """Per group of ``by``, best fits of the angle (flat prior) and slope (both priors).
 
     Rows: by..., parameter ('alpha' or 'a'), prior, n_points, ml (maximum
     likelihood), map (maximum posterior) and median (first grid value whose
     cumulative posterior mass exceeds one half).  Points with a null
-    coordinate are left out.  Ties go to the smaller grid value.
+    coordinate are left out.  Ties go to the smaller grid value.  Slopes have no
+    upper limit, so the flat slope prior gives steep lines most of its weight;
+    with few points its median is steeper than the line they suggest.
     """
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    g = pts.select(*by, "_x", "_y", F.inline(_grid(n_angles, n_slopes, slope_max)))
-    ll = g.select(*by, "parameter", "i", "value",
+    g = pts.select(*by, "_x", "_y", F.inline(_grid(n_angles, n_slopes)))
+    ll = g.select(*by, "parameter", "i", "value", "log_width",
                   point_log_likelihood(F.col("_x"), F.col("_y"), F.col("angle"), sigma).alias("ll"))
-    summed = ll.groupBy(*by, "parameter", "i", "value").agg(
+    summed = ll.groupBy(*by, "parameter", "i", "value", "log_width").agg(
         F.sum("ll").alias("loglik"), F.count(F.lit(1)).cast("bigint").alias("n_points"))
     priors = F.explode(F.when(F.col("parameter") == "alpha", F.array(
         F.struct(F.lit("flat").alias("prior"), F.lit(0.0).alias("log_prior")))).otherwise(F.array(
             *[F.struct(F.lit(name).alias("prior"), log_prior(F.col("value")).alias("log_prior"))
               for name, log_prior in SLOPE_PRIORS.items()])))
     post = summed.select("*", priors.alias("_p")).select(
-        *by, "parameter", "i", "value", "loglik", "n_points", "_p.prior", (F.col("loglik") + F.col("_p.log_prior")).alias("lp"))
+        *by, "parameter", "i", "value", "log_width", "loglik", "n_points", "_p.prior", (F.col("loglik") + F.col("_p.log_prior")).alias("lp"))
     keys = [*by, "parameter", "prior"]
     w = Window.partitionBy(*keys)
-    peak = F.max("lp").over(w)
-    post = post.withColumn("_w", F.exp(F.col("lp") - peak))
+    weight = F.col("lp") + F.col("log_width")
+    post = post.withColumn("_w", F.exp(weight - F.max(weight).over(w)))
     post = post.withColumn("mass", F.col("_w") / F.sum("_w").over(w))
     post = post.withColumn("cdf", F.sum("mass").over(w.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)))
     best = lambda score: F.min_by(F.col("value"), F.struct(-F.col(score), F.col("i")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from cohortlab import workspace
 from cohortlab.functions.hashing import hmac_sha256_hex, sha1_base64_parity
 from cohortlab.functions.names import normalise_tokens, tokens_abbreviate
 from cohortlab.functions.text import local_part, strip, strip_to_null
@@ -77,37 +78,26 @@ def deactivation_rows(ids: DataFrame, course: str) -> DataFrame:
     )
 
 
-def _range_prefix_length(m: DataFrame, by: str, code: str, range_rows: int) -> int:
-    """Shortest code prefix length whose largest (by, prefix) range holds at most
-    ``range_rows`` codes; all lengths are counted in one aggregation."""
-    longest = m.agg(F.max(F.length(code))).first()[0] or 1
-    lengths = m.select(by, code, F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("_len"))
-    sizes = lengths.groupBy(by, "_len", F.col(code).substr(F.lit(1), F.col("_len")).alias("_p")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    worst = {r["_len"]: r["_m"] for r in sizes.groupBy("_len").agg(F.max("_n").alias("_m")).collect()}
-    return next((n for n in sorted(worst) if worst[n] <= range_rows), longest)
-
-
-def chunk_recipients(members: DataFrame, size: int = 500, range_rows: int = 100_000) -> DataFrame:
+def chunk_recipients(members: DataFrame, size: int = 500) -> DataFrame:
     """Split each version's members into the same number of chunks, c = largest // size + 1.
 
     Members are ordered ascending; the first (n mod c) chunks get one extra.
-    Positions come from numbering inside code-prefix ranges plus range
-    offsets.  The prefix length is the shortest that keeps every range within
-    ``range_rows`` codes, so no window holds a whole version, and prefix order
-    is code order.  Each chunk's member list is bounded by about ``size``.
+    The codes are written once, sorted over range partitions, each with its
+    partition and its row number there.  A position is then the row number
+    plus the sizes of the partitions before, so no task holds a whole version.
+    Each chunk's member list is bounded by about ``size``.
     """
-    m = members.select("version", "code").where(F.col("code").isNotNull()).distinct()
-    prefix = _range_prefix_length(m, "version", "code", range_rows)
-    m = m.withColumn("_r", F.substring("code", 1, prefix))
-    ranges = m.groupBy("version", "_r").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = ranges.select(
-        "version", "_r",
-        F.coalesce(F.sum("_size").over(Window.partitionBy("version").orderBy("_r")
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    numbered = m.withColumn("_rn", F.row_number().over(Window.partitionBy("version", "_r").orderBy("code"))) \
-        .join(offsets, ["version", "_r"]).withColumn("p", F.col("_off") + F.col("_rn") - 1)
+    row_bits = 33  # monotonically_increasing_id: partition number above, row number below
+    m = members.select("version", "code").where(F.col("code").isNotNull()).distinct() \
+        .repartitionByRange("version", "code").sortWithinPartitions("version", "code") \
+        .withColumn("_id", F.monotonically_increasing_id()) \
+        .select("version", "code", F.shiftright("_id", row_bits).alias("_part"),
+                F.col("_id").bitwiseAND((1 << row_bits) - 1).alias("_row"))
+    m = workspace.materialize(m, workspace.run_folder(members.sparkSession, "ordered_recipients"))
+    ranges = m.groupBy("version", "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("version").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("version", "_part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first")).alias("_off"))
+    numbered = m.join(offsets, ["version", "_part"]).withColumn("p", F.col("_off") + F.col("_row"))
     sizes = m.groupBy("version").agg(F.count(F.lit(1)).alias("n"))
     c = sizes.agg(F.max("n")).scalar() / F.lit(size)
     chunks = F.floor(c).cast("bigint") + 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortlab import workspace
 from cohortlab.functions.text import strip
 from cohortlab.functions.times import parse_export_time
 
@@ -45,14 +46,19 @@ def ingest_attempts(raw: DataFrame) -> tuple[DataFrame, Observation, Observation
     """Drop repeated export rows and type the log.
 
     Repeated rows share ``entry_id`` and values, so one row per ``entry_id``
-    is kept (a shuffle on ``entry_id``, which is evenly spread).  Two
-    observations count rows in and out, and rows whose time is null, while the
-    result is written; no extra pass over the data is made.
+    is kept.  The ids that repeat are few; they are found from the ``entry_id``
+    column alone and written, and only their rows are shuffled with all columns.
+    The other rows, with their long JSON texts, go straight to the result as
+    long as the list of repeated ids is small enough for Spark to broadcast.
+    Two observations count rows in and out, and rows whose time is null.
     """
     seen = Observation("attempt_log_in")
     kept = Observation("attempt_log_out")
-    counted = raw.observe(seen, F.count(F.lit(1)).alias("rows_in"))
-    deduped = counted.dropDuplicates(["entry_id"])
+    ids = raw.select("entry_id").observe(seen, F.count(F.lit(1)).alias("rows_in"))
+    repeated = ids.groupBy("entry_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("entry_id")
+    repeated = workspace.materialize(repeated, workspace.run_folder(raw.sparkSession, "repeated_entries"))
+    once = raw.join(repeated, "entry_id", "left_anti")
+    deduped = once.unionByName(raw.join(repeated, "entry_id", "left_semi").dropDuplicates(["entry_id"]))
     typed = normalise_attempts(deduped).observe(
         kept,
         F.count(F.lit(1)).alias("rows_out"),

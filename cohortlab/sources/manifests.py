@@ -39,21 +39,20 @@ def participant_ids(manifests: DataFrame) -> DataFrame:
     """Distinct stripped IDs of the ``ids`` documents, with the 0-based position of
     their first occurrence (documents in ``manifest_id`` order, entries in order).
 
-    Offsets come from a running sum over one row per document, so no window
-    runs over the IDs themselves.
+    Offsets come from a running sum over the documents' sizes, joined back, so
+    the IDs themselves never pass through a window.
     """
     docs = parse(manifests.where(F.col("kind") == "ids")).select(
         "manifest_id", F.col("doc.IDs").alias("ids")
     )
-    sized = docs.withColumn("n", F.coalesce(F.size("ids"), F.lit(0)))
-    offsets = sized.select(
-        "manifest_id", "ids",
+    offsets = docs.select("manifest_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n")).select(
+        "manifest_id",
         F.coalesce(
             F.sum("n").over(Window.orderBy("manifest_id").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("offset"),
     )
-    flat = offsets.select("offset", F.posexplode("ids").alias("i", "raw"))
+    flat = docs.join(offsets, "manifest_id").select("offset", F.posexplode("ids").alias("i", "raw"))
     return flat.groupBy(strip("raw").alias("participant_id")).agg(
         F.min(F.col("offset") + F.col("i")).cast("bigint").alias("pos")
     ).where(F.col("participant_id").isNotNull())

@@ -72,7 +72,7 @@ def test_chunks_with_a_shared_code_prefix(spark):
     codes = [f"EMP-2026-{i:05d}" for i in range(0, 2300, 3)] + [f"EMP-2026-{i:05d}x" for i in range(40)]
     rows = [("a" if i % 3 else "b", c) for i, c in enumerate(codes)]
     members = spark.createDataFrame(rows, "version string, code string")
-    got = {(r.version, r.chunk, r.n, r.members) for r in RO.chunk_recipients(members, size=100, range_rows=50).collect()}
+    got = {(r.version, r.chunk, r.n, r.members) for r in RO.chunk_recipients(members, size=100).collect()}
     versions = {v: sorted(c for vv, c in rows if vv == v) for v in ("a", "b")}
     c = max(len(v) for v in versions.values()) // 100 + 1
     want = set()

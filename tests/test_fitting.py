@@ -32,7 +32,7 @@ def test_closed_form_matches_numeric_integral(spark):
 
 def test_fit_recovers_angle_and_matches_numpy_grid(spark):
     rng = np.random.default_rng(7)
-    truth = {"g1": 0.5, "g2": 1.1}
+    truth = {"g1": 0.5, "g2": 1.1, "steep": math.atan(30)}
     sigma = 0.1
     rows = []
     for g, alpha in truth.items():
@@ -42,9 +42,9 @@ def test_fit_recovers_angle_and_matches_numpy_grid(spark):
         rows += [(g, float(a), float(b)) for a, b in zip(xs, ys)]
     rows += [("g1", None, 0.5), ("g2", 0.2, None)]  # incomplete points are left out
     df = spark.createDataFrame(rows, "grp string, x double, y double")
-    got = fitting.fit_segments(df, ["grp"], sigma=sigma, n_angles=91, n_slopes=101, slope_max=5.0)
+    got = fitting.fit_segments(df, ["grp"], sigma=sigma, n_angles=91, n_slopes=101)
     res = {(r.grp, r.parameter, r.prior): r for r in got.collect()}
-    assert len(res) == 6
+    assert len(res) == 9
     for g, alpha in truth.items():
         pts = [(x, y) for gg, x, y in rows if gg == g and x is not None and y is not None]
         grid = np.linspace(0, math.pi / 2, 91)
