@@ -1,51 +1,47 @@
 """Subsampling and bootstrap of study outcomes.
 
-Random numbers come from hashes of (seed, replicate, participant), never from
-``rand()``, so every replicate is the same on every run and after a task is
-retried on another executor.
+The boundary test depends only on how many people of each group started poor and
+how many of those moved to good.  Replicates are therefore drawn from these
+counts, which has the same distribution as drawing people and costs the same for
+any number of them.  Each draw has a seed of its own, made from its keys, so it is
+the same on every run and after a task is retried on another executor.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators import bayes as B
+from cohortlab.operators import stats as ST
 
+_COUNTS = "k_t long, n_t long, k_c long, n_c long"
 
-def uniform(seed: int, *cols) -> F.Column:
-    """A reproducible uniform number in [0, 1) from a hash of ``seed`` and ``cols``."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
 
+def _group_counts(grouped: DataFrame, n_skills: int, poor: float, good: float) -> DataFrame:
+    """Per factor and group (suffix t or c): people who moved, who stayed poor, and all others."""
+    starts_poor = F.col("pre") < F.lit(float(poor)) * F.lit(n_skills)
+    moves = starts_poor & (F.col("post") > F.lit(float(good)) * F.lit(n_skills))
+    kinds = {"moved": moves, "stayed": starts_poor & ~moves, "other": ~starts_poor}
+    return grouped.groupBy("factor").agg(*[
+        ST.people(grouped, (F.col("grp") == grp) & condition).alias(f"{kind}_{s}")
+        for grp, s in (("treatment", "t"), ("control", "c")) for kind, condition in kinds.items()])
 
-def poisson_one(u: F.Column) -> F.Column:
-    """Poisson(1) variate by inversion of its CDF.
 
-    The table of cumulative probabilities runs until it reaches 1 in double
-    precision, so every u in [0, 1) falls in some step and no weight is cut off.
-    """
-    cdf, p, k, out = 0.0, math.exp(-1.0), 0, None
-    while cdf < 1.0:
-        cdf += p
-        out = F.when(u < cdf, F.lit(k)) if out is None else out.when(u < cdf, F.lit(k))
-        k += 1
-        p /= k
-        if p == 0.0:
-            break
-    return out.otherwise(F.lit(k))
-
-
-def _moves(grouped: DataFrame, n_skills: int, poor: float, good: float) -> DataFrame:
-    lo = F.lit(float(poor)) * F.lit(n_skills)
-    hi = F.lit(float(good)) * F.lit(n_skills)
-    return grouped.select(
-        "factor", "grp", "participant_id",
-        (F.col("pre") < lo).alias("is_poor"),
-        ((F.col("pre") < lo) & (F.col("post") > hi)).alias("moved"),
-    )
+def subsample(rng: np.random.Generator, moved: int, stayed: int, other: int, size: int) -> tuple[int, int]:
+    """(moved, poor) among ``size`` people drawn from a group without replacement."""
+    k, rest, _ = rng.multivariate_hypergeometric([moved, stayed, other], size, method="marginals")
+    return int(k), int(k + rest)
+
+
+def reweigh(rng: np.random.Generator, moved: int, stayed: int) -> tuple[int, int]:
+    """(moved, poor) after every person of a group counts a Poisson(1) number of times."""
+    k = int(rng.poisson(moved))
+    return k, k + int(rng.poisson(stayed))
 
 
 def _p_positive(counts: DataFrame, keys: list[str], margin: float) -> DataFrame:
@@ -55,66 +51,64 @@ def _p_positive(counts: DataFrame, keys: list[str], margin: float) -> DataFrame:
     return counts.join(probs, ["k_t", "n_t", "k_c", "n_c"]).select(*keys, "p_better")
 
 
-def _contrast(per_group: DataFrame, keys: list[str]) -> DataFrame:
-    return per_group.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(F.col("grp") == g, F.col(c))), F.lit(0)).cast("bigint").alias(f"{c}_{s}")
-        for g, s in (("treatment", "t"), ("control", "c")) for c in ("k", "n")])
-
-
 def sample_size_curve(grouped: DataFrame, n_skills: int, poor: float, good: float, sizes: list[int],
-                      replicates: int, seed: int, margin: float = 0.1, oversample: float = 3.0) -> DataFrame:
+                      replicates: int, seed: int, margin: float = 0.1) -> DataFrame:
     """Median P(D > 0) of the boundary test across subsamples of each size, per factor.
 
-    A subsample of size n takes n // 2 people from each group: those with the
-    smallest hash-derived numbers, so samples of different sizes are nested.
-    A hash threshold first keeps about ``oversample`` times the largest draw
-    per group, so the ranking window holds a bounded number of rows.  A group
-    and replicate left with fewer rows than it needs (rare) is drawn again from
-    all of its rows, so the result is exactly the unfiltered draw.
+    A subsample of size n takes n // 2 people from each group.  A factor has no
+    row for a size that one of its groups is too small for.
     """
-    need = max(sizes) // 2
-    moves = _moves(grouped, n_skills, poor, good)
-    sizes_g = moves.groupBy("factor", "grp").agg(F.count(F.lit(1)).alias("_n"))
-    keep = F.least(F.lit(1.0), (oversample * need + 30.0) / F.col("_n"))
-    reps = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    every = moves.join(sizes_g, ["factor", "grp"]).select("*", reps) \
-        .withColumn("u", uniform(seed, F.col("replicate"), F.col("participant_id")))
-    kept = every.where(F.col("u") < keep)
-    group = ["factor", "grp", "replicate"]
-    short = kept.groupBy(*group, "_n").agg(F.count(F.lit(1)).alias("_kept")) \
-        .where(F.col("_kept") < F.least(F.lit(need), F.col("_n"))).select(*group)
-    draws = kept.join(short, group, "left_anti").unionByName(every.join(short, group, "left_semi"))
-    w = Window.partitionBy(*group).orderBy("u", "participant_id")
-    ranked = draws.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
-    per_size = ranked.select("*", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size")) \
-        .where(F.col("rank") <= F.floor(F.col("size") / 2))
-    counts = per_size.groupBy("factor", "replicate", "size", "grp").agg(
-        F.count_if("moved").alias("k"), F.count_if("is_poor").alias("n"))
-    per = _p_positive(_contrast(counts, ["factor", "replicate", "size"]), ["factor", "replicate", "size"], margin)
+    @F.pandas_udf(_COUNTS)
+    def draw(key: pd.Series, half: pd.Series, m_t: pd.Series, s_t: pd.Series, o_t: pd.Series,
+             m_c: pd.Series, s_c: pd.Series, o_c: pd.Series) -> pd.DataFrame:
+        out = []
+        for k, h, *counts in zip(key, half, m_t, s_t, o_t, m_c, s_c, o_c):
+            rng = np.random.default_rng(k)
+            out.append(subsample(rng, *counts[:3], h) + subsample(rng, *counts[3:], h))
+        return pd.DataFrame(out, columns=["k_t", "n_t", "k_c", "n_c"])
+
+    half = F.floor(F.col("size") / 2)
+    draws = _group_counts(grouped, n_skills, poor, good) \
+        .withColumn("size", F.explode(F.array(*[F.lit(s) for s in sizes]))) \
+        .where((F.col("moved_t") + F.col("stayed_t") + F.col("other_t") >= half)
+               & (F.col("moved_c") + F.col("stayed_c") + F.col("other_c") >= half)) \
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))) \
+        .withColumn("_d", draw(_seed(seed, "factor", "size", "replicate"), half, "moved_t", "stayed_t", "other_t",
+                               "moved_c", "stayed_c", "other_c")).select("factor", "size", "replicate", "_d.*")
+    per = _p_positive(draws, ["factor", "replicate", "size"], margin)
     return per.groupBy("factor", "size").agg(
         F.count(F.lit(1)).cast("bigint").alias("replicates"),
         F.median("p_better").alias("median_p_better"),
     ).select("factor", F.col("size").cast("int"), "replicates", "median_p_better")
 
 
+def _seed(seed: int, *keys: str) -> F.Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+
+
 def decision_stability(grouped: DataFrame, n_skills: int, poor: float, good: float, replicates: int,
                        seed: int, margin: float = 0.1) -> DataFrame:
     """Bootstrap histogram of the boundary test's P(D > 0), per factor.
 
-    Each replicate reweights every participant by a Poisson(1) count (the
-    Poisson bootstrap, which needs no resampling step), so weighted counts are
-    plain partial aggregates.  The histogram has floor(sqrt(replicates)) equal
-    bins on [0, 1]; share_above_half is the share of replicates above 0.5.
+    Each replicate counts every participant a Poisson(1) number of times (the
+    Poisson bootstrap); the sum over m people is one Poisson(m) number.  The
+    histogram has floor(sqrt(replicates)) equal bins on [0, 1];
+    share_above_half is the share of replicates above 0.5.
     """
+    @F.pandas_udf(_COUNTS)
+    def draw(key: pd.Series, m_t: pd.Series, s_t: pd.Series, m_c: pd.Series, s_c: pd.Series) -> pd.DataFrame:
+        out = []
+        for k, a, b, c, d in zip(key, m_t, s_t, m_c, s_c):
+            rng = np.random.default_rng(k)
+            out.append(reweigh(rng, a, b) + reweigh(rng, c, d))
+        return pd.DataFrame(out, columns=["k_t", "n_t", "k_c", "n_c"])
+
     bins = max(1, int(math.isqrt(replicates)))
-    moves = _moves(grouped, n_skills, poor, good)
-    reps = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    weighted = moves.select("*", reps).withColumn(
-        "w", poisson_one(uniform(seed, F.col("replicate"), F.col("participant_id"))))
-    counts = weighted.groupBy("factor", "replicate", "grp").agg(
-        F.sum(F.when(F.col("moved"), F.col("w")).otherwise(0)).alias("k"),
-        F.sum(F.when(F.col("is_poor"), F.col("w")).otherwise(0)).alias("n"))
-    per = _p_positive(_contrast(counts, ["factor", "replicate"]), ["factor", "replicate"], margin)
+    draws = _group_counts(grouped, n_skills, poor, good) \
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))) \
+        .withColumn("_d", draw(_seed(seed, "factor", "replicate"), "moved_t", "stayed_t", "moved_c", "stayed_c")) \
+        .select("factor", "replicate", "_d.*")
+    per = _p_positive(draws, ["factor", "replicate"], margin)
     binned = per.withColumn("bin", F.least(F.floor(F.col("p_better") * bins), F.lit(bins - 1)).cast("int"))
     hist = binned.groupBy("factor", "bin").agg(F.count(F.lit(1)).alias("count"))
     share = per.groupBy("factor").agg(

@@ -4,6 +4,9 @@ Each test first reduces the participant rows to counts per (factor, value) or
 per (factor, group) with Spark's partial aggregation; only the final
 tail probability, on one reduced row per test, runs in Python (Spark has no
 ``erfc`` or binomial tail).
+
+Every test takes one row per participant or rows with a column ``n_people``
+that says how many participants with equal values a row stands for (``tally``).
 """
 
 from __future__ import annotations
@@ -30,6 +33,23 @@ def factor_groups(outcomes: DataFrame, flags: DataFrame) -> DataFrame:
     return outcomes.join(f, "participant_id")
 
 
+def tally(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with equal ``keys`` as one, with their number in ``n_people``."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_people"))
+
+
+def people(rows: DataFrame, condition: F.Column | None = None) -> F.Column:
+    """Aggregate: number of participants (for which ``condition`` holds)."""
+    n = F.col("n_people") if "n_people" in rows.columns else F.lit(1)
+    return F.coalesce(F.sum(n if condition is None else F.when(condition, n)), F.lit(0)).cast("bigint")
+
+
+def median(rows: DataFrame, value: str) -> F.Column:
+    """Aggregate: exact median of ``value`` over the participants."""
+    n = F.col("n_people") if "n_people" in rows.columns else F.lit(1)
+    return F.percentile(value, F.lit(0.5), n)
+
+
 def _axis(factor_names: DataFrame) -> DataFrame:
     return factor_names.select("factor").distinct().select(
         "factor", F.explode(F.array(*[F.lit(g) for g in GROUPS])).alias("grp")
@@ -43,13 +63,13 @@ def group_medians(grouped: DataFrame, outcomes: DataFrame, factor_names: DataFra
     by the score range, and merges partial counts across tasks.
     """
     per = grouped.groupBy("factor", "grp").agg(
-        F.count(F.lit(1)).alias("n"), F.median(value).alias("median")
+        people(grouped).alias("n"), median(grouped, value).alias("median")
     )
     rows = _axis(factor_names).join(per, ["factor", "grp"], "left").select(
         "factor", "grp", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("median").cast("double")
     )
     overall = outcomes.agg(
-        F.count(F.lit(1)).alias("n"), F.median("pre").alias("m_pre"), F.median("post").alias("m_post")
+        people(outcomes).alias("n"), median(outcomes, "pre").alias("m_pre"), median(outcomes, "post").alias("m_post")
     ).select(F.inline(F.array(
         F.struct(F.lit("all").alias("factor"), F.lit("pre").alias("grp"), F.col("n").cast("bigint").alias("n"),
                  F.col("m_pre").cast("double").alias("median")),
@@ -60,7 +80,7 @@ def group_medians(grouped: DataFrame, outcomes: DataFrame, factor_names: DataFra
 
 
 def pooled_medians(grouped: DataFrame, value: str) -> DataFrame:
-    return grouped.groupBy("factor").agg(F.median(value).cast("double").alias("median"))
+    return grouped.groupBy("factor").agg(median(grouped, value).cast("double").alias("median"))
 
 
 def median_split(grouped: DataFrame, factor_names: DataFrame, value: str = "post") -> DataFrame:
@@ -68,10 +88,10 @@ def median_split(grouped: DataFrame, factor_names: DataFrame, value: str = "post
     m = pooled_medians(grouped, value)
     per = grouped.join(m, "factor").groupBy("factor", "grp").agg(
         F.first("median").alias("median"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(value) < F.col("median")).alias("below"),
-        F.count_if(F.col(value) == F.col("median")).alias("on"),
-        F.count_if(F.col(value) > F.col("median")).alias("above"),
+        people(grouped).alias("n"),
+        people(grouped, F.col(value) < F.col("median")).alias("below"),
+        people(grouped, F.col(value) == F.col("median")).alias("on"),
+        people(grouped, F.col(value) > F.col("median")).alias("above"),
     )
     axis = _axis(factor_names).join(m, "factor", "left")
     return axis.join(per.drop("median"), ["factor", "grp"], "left").select(
@@ -95,10 +115,10 @@ def mood_median_test(grouped: DataFrame, factor_names: DataFrame, value: str = "
     m = pooled_medians(grouped, value)
     cnt = grouped.join(m, "factor").groupBy("factor").agg(
         F.first("median").alias("median"),
-        F.count_if((F.col("grp") == "treatment") & (F.col(value) >= F.col("median"))).alias("a_t"),
-        F.count_if((F.col("grp") == "treatment") & (F.col(value) < F.col("median"))).alias("b_t"),
-        F.count_if((F.col("grp") == "control") & (F.col(value) >= F.col("median"))).alias("a_c"),
-        F.count_if((F.col("grp") == "control") & (F.col(value) < F.col("median"))).alias("b_c"),
+        people(grouped, (F.col("grp") == "treatment") & (F.col(value) >= F.col("median"))).alias("a_t"),
+        people(grouped, (F.col("grp") == "treatment") & (F.col(value) < F.col("median"))).alias("b_t"),
+        people(grouped, (F.col("grp") == "control") & (F.col(value) >= F.col("median"))).alias("a_c"),
+        people(grouped, (F.col("grp") == "control") & (F.col(value) < F.col("median"))).alias("b_c"),
     )
     n_t = F.col("a_t") + F.col("b_t")
     n_c = F.col("a_c") + F.col("b_c")
@@ -176,8 +196,8 @@ def mann_whitney(grouped: DataFrame, factor_names: DataFrame, value: str = "post
     and a group of at most ``exact_limit`` members it is the exact value.
     """
     per_value = grouped.groupBy("factor", F.col(value).alias("v")).agg(
-        F.count_if(F.col("grp") == "treatment").alias("c_t"),
-        F.count_if(F.col("grp") == "control").alias("c_c"),
+        people(grouped, F.col("grp") == "treatment").alias("c_t"),
+        people(grouped, F.col("grp") == "control").alias("c_c"),
     ).withColumn("t", F.col("c_t") + F.col("c_c"))
     w = Window.partitionBy("factor").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_value.withColumn("below", F.coalesce(F.sum("t").over(w), F.lit(0))) \
@@ -244,9 +264,9 @@ def _sign_p(k: pd.Series, n: pd.Series) -> pd.Series:
 def sign_test(outcomes: DataFrame) -> DataFrame:
     """Exact sign test of post > pre; ties count as failures ('fail') or are dropped ('drop')."""
     c = outcomes.agg(
-        F.count_if(F.col("post") > F.col("pre")).alias("k"),
-        F.count(F.lit(1)).alias("n_all"),
-        F.count_if(F.col("post") != F.col("pre")).alias("n_untied"),
+        people(outcomes, F.col("post") > F.col("pre")).alias("k"),
+        people(outcomes).alias("n_all"),
+        people(outcomes, F.col("post") != F.col("pre")).alias("n_untied"),
     )
     rows = c.select(F.inline(F.array(
         F.struct(F.lit("fail").alias("ties"), F.col("k").cast("bigint").alias("k"), F.col("n_all").cast("bigint").alias("n")),
@@ -264,12 +284,12 @@ def boundary_transitions(grouped: DataFrame, outcomes: DataFrame, factor_names:
 
     def counts(df):
         return [
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.count_if(F.col("pre") < lo).cast("bigint").alias("poor_before"),
-            F.count_if(F.col("pre") > hi).cast("bigint").alias("good_before"),
-            F.count_if(F.col("post") < lo).cast("bigint").alias("poor_after"),
-            F.count_if(F.col("post") > hi).cast("bigint").alias("good_after"),
-            F.count_if((F.col("pre") < lo) & (F.col("post") > hi)).cast("bigint").alias("moved"),
+            people(df).alias("n"),
+            people(df, F.col("pre") < lo).alias("poor_before"),
+            people(df, F.col("pre") > hi).alias("good_before"),
+            people(df, F.col("post") < lo).alias("poor_after"),
+            people(df, F.col("post") > hi).alias("good_after"),
+            people(df, (F.col("pre") < lo) & (F.col("post") > hi)).alias("moved"),
         ]
 
     per = grouped.groupBy("factor", "grp").agg(*counts(grouped))

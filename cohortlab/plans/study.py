@@ -8,12 +8,15 @@ every test.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
 from cohortlab.operators import bayes as B
 from cohortlab.operators import design as D
+from cohortlab.operators import intervals as IV
 from cohortlab.operators import resampling as RSM
 from cohortlab.operators import results as RS
 from cohortlab.operators import scoring as SC
@@ -30,6 +33,7 @@ SWEEP = ((0.5, 0.8), (0.6, 0.6), (0.7, 0.7), (0.8, 0.8))
 MANIPULATIONS = ["video_hints", "worked_examples", "peer_review"]
 STRATUM = "prior_course"
 COUNTED_BBVS = ["mobile_user", "evening_learner"]
+VALUES = ["pre", "post", "rank"]
 TEST_COLUMNS = ["n_t", "k_t", "n_c", "k_c", *B.PROBABILITIES]
 
 
@@ -77,8 +81,16 @@ def outcomes(spark: SparkSession, base: str) -> DataFrame:
     return staged(spark, base, "study_outcomes", build)
 
 
+def everyone(spark: SparkSession, base: str) -> DataFrame:
+    """Number of participants per pre, post and rank."""
+    return staged(spark, base, "study_tally", lambda: ST.tally(outcomes(spark, base), VALUES))
+
+
 def groups(spark: SparkSession, base: str) -> DataFrame:
-    return ST.factor_groups(outcomes(spark, base), flags(spark, base))
+    """Number of participants per factor, group, pre, post and rank: the participants meet their
+    factors once, and every test reads this small table."""
+    return staged(spark, base, "study_groups", lambda: ST.tally(
+        ST.factor_groups(outcomes(spark, base), flags(spark, base)), ["factor", "grp", *VALUES]))
 
 
 # ---------------------------------------------------------------- loading and design
@@ -184,7 +196,7 @@ def rank_participants(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- tests
 
 def group_medians(spark: SparkSession, base: str) -> DataFrame:
-    return ST.group_medians(groups(spark, base), outcomes(spark, base), factor_names(spark, base))
+    return ST.group_medians(groups(spark, base), everyone(spark, base), factor_names(spark, base))
 
 
 def mood_median_test(spark: SparkSession, base: str) -> DataFrame:
@@ -196,11 +208,11 @@ def mann_whitney_test(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sign_test(spark: SparkSession, base: str) -> DataFrame:
-    return ST.sign_test(outcomes(spark, base))
+    return ST.sign_test(everyone(spark, base))
 
 
 def boundary_transitions(spark: SparkSession, base: str) -> DataFrame:
-    return ST.boundary_transitions(groups(spark, base), outcomes(spark, base), factor_names(spark, base),
+    return ST.boundary_transitions(groups(spark, base), everyone(spark, base), factor_names(spark, base),
                                    n_skills(spark, base), POOR, GOOD)
 
 
@@ -254,23 +266,19 @@ def boundary_test(spark: SparkSession, base: str) -> DataFrame:
 def boundary_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The boundary test for several (poor, good) settings.
 
-    Outcomes are first reduced to counts per (factor, group, pre, post); each
-    setting is then applied to that small table, so the sweep costs one pass
-    over the participants.
+    Each setting is applied to the small table of counts per (factor, group,
+    pre, post), so the sweep costs no further pass over the participants.
     """
     g = groups(spark, base)
-    o = outcomes(spark, base)
     k = n_skills(spark, base)
-    reduced = g.groupBy("factor", "grp", "pre", "post").agg(F.count(F.lit(1)).alias("w")).unionByName(
-        o.groupBy("pre", "post").agg(F.count(F.lit(1)).alias("w")).select(
-            F.lit("all").alias("factor"), F.lit("all").alias("grp"), "pre", "post", "w"))
+    reduced = g.unionByName(everyone(spark, base).withColumns({"factor": F.lit("all"), "grp": F.lit("all")}))
     settings = F.explode(F.array(*[F.struct(F.lit(p).alias("poor"), F.lit(q).alias("good")) for p, q in SWEEP]))
     swept = reduced.select("*", settings.alias("s")).select("*", "s.poor", "s.good")
     lo = F.col("poor") * F.lit(k)
     hi = F.col("good") * F.lit(k)
     counts = swept.groupBy("poor", "good", "factor", "grp").agg(
-        F.sum(F.when(F.col("pre") < lo, F.col("w")).otherwise(0)).cast("bigint").alias("poor_before"),
-        F.sum(F.when((F.col("pre") < lo) & (F.col("post") > hi), F.col("w")).otherwise(0)).cast("bigint").alias("moved"),
+        ST.people(swept, F.col("pre") < lo).alias("poor_before"),
+        ST.people(swept, (F.col("pre") < lo) & (F.col("post") > hi)).alias("moved"),
     )
     axis = factor_names(spark, base).select("factor", F.explode(F.array(F.lit("treatment"), F.lit("control"))).alias("grp")) \
         .select("*", settings.alias("s")).select("s.poor", "s.good", "factor", "grp")
@@ -285,13 +293,13 @@ def boundary_sweep(spark: SparkSession, base: str) -> DataFrame:
 def _median_counts(grouped: DataFrame, value: str) -> DataFrame:
     m = ST.pooled_medians(grouped, value)
     return grouped.join(m, "factor").groupBy("factor", "grp").agg(
-        F.count_if(F.col(value) > F.col("median")).cast("bigint").alias("k"),
-        F.count(F.lit(1)).cast("bigint").alias("n"),
+        ST.people(grouped, F.col(value) > F.col("median")).alias("k"),
+        ST.people(grouped).alias("n"),
     )
 
 
-def factor_median_test(spark: SparkSession, base: str) -> DataFrame:
-    g = groups(spark, base)
+def factor_medians(g: DataFrame) -> DataFrame:
+    """Who lies above both groups' pooled median, before and after, per factor."""
     phases = [("before", "pre"), ("after", "rank")]
     per = None
     for phase, value in phases:
@@ -301,13 +309,18 @@ def factor_median_test(spark: SparkSession, base: str) -> DataFrame:
     return c.select("factor", "phase", *TEST_COLUMNS)
 
 
-def pre_post_median_test(spark: SparkSession, base: str) -> DataFrame:
-    o = outcomes(spark, base)
-    m = o.select(F.explode(F.array("pre", "post")).alias("v")).agg(F.median("v")).scalar()
+def factor_median_test(spark: SparkSession, base: str) -> DataFrame:
+    return factor_medians(groups(spark, base))
+
+
+def pre_post_medians(o: DataFrame) -> DataFrame:
+    """How many lie above the pooled median of everyone's pre and post, after against before."""
+    both = o.select("n_people", F.explode(F.array("pre", "post")).alias("v"))
+    m = both.agg(ST.median(both, "v")).scalar()
     c = o.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.count_if(F.col("post") > m).cast("bigint").alias("k_post"),
-        F.count_if(F.col("pre") > m).cast("bigint").alias("k_pre"),
+        ST.people(o).alias("n"),
+        ST.people(o, F.col("post") > m).alias("k_post"),
+        ST.people(o, F.col("pre") > m).alias("k_pre"),
     )
     rows = c.select(F.inline(F.array(
         F.struct(F.lit("after").alias("phase"), F.col("n").alias("n_t"), F.col("k_post").alias("k_t"),
@@ -319,6 +332,25 @@ def pre_post_median_test(spark: SparkSession, base: str) -> DataFrame:
     return out.select("phase", F.col("n_t").alias("n"), "k_t", "k_c", *B.PROBABILITIES)
 
 
+def pre_post_median_test(spark: SparkSession, base: str) -> DataFrame:
+    return pre_post_medians(everyone(spark, base))
+
+
+def effect_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Size of every effect: peak, median and limits of treatment rate minus control rate for the
+    median and boundary tests."""
+    parts = [
+        pre_post_median_test(spark, base).where(F.col("phase") == "after").select(
+            F.lit("pre_post_median_test").alias("test"), F.lit("all").alias("factor"), "phase",
+            F.col("n").alias("n_t"), "k_t", F.col("n").alias("n_c"), "k_c"),
+        factor_median_test(spark, base).select(
+            F.lit("factor_median_test").alias("test"), "factor", "phase", "n_t", "k_t", "n_c", "k_c"),
+        boundary_test(spark, base).where(F.col("factor") != "all").select(
+            F.lit("boundary_test").alias("test"), "factor", F.lit("none").alias("phase"), "n_t", "k_t", "n_c", "k_c"),
+    ]
+    return IV.difference_intervals(reduce(DataFrame.unionByName, parts), ["test", "factor", "phase"])
+
+
 # ---------------------------------------------------------------- the full report
 
 INTERVALS = {2.28: "q_lo2", 15.87: "q_lo1", 50.0: "q_mid", 84.13: "q_hi1", 97.72: "q_hi2"}
@@ -355,8 +387,7 @@ def _group_rows(contrasts: DataFrame, keys: dict) -> DataFrame:
 def study_report(spark: SparkSession, base: str) -> DataFrame:
     """All study tests in long form (test, factor, phase, grp, metric, value), written as a table.
 
-    Outcomes are staged once; every test reads them, so the participants are
-    scanned once per test at most and each test reduces them to a few rows.
+    Every test reads the same small table of participant counts.
     """
     parts = [
         _long(group_medians(spark, base), "group_medians",
@@ -395,6 +426,59 @@ def study_report(spark: SparkSession, base: str) -> DataFrame:
     return workspace.materialize(report, f"{folder}/report")
 
 
+def study_report_by_stratum(spark: SparkSession, base: str) -> DataFrame:
+    """All study tests within each level of the known background variable, written as a table.
+
+    Medians and groups are those of the stratum's own people.  Participants are
+    reduced to counts per stratum once.
+    """
+    def build():
+        known = flags(spark, base).where((F.col("factor") == STRATUM) & F.col("flag").isNotNull()).select(
+            "participant_id", F.when(F.col("flag"), STRATUM).otherwise("none").alias("stratum"))
+        o = outcomes(spark, base).join(known, "participant_id")
+        split = ST.factor_groups(o, flags(spark, base).where(F.col("factor") != STRATUM))
+        return ST.tally(split, ["stratum", "factor", "grp", *VALUES]).unionByName(
+            ST.tally(o.withColumns({"factor": F.lit(None).cast("string"), "grp": F.lit("all")}),
+                     ["stratum", "factor", "grp", *VALUES]))
+    counts = staged(spark, base, "study_strata", build)
+    names = factor_names(spark, base).where(F.col("factor") != STRATUM)
+    k = n_skills(spark, base)
+    parts = []
+    for stratum in (STRATUM, "none"):
+        own = counts.where(F.col("stratum") == stratum).drop("stratum")
+        o, g = own.where("grp = 'all'").drop("factor", "grp"), own.where("grp != 'all'")
+        report = reduce(DataFrame.unionByName, _all_tests(g, o, names, k)).withColumn("stratum", F.lit(stratum))
+        # A stratum without people has no report.
+        parts.append(report.where(o.agg(ST.people(o)).scalar() > 0))
+    folder = workspace.run_folder(spark, "study_report_by_stratum")
+    return workspace.materialize(reduce(DataFrame.unionByName, parts).select(
+        "stratum", "test", "factor", "phase", "grp", "metric", "value"), f"{folder}/report")
+
+
+def _all_tests(g: DataFrame, o: DataFrame, names: DataFrame, k: int) -> list[DataFrame]:
+    """Every numeric column of every test as rows, and the limits of each group's rate."""
+    medians, pre_post = factor_medians(g), pre_post_medians(o)
+    boundary = _boundary_test(ST.boundary_transitions(g, o, names, k, POOR, GOOD), [])
+    by_factor = {"factor": "factor", "phase": "none", "grp": "none"}
+    parts = [
+        _long(ST.group_medians(g, o, names), "group_medians", by_factor | {"grp": "grp"}, ["n", "median"]),
+        _long(ST.mood_median_test(g, names), "mood_median_test", by_factor,
+              ["n_treatment", "n_control", "median", "chi2", "p"]),
+        _long(ST.mann_whitney(g, names), "mann_whitney_test", by_factor, ["n_treatment", "n_control", "u", "z", "p"]),
+        _long(ST.sign_test(o), "sign_test", {"factor": "all", "phase": "none", "grp": "ties"}, ["k", "n", "p"]),
+        _long(medians, "factor_median_test", by_factor | {"phase": "phase"}, TEST_COLUMNS),
+        _long(pre_post, "pre_post_median_test", {"factor": "all", "phase": "phase", "grp": "none"},
+              ["n", "k_t", "k_c", *B.PROBABILITIES]),
+        _long(boundary, "boundary_test", by_factor, TEST_COLUMNS),
+        _intervals(_group_rows(medians, {"factor": "factor", "phase": "phase"}), "factor_median_test"),
+        _intervals(_group_rows(pre_post.withColumns({"n_t": F.col("n"), "n_c": F.col("n")}),
+                               {"factor": "all", "phase": "phase"}), "pre_post_median_test"),
+        _intervals(_group_rows(boundary, {"factor": "factor", "phase": "none"}).where(
+            (F.col("factor") != "all") | (F.col("grp") == "treatment")), "boundary_test"),
+    ]
+    return parts
+
+
 # ---------------------------------------------------------------- resampling
 
 SAMPLE_SIZES = [20, 40, 80, 160]

@@ -72,7 +72,7 @@ def folder(data_dir):
 
 def test_boundary_test_and_sweep(spark, folder):
     outcomes = study.outcomes(spark, folder).collect()
-    groups = study.groups(spark, folder).collect()
+    groups = [r for r in study.groups(spark, folder).collect() for _ in range(r.n_people)]
     factors = {r.factor for r in study.factor_names(spark, folder).collect()}
     sweep = {(r.poor, r.good, r.factor): r for r in study.boundary_sweep(spark, folder).collect()}
     single = {r.factor: r for r in study.boundary_test(spark, folder).collect()}

@@ -48,7 +48,7 @@ def test_posterior_summary(spark, folder):
 
 
 def test_factor_median_test(spark, folder):
-    groups = study.groups(spark, folder).collect()
+    groups = [r for r in study.groups(spark, folder).collect() for _ in range(r.n_people)]
     got = {(r.factor, r.phase): r for r in study.factor_median_test(spark, folder).collect()}
     for phase, value in (("before", "pre"), ("after", "rank")):
         by_factor = {}
@@ -96,7 +96,7 @@ def test_rate_and_difference_posteriors(spark, folder):
 
 def test_mood_on_folder(spark, folder):
     import math
-    groups = study.groups(spark, folder).collect()
+    groups = [r for r in study.groups(spark, folder).collect() for _ in range(r.n_people)]
     got = {r.factor: r for r in study.mood_median_test(spark, folder).collect()}
     by_factor = {}
     for r in groups:

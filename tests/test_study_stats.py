@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import bayes as B
+from cohortlab.operators import resampling
 from cohortlab.operators import stats as ST
 from cohortlab.plans import study
 
@@ -89,7 +90,7 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def groups_py(spark, folder):
-    g = study.groups(spark, folder).collect()
+    g = [r for r in study.groups(spark, folder).collect() for _ in range(r.n_people)]
     out = {}
     for r in g:
         out.setdefault(r.factor, {"treatment": [], "control": []})[r.grp].append(r.post)
@@ -149,23 +150,18 @@ def test_study_report_is_whole_and_keyed(spark, folder):
     assert {"q_lo2", "q_lo1", "q_mid", "q_hi1", "q_hi2", "p_better"} <= metrics
 
 
-def test_subsamples_do_not_depend_on_the_prefilter(spark, folder):
-    from cohortlab.operators import resampling
-    g = study.groups(spark, folder)
-    args = (g, study.n_skills(spark, folder), study.POOR, study.GOOD, [10, 40, 400], 5, 11)
-    tight = resampling.sample_size_curve(*args, oversample=0.01).collect()
-    loose = resampling.sample_size_curve(*args, oversample=1e9).collect()
-    assert sorted(map(tuple, tight), key=repr) == sorted(map(tuple, loose), key=repr)
-    assert len(tight) > 0
-
-
-def test_poisson_weights_follow_poisson_one(spark):
-    from cohortlab.operators import resampling
-    df = spark.range(200000).select(resampling.poisson_one(resampling.uniform(5, F.col("id"))).alias("w"))
-    counts = {r.w: r["count"] for r in df.groupBy("w").count().collect()}
-    for k in range(5):
-        assert counts[k] / 200000 == pytest.approx(math.exp(-1) / math.factorial(k), abs=3e-3)
-    assert df.where(F.col("w").isNull()).count() == 0
+def test_draws_from_counts_follow_draws_of_people():
+    rng = np.random.default_rng(3)
+    people = np.array([2] * 30 + [1] * 50 + [0] * 20)  # moved, stayed poor, neither
+    direct = np.array([[(p == 2).sum(), (p > 0).sum()] for p in (rng.choice(people, 40, replace=False) for _ in range(20000))])
+    counts = np.array([resampling.subsample(rng, 30, 50, 20, 40) for _ in range(20000)])
+    assert counts.mean(0) == pytest.approx(direct.mean(0), abs=0.1)
+    assert np.cov(counts.T) == pytest.approx(np.cov(direct.T), abs=0.25)
+    weights = rng.poisson(1, (20000, 100))
+    direct = np.stack([weights[:, :30].sum(1), weights[:, :80].sum(1)], 1)
+    counts = np.array([resampling.reweigh(rng, 30, 50) for _ in range(20000)])
+    assert counts.mean(0) == pytest.approx(direct.mean(0), abs=0.3)
+    assert np.cov(counts.T) == pytest.approx(np.cov(direct.T), rel=0.06)
 
 
 def test_resampling_is_deterministic_and_whole(spark, folder):
@@ -173,7 +169,9 @@ def test_resampling_is_deterministic_and_whole(spark, folder):
     first, second = curve.collect(), study.sample_size_curve(spark, folder).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
     factors = {r.factor for r in study.factor_names(spark, folder).collect()}
-    assert {(r.factor, r.size) for r in first} == {(f, s) for f in factors for s in study.SAMPLE_SIZES}
+    least = {f: min(sum(r.n_people for r in study.groups(spark, folder).where(F.col("factor") == f).collect() if r.grp == g)
+                    for g in ("treatment", "control")) for f in factors}
+    assert {(r.factor, r.size) for r in first} == {(f, s) for f in factors for s in study.SAMPLE_SIZES if s // 2 <= least[f]}
     assert all(r.replicates == study.REPLICATES and 0.0 <= r.median_p_better <= 1.0 for r in first)
     hist = study.decision_stability(spark, folder).collect()
     bins = math.isqrt(study.BOOTSTRAP_REPLICATES)
