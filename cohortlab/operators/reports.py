@@ -167,3 +167,31 @@ def skill_difficulty(grid: DataFrame, membership: DataFrame) -> DataFrame:
     )
     return counts.withColumn(
         "share_correct", F.try_divide(F.col("n_correct").cast("double"), F.nullif(F.col("n_answered"), F.lit(0))))
+
+
+def learning_and_forgetting(grid: DataFrame, membership: DataFrame, skills: DataFrame, n_sessions: int) -> DataFrame:
+    """Per arm, skill and session s: how first tries change from session s to s + 1.
+
+    Only people who answered both count.  learned_share is the part of those wrong at first who
+    turned right, forgotten_share the part of those right at first who turned wrong.
+    """
+    kinds = {"learned": (False, True), "forgotten": (True, False), "stayed_right": (True, True), "stayed_wrong": (False, False)}
+    wide = grid.where("answered").groupBy("participant_id", "skill").agg(
+        *[F.bool_or(F.when(F.col("session") == s, F.col("correct"))).alias(f"s{s}") for s in range(1, n_sessions + 1)])
+    steps = wide.select("participant_id", "skill", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("session"), F.col(f"s{s}").alias("first"), F.col(f"s{s + 1}").alias("second"))
+        for s in range(1, n_sessions)]))).dropna(subset=["first", "second"])
+    key = ["arm", "skill", "session"]
+    counts = steps.join(membership, "participant_id").groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[
+        F.count_if((F.col("first") == a) & (F.col("second") == b)).alias(k) for k, (a, b) in kinds.items()])
+    names = skills.agg(F.collect_set("skill")).scalar()
+    axis = membership.select("arm").distinct().select("arm", F.explode(names).alias("skill")) \
+        .select("arm", "skill", F.explode(F.sequence(F.lit(1), F.lit(n_sessions - 1))).alias("session"))
+    full = axis.join(counts, key, "left").select(
+        "arm", "skill", F.col("session").cast("int"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", *kinds)])
+
+    def share(part: str, rest: str) -> F.Column:
+        return F.try_divide(F.col(part).cast("double"), F.nullif(F.col(part) + F.col(rest), F.lit(0)).cast("double"))
+
+    return full.withColumns({"learned_share": share("learned", "stayed_wrong"), "forgotten_share": share("forgotten", "stayed_right")})

@@ -15,7 +15,13 @@ ROSTER_COLUMNS = ["code", "national_id", "last_name", "first_name", "org_no", "o
 
 
 def stripped_roster(roster: DataFrame) -> DataFrame:
-    """Every column without surrounding white space; empty becomes null."""
+    """Every column without surrounding white space; empty becomes null.
+
+    Raises ``ValueError`` with the names of required columns that the roster lacks.
+    """
+    missing = [c for c in ROSTER_COLUMNS if c not in roster.columns]
+    if missing:
+        raise ValueError(f"the roster lacks the columns {', '.join(missing)}")
     return roster.select(*[strip_to_null(c).alias(c) for c in ROSTER_COLUMNS])
 
 
@@ -204,6 +210,36 @@ def resolve_hierarchy(people: DataFrame, matches: DataFrame, units: DataFrame, u
     )
 
 
+def organisation_headcount(people: DataFrame, matches: DataFrame, units: DataFrame, unresolved: str = "???") -> DataFrame:
+    """Distinct people per unit, directly and with all units below it, zeros included.
+
+    A unit's parent is the unit of its branch, one level up, with the name in its ``parent`` column
+    (the first in the catalogue).  People whose unit is unknown are counted per division in rows
+    named ``unresolved`` without a unit.
+    """
+    named = units.groupBy(F.col("branch").alias("_b"), (F.col("level") + 1).alias("_l"), F.col("name").alias("_n")).agg(
+        F.min_by("unit_id", "pos").alias("parent_id"))
+    up = units.join(named, (F.col("branch") == F.col("_b")) & (F.col("level") == F.col("_l")) & (F.col("parent") == F.col("_n"))) \
+        .select("unit_id", "parent_id")
+    grand = up.select(F.col("unit_id").alias("parent_id"), F.col("parent_id").alias("grand_id"))
+    above = units.select("unit_id").join(up, "unit_id", "left").join(grand, "parent_id", "left").select(
+        "unit_id", F.explode(F.array_compact(F.array("unit_id", "parent_id", "grand_id"))).alias("above_id"))
+    placed = people.where(F.col("code").isNotNull()).select("code", "division", "org_unit").distinct() \
+        .join(matches.select("division", "org_unit", "unit_id"), ["division", "org_unit"], "left") \
+        .select("code", "division", "unit_id").distinct()
+    direct = placed.where(F.col("unit_id").isNotNull()).select("unit_id", "code").distinct()
+    n_direct = direct.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_direct"))
+    n_total = direct.join(above, "unit_id").select(F.col("above_id").alias("unit_id"), "code").distinct() \
+        .groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_total"))
+    known = units.join(n_direct, "unit_id", "left").join(n_total, "unit_id", "left").select(
+        F.col("unit_id").cast("bigint"), "branch", F.col("level").cast("int"), "name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_direct", "n_total")])
+    lost = placed.where(F.col("unit_id").isNull()).groupBy("division").agg(F.count_distinct("code").alias("n")).select(
+        F.lit(None).cast("bigint").alias("unit_id"), F.col("division").alias("branch"), F.lit(None).cast("int").alias("level"),
+        F.lit(unresolved).alias("name"), F.col("n").alias("n_direct"), F.col("n").alias("n_total"))
+    return known.unionByName(lost)
+
+
 def merge_vocabulary(texts: DataFrame, col: str = "text") -> DataFrame:
     """Lines of text to a sorted, deduplicated, lower-case vocabulary.
 

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
+from cohortlab.operators import audit as AU
 from cohortlab.operators import bayes as B
+from cohortlab.operators import experiment as EX
+from cohortlab.operators import intervals as IV
 from cohortlab.operators import membership as M
 from cohortlab.operators import reports as R
 from cohortlab.operators import results as RS
@@ -246,6 +249,44 @@ def compare_arm_means(spark: SparkSession, base: str) -> DataFrame:
         "arm_a", "arm_b", "n_a", "mean_a", "sd_a", "n_b", "mean_b", "sd_b", "p_a_higher")
 
 
+def task_time_model(spark: SparkSession, base: str) -> DataFrame:
+    """Normal model of minutes on task per arm: best fit and limits of the mean and the spread."""
+    minutes = SV.time_on_task(attempts(spark, base)).select("arm", (F.col("total_seconds") / 60.0).alias("minutes"))
+    return IV.normal_model(minutes, "arm", "minutes")
+
+
+# ---------------------------------------------------------------- reviews and the experiment
+
+def attempt_log_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows and people each known fault of the answer log touches, per arm."""
+    return AU.attempt_log_audit(table(spark, base, "attempt_log"), attempts(spark, base), questions(spark, base))
+
+
+def question_review(spark: SparkSession, base: str) -> DataFrame:
+    """Which questions need work: discrimination, people who never solve them, the most tempting wrong answer."""
+    return AU.question_review(grid(spark, base), attempts(spark, base), questions(spark, base))
+
+
+def learning_and_forgetting(spark: SparkSession, base: str) -> DataFrame:
+    """First tries that turn right, turn wrong or stay the same from one session to the next."""
+    return R.learning_and_forgetting(grid(spark, base), membership(spark, base), skills(spark, base), N_SESSIONS)
+
+
+def course_experiment_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every study test on the course's finishers, treatment arm against control.
+
+    The finishers' IDs, their treatment flags and their result matrices are written beside it.
+    """
+    folder = workspace.run_folder(spark, "course_experiment_report")
+    done = progress(spark, base).where("finished").select("participant_id")
+    flags = workspace.materialize(M.flag_membership(done, membership(spark, base), "treatment"), f"{folder}/treatment_flags")
+    flags.select("participant_id").write.mode("overwrite").parquet(f"{folder}/finishers")
+    MX.grid_to_matrices(grid(spark, base).join(flags, "participant_id", "left_semi"), skills(spark, base), N_SESSIONS) \
+        .write.mode("overwrite").json(f"{folder}/result_matrices")
+    people = outcomes(spark, base).join(flags, "participant_id")
+    return EX.report(people, n_skills(spark, base))
+
+
 # ---------------------------------------------------------------- exports
 
 def export_attempts_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -255,11 +296,7 @@ def export_attempts_csv(spark: SparkSession, base: str) -> DataFrame:
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"),
     )
     folder = workspace.run_folder(spark, "export_attempts_csv")
-    path = f"{folder}/attempts_csv"
-    # Titles come back exactly as written: outer spaces, quotes and line breaks included.
-    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
-    cols.orderBy("row_id").write.mode("overwrite").options(**exact).csv(path)
-    return spark.read.schema(cols.schema).options(**exact, multiLine=True).csv(path)
+    return workspace.export_csv(cols.orderBy("row_id"), f"{folder}/attempts_csv")
 
 
 def result_matrices_export(spark: SparkSession, base: str) -> DataFrame:

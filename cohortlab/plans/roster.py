@@ -104,5 +104,10 @@ def resolve_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     return RO.resolve_hierarchy(cleaned(spark, base), matches(spark, base), table(spark, base, "org_units"))
 
 
+def organisation_headcount(spark: SparkSession, base: str) -> DataFrame:
+    """Staff numbers of every unit, directly and with all units below, and staff without a known unit."""
+    return RO.organisation_headcount(cleaned(spark, base), matches(spark, base), table(spark, base, "org_units"))
+
+
 def merge_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return RO.merge_vocabulary(table(spark, base, "feedback_templates"))

@@ -389,29 +389,30 @@ def study_report(spark: SparkSession, base: str) -> DataFrame:
 
     Every test reads the same small table of participant counts.
     """
+    g, o, names = groups(spark, base), everyone(spark, base), factor_names(spark, base)
     parts = [
-        _long(group_medians(spark, base), "group_medians",
+        _long(ST.group_medians(g, o, names), "group_medians",
               {"factor": "factor", "phase": "none", "grp": "grp"}, ["n", "median"]),
-        _long(mood_median_test(spark, base), "mood_median_test",
+        _long(ST.mood_median_test(g, names), "mood_median_test",
               {"factor": "factor", "phase": "none", "grp": "none"}, ["n_treatment", "n_control", "median", "chi2", "p"]),
-        _long(mann_whitney_test(spark, base), "mann_whitney_test",
+        _long(ST.mann_whitney(g, names), "mann_whitney_test",
               {"factor": "factor", "phase": "none", "grp": "none"}, ["n_treatment", "n_control", "u", "z", "p"]),
-        _long(sign_test(spark, base), "sign_test",
+        _long(ST.sign_test(o), "sign_test",
               {"factor": "all", "phase": "none", "grp": "ties"}, ["k", "n", "p"]),
     ]
-    fm = factor_median_test(spark, base)
+    fm = factor_medians(g)
     parts.append(_long(fm, "factor_median_test", {"factor": "factor", "phase": "phase", "grp": "none"},
                        list(B.PROBABILITIES)))
     fm_groups = _group_rows(fm, {"factor": "factor", "phase": "phase"})
     parts.append(_long(fm_groups, "factor_median_test", {"factor": "factor", "phase": "phase", "grp": "grp"}, ["k", "n"]))
     parts.append(_intervals(fm_groups, "factor_median_test"))
-    pp = pre_post_median_test(spark, base).withColumn("n_t", F.col("n")).withColumn("n_c", F.col("n"))
+    pp = pre_post_medians(o).withColumn("n_t", F.col("n")).withColumn("n_c", F.col("n"))
     parts.append(_long(pp, "pre_post_median_test", {"factor": "all", "phase": "phase", "grp": "none"},
                        list(B.PROBABILITIES)))
     pp_groups = _group_rows(pp, {"factor": "all", "phase": "phase"})
     parts.append(_long(pp_groups, "pre_post_median_test", {"factor": "factor", "phase": "phase", "grp": "grp"}, ["k", "n"]))
     parts.append(_intervals(pp_groups, "pre_post_median_test"))
-    bt = boundary_test(spark, base)
+    bt = _boundary_test(ST.boundary_transitions(g, o, names, n_skills(spark, base), POOR, GOOD), [])
     parts.append(_long(bt.where(F.col("factor") != "all"), "boundary_test",
                        {"factor": "factor", "phase": "none", "grp": "none"}, list(B.PROBABILITIES)))
     bt_groups = _group_rows(bt, {"factor": "factor", "phase": "none"}).where(

@@ -3,6 +3,8 @@ completion reports and feedback."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,3 +147,34 @@ def pending_deliveries(spark: SparkSession, base: str) -> DataFrame:
     staged_out = workspace.materialize(out, f"{folder}/pending")
     staged_out.where(~F.col("mapped")).write.mode("overwrite").parquet(f"{folder}/unmapped_accounts")
     return staged_out
+
+
+def reminder_list(spark: SparkSession, base: str) -> DataFrame:
+    """Everyone who hasn't finished the first session, with their platform user and what is missing."""
+    p, n_cells = _feedback_progress(spark, base)
+    return DL.reminder_list(p, table(spark, base, "platform_users"), n_cells)
+
+
+def report_files_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the course's hand-over files as CSV: identity links, unlinked accounts, completion
+    report, platform accounts and enrolments.  Returns their records as read back."""
+    from cohortlab.plans import roster
+    folder = workspace.run_folder(spark, "report_files_export")
+    links = workspace.materialize(link_identities(spark, base), f"{folder}/identities")
+    accounts = messages(spark, base).select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    unlinked = accounts.join(links.where("accepted"), "account_id", "left_anti") \
+        .join(links.select("account_id", "score"), "account_id", "left")
+    files = {
+        "links": (links.where("reliable"), "account_id", "participant_id"),
+        "all_links": (links.where("accepted"), "account_id", "participant_id"),
+        "unlinked": (unlinked, "account_id", None),
+        "completion": (completion_report(spark, base).orderBy("account_id"), "account_id", "status"),
+        "accounts": (roster.provisioning_rows(spark, base), "user_id", "email"),
+        "enrolments": (roster.deactivation_rows(spark, base), "user_id", "status"),
+    }
+    parts = []
+    for name, (rows, key, detail) in files.items():
+        back = workspace.export_csv(rows, f"{folder}/{name}")
+        parts.append(back.select(F.lit(name).alias("file"), F.col(key).alias("id"),
+                                 (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail")))
+    return reduce(DataFrame.unionByName, parts)

@@ -57,6 +57,16 @@ def write_report(spark: SparkSession, folder: str, name: str, metrics: dict) ->
     return path
 
 
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with a header and return the rows read back.
+
+    Values come back exactly as written: outer spaces, quotes, commas and line breaks included.
+    """
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    df.write.mode("overwrite").options(**exact).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**exact, multiLine=True).csv(path)
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage.
 
