@@ -138,29 +138,32 @@ def compare_groups(counts: DataFrame, keys: list[str], margin: float, g: int = G
     )
 
 
-# ---------------------------------------------------------------- closed forms on reduced rows
+# ---------------------------------------------------------------- integrals on reduced rows
 
-def _lbeta(a: float, b: float) -> float:
-    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+def _areas(density: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Integral of a sampled density up to each x, by the trapezoid rule."""
+    return np.append(0, np.cumsum((density[1:] + density[:-1]) / 2 * np.diff(x)))
 
 
-def beta_greater(k_a: int, n_a: int, k_b: int, n_b: int) -> float:
-    """P(p_a > p_b) for independent Beta(k + 1, n - k + 1) posteriors, exactly.
+def beta_greater(k_a: int, n_a: int, k_b: int, n_b: int, points: int = 50_001) -> float:
+    """P(p_a > p_b) for independent Beta(k + 1, n - k + 1) posteriors.
 
-    Sum over the smaller first shape parameter of the closed form
-    P(X > Y) = sum_{i < a_x} B(a_y + i, b_y + b_x) / ((b_x + i) B(1 + i, b_x) B(a_y, b_y)).
+    Integrates f_a F_b over the log odds, where both densities are smooth.  Each posterior brings
+    its own points, so a narrow and a wide one are both resolved; the work doesn't grow with n.
     """
-    ax, bx = k_a + 1, n_a - k_a + 1
-    ay, by = k_b + 1, n_b - k_b + 1
-
-    def p_gt(a1, b1, a2, b2):  # P(X1 > X2)
-        base = _lbeta(a2, b2)
-        return sum(math.exp(_lbeta(a2 + i, b2 + b1) - math.log(b1 + i) - _lbeta(1 + i, b1) - base)
-                   for i in range(int(a1)))
-
-    if ax <= ay:
-        return min(1.0, max(0.0, p_gt(ax, bx, ay, by)))
-    return min(1.0, max(0.0, 1.0 - p_gt(ay, by, ax, bx)))
+    def log_density(t, k, n):
+        return (k + 1) * t - (n + 2) * np.logaddexp(0, t)
+
+    def own_points(k, n):
+        mode = math.log((k + 1) / (n - k + 1))
+        sd = math.sqrt(1 / (k + 1) + 1 / (n - k + 1))
+        return np.linspace(mode - 40 * sd, mode + 40 * sd, points)
+
+    t = np.union1d(own_points(k_a, n_a), own_points(k_b, n_b))
+    la, lb = log_density(t, k_a, n_a), log_density(t, k_b, n_b)
+    f_a, f_b = np.exp(la - la.max()), np.exp(lb - lb.max())
+    below = _areas(f_b, t)
+    return float(_areas(f_a * below / below[-1], t)[-1] / _areas(f_a, t)[-1])
 
 
 @F.pandas_udf(T.DoubleType())

@@ -74,6 +74,26 @@ def version_names(names: list[str], empty: str = "none") -> list[str]:
     return out
 
 
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of the non-null values of each key, as columns (key, median).
+
+    Two estimated percentiles enclose the middle: they are off by at most one rank in 10,000 and
+    stand ten such steps away.  Values between them are counted and put in order, those below are
+    only counted, so no task or buffer holds all values of a key.
+    """
+    known = rows.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    band = known.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", [0.499, 0.501], 10_000).alias("_band"))
+    counts = known.join(band, "_key").where(F.col("_v") <= F.col("_band")[1]).groupBy(
+        "_key", "_n", F.when(F.col("_v") >= F.col("_band")[0], F.col("_v")).alias("_v")
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("_key").orderBy(F.asc_nulls_first("_v")))
+    middle = [F.min(F.when(F.col("_upto") >= rank, F.col("_v"))) for rank in (
+        F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)]
+    return counts.withColumn("_upto", upto).groupBy(F.col("_key").alias(key)).agg(
+        ((middle[0] + middle[1]) / 2).alias("median"))
+
+
 def covariate_summary(rows: DataFrame) -> DataFrame:
     """Count and share per binary background variable; median, mean, min and max per covariate."""
     bbv = rows.where(F.col("kind").isin("known", "discovered")).groupBy(F.col("factor").alias("name"), "kind").agg(
@@ -81,14 +101,15 @@ def covariate_summary(rows: DataFrame) -> DataFrame:
         F.count_if("flag").cast("bigint").alias("n_true"),
     ).select("name", "kind", "n", "n_true", F.try_divide(F.col("n_true").cast("double"), F.nullif(F.col("n"), F.lit(0)).cast("double")).alias("share"),
              *[F.lit(None).cast("double").alias(c) for c in ("median", "mean", "min", "max")])
-    cbv = rows.where(F.col("kind") == "covariate").groupBy(F.col("factor").alias("name"), "kind").agg(
+    covariates = rows.where(F.col("kind") == "covariate").withColumnRenamed("factor", "name")
+    cbv = covariates.groupBy("name", "kind").agg(
         F.count(F.col("value")).cast("bigint").alias("n"),
-        F.median("value").cast("double").alias("median"),
         F.avg("value").cast("double").alias("mean"),
         F.min("value").cast("double").alias("min"),
         F.max("value").cast("double").alias("max"),
-    ).select("name", "kind", "n", F.lit(None).cast("bigint").alias("n_true"), F.lit(None).cast("double").alias("share"),
-             "median", "mean", "min", "max")
+    ).join(exact_medians(covariates, "name", "value"), "name", "left").select(
+        "name", "kind", "n", F.lit(None).cast("bigint").alias("n_true"), F.lit(None).cast("double").alias("share"),
+        "median", "mean", "min", "max")
     return bbv.unionByName(cbv)
 
 

@@ -126,3 +126,20 @@ def test_pending_deliveries_rules(spark):
     users = spark.createDataFrame([(10, "a1@x"), (11, "a1@x"), (12, None)], "platform_user_id long, login_id string")
     got = {tuple(r) for r in delivery.pending_deliveries(feedback, ledger, users).collect()}
     assert got == {("a1@x", 11, True), ("a2@x", None, False)}
+
+
+def test_rates_of_small_and_very_large_groups():
+    from fractions import Fraction
+    from math import comb, erf, sqrt
+
+    def exact(ka, na, kb, nb):
+        """P(a > b): b's distribution at x is the chance of more than kb successes in nb + 1 draws."""
+        total = sum(Fraction(comb(nb + 1, j) * comb(na, ka) * (na + 1), comb(na + nb + 1, ka + j) * (na + nb + 2))
+                    for j in range(kb + 1, nb + 2))
+        return float(total)
+
+    for case in [(12, 20, 8, 20), (0, 0, 0, 0), (0, 5, 5, 5), (3, 3, 0, 0), (1, 2, 300, 700)]:
+        assert B.beta_greater(*case) == pytest.approx(exact(*case), abs=1e-6)
+    n, ka, kb = 10**9, 500_010_000, 500_000_000
+    z = (ka - kb) / n / sqrt(2 * 0.25 / n)
+    assert B.beta_greater(ka, n, kb, n) == pytest.approx((1 + erf(z / sqrt(2))) / 2, abs=1e-5)

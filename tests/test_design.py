@@ -82,3 +82,13 @@ def test_design_balance_on_folder(spark, data_dir, name):
             want.add(("cell", s, v, *count([(p, f) for p, f in members if version(f) == v])))
     got = {tuple(r) for r in study.design_balance(spark, folder).collect()}
     assert got == want
+
+
+def test_exact_medians(spark):
+    from statistics import median
+    groups = {"one": [4.0], "two": [1.0, 2.0], "ties": [3.0] * 7 + [9.0] * 7, "odd": [5.0, -1.0, 2.0],
+              "many": [float((i * 7919) % 10_007) ** 2 for i in range(10_000)], "nulls": [None, 8.0, None], "none": [None]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "name string, value double")
+    got = {r.name: r["median"] for r in design.exact_medians(rows, "name", "value").collect()}
+    known = {k: [v for v in values if v is not None] for k, values in groups.items()}
+    assert got == {k: median(values) for k, values in known.items() if values}
