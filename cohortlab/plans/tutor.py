@@ -74,12 +74,12 @@ def tutor_first_try_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return L.batch_intervals(messages(spark, base))
+    return staged(spark, base, "batch_intervals", lambda: L.batch_intervals(messages(spark, base)))
 
 
 def link_scores(spark: SparkSession, base: str) -> DataFrame:
     return staged(spark, base, "link_scores", lambda: L.link_scores(
-        L.batch_intervals(messages(spark, base)), tutor_questions(spark, base, N_SESSIONS),
+        batch_intervals(spark, base), tutor_questions(spark, base, N_SESSIONS),
         course.attempts(spark, base)))
 
 

@@ -4,6 +4,11 @@ Late rows are welcome: a row that arrives late but carries an earlier time
 replaces a cell's first try, and the counts of both days change.  Repeated
 export rows change nothing.
 
+Two streams follow each other.  The first reduces every micro-batch of the log to
+the first try of each person, arm and question, with partial aggregation before
+the shuffle, so a shared account with a large part of the log leaves few rows.
+The second merges these rows into the state; merging one twice changes nothing.
+
 The state lives in Structured Streaming's state store, keyed by participant:
 the first-try key of each of the person's cells (at most one per question)
 and the arms the person has appeared in.  Each micro-batch updates the state
@@ -25,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortlab.functions.ordering import time_then_id
 from cohortlab.functions.text import strip
 from cohortlab.functions.times import parse_export_time
-from cohortlab.streaming.snapshots import read_all, read_version
+from cohortlab.streaming.snapshots import read_all, read_version, reduced_stream
 
 STATE_SCHEMA = "arms string, cells string"
+FIRSTS_SCHEMA = "participant_id string, arm string, cell string, ts string, row_id bigint, correct boolean"
 DELTA_SCHEMA = "arm string, day date, d_first_tries bigint, d_correct bigint"
 DAILY_SCHEMA = "arm string, day date, n_first_tries bigint, n_correct bigint"
 
@@ -96,43 +103,38 @@ def _same_key(left: DataFrame, right: DataFrame) -> F.Column:
     return (left["arm"] == right["arm"]) & left["day"].eqNullSafe(right["day"])
 
 
-def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str,
-        trigger_once: bool = True) -> DataFrame:
-    """Process everything available from ``source`` (a streaming answer log) and
-    return the final daily table.
-
-    Folders under ``state``: ``checkpoint`` (stream progress and the keyed
-    state), ``daily/epoch=N`` (the daily table after batch N) and
-    ``updates/epoch=N`` (the rows of the daily table that batch N changed,
-    with zero counts for a day that lost its last first try).
-    """
-    q = questions.select(F.col("title").alias("_title"), "skill", "session")
-    # Shuffle by person first, with the partition count of the keyed state, so
-    # the state operator reuses this partitioning and the time parsing below
-    # runs in every partition rather than in as many tasks as input files.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = source.select(
-        F.lower(strip("student_id")).alias("participant_id"), "arm", "entry_id", "date_created",
-        "activity_title", "attempt_number", "correct",
-    ).repartition(partitions, "participant_id")
-    typed = keyed.select(
-        "participant_id", "arm",
+def typed_answers(source: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answers with their time and, for first attempts at a question, its cell."""
+    q = questions.select(F.col("title").alias("activity"), F.concat_ws("|", "skill", "session").alias("cell"))
+    return source.select(
+        F.lower(strip("student_id")).alias("participant_id"), "arm",
         F.col("entry_id").cast("bigint").alias("row_id"),
         parse_export_time("date_created").alias("ts"),
         F.col("activity_title").alias("activity"),
         F.col("attempt_number").cast("int").alias("attempt"),
-        F.col("correct").cast("boolean"),
-    )
-    joined = typed.join(q, typed["activity"] == q["_title"], "left")
-    first = (F.col("attempt") == 1) & F.col("skill").isNotNull()
-    rows = joined.select(
-        "participant_id", "arm",
-        F.when(first, F.concat_ws("|", "skill", "session")).alias("cell"),
-        F.when(first, F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("ts"),
-        F.when(first, F.col("row_id")).alias("row_id"),
-        F.when(first, F.coalesce("correct", F.lit(False))).alias("correct"),
-    )
-    deltas = rows.groupBy("participant_id").applyInPandasWithState(
+        F.coalesce(F.col("correct").cast("boolean"), F.lit(False)).alias("correct"),
+    ).join(q, "activity", "left").withColumn("cell", F.when(F.col("attempt") == 1, F.col("cell")))
+
+
+def first_tries(answers: DataFrame) -> DataFrame:
+    """The first try of each person, arm and cell; rows without a cell tell who appears in an arm."""
+    order = time_then_id(F.col("ts"), F.col("row_id"))
+    firsts = answers.groupBy("participant_id", "arm", "cell").agg(
+        *[F.min_by(c, order).alias(c) for c in ("ts", "row_id", "correct")])
+    return firsts.withColumn("ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
+def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str) -> DataFrame:
+    """Process everything available from ``source`` (a streaming answer log) and
+    return the final daily table.
+
+    Folders under ``state``: ``reduced`` (first tries of each micro-batch),
+    ``checkpoint`` (stream progress and the keyed state), ``daily/epoch=N`` (the
+    daily table after batch N) and ``updates/epoch=N`` (the rows of the daily table
+    that batch N changed, with zero counts for a day that lost its last first try).
+    """
+    firsts = reduced_stream(typed_answers(source, questions), first_tries, FIRSTS_SCHEMA, state)
+    deltas = firsts.groupBy("participant_id").applyInPandasWithState(
         update_person, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def fold(batch: DataFrame, epoch: int) -> None:
@@ -155,10 +157,8 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, state: str
         merged.where(F.col("n_first_tries") > 0).drop("_touched") \
             .write.mode("overwrite").parquet(f"{state}/daily/epoch={epoch}")
 
-    writer = deltas.writeStream.outputMode("update").foreachBatch(fold) \
-        .option("checkpointLocation", f"{state}/checkpoint")
-    query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
-    query.awaitTermination()
+    deltas.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", f"{state}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
     return latest(spark, state)
 
 

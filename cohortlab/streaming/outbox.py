@@ -1,6 +1,8 @@
 """Feedback delivery outbox, fed by tutor logs as they arrive.
 
-Each micro-batch is one delivery run.  The stream's keyed state holds, per
+New logs are first reduced to one row per account and question, so a shared
+account with many logs leaves few rows.  Each micro-batch of these rows is one
+delivery run.  The stream's keyed state holds, per
 account, the first answer batch of each feedback question (time and whether
 all its answers were right) and whether the account has finished.  When an
 account's last question arrives, its cells are emitted once; the sink
@@ -21,16 +23,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortlab.functions.ordering import time_then_flag
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import results as RS
 from cohortlab.sources.tutor_logs import messages
-from cohortlab.streaming.snapshots import read_all
+from cohortlab.streaming.snapshots import read_all, reduced_stream
 
 STATE_SCHEMA = "cells string, done boolean"
+FIRSTS_SCHEMA = "account_id string, cell string, ts string, correct boolean"
 FINISHED_SCHEMA = "account_id string, skill string, session int, correct boolean"
 OUTBOX_SCHEMA = "account_id string, platform_user_id bigint, run_date date, run_id bigint"
 
 
+def first_batches(answers: DataFrame) -> DataFrame:
+    """Per account and cell, the earliest time as text and whether all answers at that time are right."""
+    order = time_then_flag(F.col("ts"), F.col("correct"))
+    firsts = answers.groupBy("account_id", "cell").agg(*[F.min_by(c, order).alias(c) for c in ("ts", "correct")])
+    return firsts.withColumn("ts", F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("~")))
+
+
 def merge_cells(cells: dict, pdf: pd.DataFrame) -> None:
     """Fold answers into cell -> [earliest time text, all answers at that time right]."""
     for cell, group in pdf.groupby("cell", sort=False):
@@ -69,7 +80,7 @@ def finishing_accounts(n_cells: int):
 
 def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: DataFrame,
         templates: DataFrame, ledger: DataFrame, users: DataFrame, state: str,
-        first_run: int | None = None, trigger_once: bool = True) -> DataFrame:
+        first_run: int | None = None) -> DataFrame:
     """Process all available tutor logs and return every outbox row.
 
     ``questions`` are the feedback questions (title_lower, skill, session);
@@ -79,9 +90,8 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
     start = _first_run(spark, state, ledger) if first_run is None else first_run
     q = questions.select(F.col("title_lower").alias("problem"), "skill", "session")
     answers = messages(source).where(F.col("correct").isNotNull()).join(q, "problem").select(
-        "account_id", F.concat_ws("|", "skill", "session").alias("cell"),
-        F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("~")).alias("ts"), "correct")
-    finished = answers.groupBy("account_id").applyInPandasWithState(
+        "account_id", F.concat_ws("|", "skill", "session").alias("cell"), "ts", "correct")
+    finished = reduced_stream(answers, first_batches, FIRSTS_SCHEMA, state).groupBy("account_id").applyInPandasWithState(
         finishing_accounts(n_cells), FINISHED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def deliver(batch: DataFrame, epoch: int) -> None:
@@ -99,10 +109,8 @@ def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: Da
             F.col("account_id").alias("participant_id"), F.lit(run_id).cast("bigint").alias("run_id"), "run_date"
         ).write.mode("overwrite").parquet(f"{state}/ledger/run_id={run_id}")
 
-    writer = finished.writeStream.outputMode("append").foreachBatch(deliver) \
-        .option("checkpointLocation", f"{state}/checkpoint")
-    query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
-    query.awaitTermination()
+    finished.writeStream.outputMode("append").foreachBatch(deliver).option("checkpointLocation", f"{state}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
     return outbox(spark, state)
 
 
