@@ -1,8 +1,7 @@
 """Incremental jobs built on Structured Streaming.
 
-Both jobs keep "ever seen" state (first tries, delivered recipients) that a
-watermark cannot expire, so each micro-batch merges into versioned snapshot
-tables in the job's state folder.  Every write of batch N overwrites only
-batch N's own folders, so a replayed batch after a restart rewrites the same
-rows instead of adding duplicates.
+Both jobs must remember first tries and delivered recipients for good, so their state has
+no watermark.  A first stream reduces new rows, a second one merges them into state keyed by
+participant or account.  Batch N of the second writes only its own folders, so a replay after
+a restart rewrites the same rows.
 """
