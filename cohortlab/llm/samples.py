@@ -13,6 +13,16 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
+def _learnable(labels: DataFrame, key: str) -> DataFrame:
+    usable = labels.select(F.col(key).alias("__key"), F.col("label").alias("__label")).dropna()
+    return usable.filter(F.crc32(F.col("__key").cast("string")) % 3 != 1)
+
+
+def totals(labels: DataFrame, key: str = "doc_id") -> dict:
+    """How many rows of each label may be learnt from, drawn or not."""
+    return {r["__label"]: r["count"] for r in _learnable(labels, key).groupBy("__label").count().collect()}
+
+
 def draw(docs: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Up to ``rows`` documents with their labels, as (text, label).
 
@@ -20,8 +30,7 @@ def draw(docs: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id", tex
     smallest key hashes.  Held-out rows and rows without key, label or text are left out.
     The chosen keys are at most ``rows``, so they are broadcast to the documents.
     """
-    usable = labels.select(F.col(key).alias("__key"), F.col("label").alias("__label")).dropna()
-    usable = usable.filter(F.crc32(F.col("__key").cast("string")) % 3 != 1)
+    usable = _learnable(labels, key)
     kinds = usable.select("__label").distinct().count()
     order = Window.partitionBy("__label").orderBy(F.xxhash64("__key"), "__key")
     chosen = (usable.withColumn("__rank", F.row_number().over(order))

@@ -8,7 +8,8 @@ embedding starts at the log-odds of standing in a toxic document, which gives ma
 signal from the start.
 
 A decision threshold is then calibrated for every language, as recognised from the text, and
-scores are shifted so that the threshold of each language lies at 0.7.
+scores are shifted so that the threshold of each language lies at 0.7.  The sample holds more toxic
+documents than the corpus does, so both kinds weigh there as much as they do among all labels.
 """
 
 from __future__ import annotations
@@ -145,16 +146,17 @@ class Network:
         return [*slopes, (error @ np.maximum(pooled, 0)).astype(np.float32)]
 
 
-def calibrate(logits: np.ndarray, toxic: np.ndarray, langs: list[str]) -> dict[str, float]:
+def calibrate(logits: np.ndarray, toxic: np.ndarray, langs: list[str], stands_for: np.ndarray) -> dict[str, float]:
     """The threshold of each language, as a logit, with the fewest errors on its own rows;
-    all rows together count as much as ten of its own, which steadies rare languages."""
+    all rows together count as much as ten of its own, which steadies rare languages.
+    A row counts as often as the number of labelled documents that it stands for."""
     known = np.asarray(langs)
     order = np.argsort(logits)
     points = np.append(logits[order] - 1e-6, logits[order[-1]] + 1)
     cuts = (np.append(points[0] - 1, points[:-1]) + points) / 2
     out = {}
     for lang in ["", *sorted(set(langs))]:
-        weight = np.where(known == lang, 1.0, 10 / len(logits))
+        weight = np.where(known == lang, 1.0, 10 / len(logits)) * stands_for / stands_for.mean()
         missed = np.append(0, np.cumsum((weight * toxic)[order]))
         wrong = np.append(0, np.cumsum((weight * ~toxic)[order]))
         cost = missed + wrong[-1] - wrong
@@ -166,7 +168,7 @@ def calibrate(logits: np.ndarray, toxic: np.ndarray, langs: list[str]) -> dict[s
 class Model:
     """The network with the thresholds and the language model that chooses among them."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray, languages: language.Model | None):
+    def __init__(self, texts: list[str], toxic: np.ndarray, languages: language.Model | None, stands_for: np.ndarray):
         self.languages = languages
         self.network = Network()
         part = np.arange(len(texts)) % 4 == 3
@@ -176,7 +178,8 @@ class Model:
         self.network.train(*word_ids(fit), toxic[~part])
         rest = [t for t, p in zip(texts, part) if p] or fit
         logits, langs = zip(*(self._raw(rest[i:i + 100]) for i in range(0, len(rest), 100)))
-        self.thresholds = calibrate(np.concatenate(logits), toxic[part] if part.any() else toxic, sum(langs, []))
+        used = part if part.any() else ~part
+        self.thresholds = calibrate(np.concatenate(logits), toxic[used], sum(langs, []), stands_for[used])
 
     def _raw(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
         """The network's output and the language of each text."""
@@ -193,11 +196,15 @@ def fit(docs: DataFrame, labels: DataFrame, languages: language.Model | None = N
         key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Model | None:
     """Learn from up to ``sample`` labelled rows that are not held out, half of them toxic where
     there are enough.  None unless both kinds occur."""
-    rows = samples.draw(docs, labels.select(key, F.col(toxic).cast("int").alias("label")), sample, key, text).collect()
+    labels = labels.select(key, F.col(toxic).cast("int").alias("label"))
+    rows = samples.draw(docs, labels, sample, key, text).collect()
     known = np.array([r.label == 1 for r in rows], bool)
     if not known.any() or known.all():
         return None
-    return Model([r.text for r in rows], known, languages)
+    totals = samples.totals(labels, key)
+    bad = totals.get(1, 0)
+    stands_for = np.where(known, bad / known.sum(), (sum(totals.values()) - bad) / (~known).sum())
+    return Model([r.text for r in rows], known, languages, stands_for)
 
 
 def score(docs: DataFrame, model: Model | None, text: str = "text", into: str = "toxicity") -> DataFrame:
