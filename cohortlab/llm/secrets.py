@@ -44,7 +44,7 @@ RULES = [
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
     Rule("bearer", r"bearer\x20+[a-z0-9._~+/-]{16,}=*", re.ASCII | re.IGNORECASE),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
 ]
 BASE = ("assign", "access", "hex")
 

@@ -179,6 +179,14 @@ def test_secrets_equal_a_full_search(spark):
     assert {k for k, *_ in got[7]} >= {"code_host_token", "url_login"} and not got[4] and not got[5]
 
 
+def test_logins_in_urls_may_be_of_any_length(spark):
+    # Made-up credentials: a long token as password, and a long user name.
+    logins = [f"git:{'a1B2' * 30}", f"{'user.' * 20}:pass1234"]
+    rows = secrets.scan(table(spark, [(i, f"see https://{x}@example.org/") for i, x in enumerate(logins)])).collect()
+    for r in rows:
+        assert [r.text[s.start:s.end] for s in r.secrets if s.kind == "url_login"] == [f"://{logins[r.doc_id]}@"]
+
+
 def test_trigram_queries_follow_from_expressions():
     assert secrets.trigram_query("abc[de]") == [["abc", "bcd"], ["abc", "bce"]]
     assert secrets.trigram_query("x(foo|barn)?y") is None
