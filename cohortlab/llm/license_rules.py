@@ -27,7 +27,14 @@ PHRASES = [
     ("gpl", "general public license"),
 ]
 
-# Label, keyword, name as people write it, SPDX identifier as words.
+_CC = r"creative commons attribution"
+_CC_END = r"(?: (?:unported|international))?(?: (?:public )?licen[sc]e)?"
+_NC, _ND, _SA = r"non ?commercial", r"no ?deriv(?:ative)?s", r"share ?alike"
+# What the names of other versions and countries' editions are made of.
+_CC_WORDS = (r"(?: (?:attribution|non|commercial|noncommercial|share|alike|sharealike|no|derivs|derivatives|derivative|"
+             r"works|noderivs|noderivatives|\d|generic|unported|international|public)){1,14}")
+
+# Label, keyword that each spelling of the name holds, name as people write it, SPDX identifier as words.
 LICENCES = [
     ("afl-3.0", "academic free", r"academic free licen[sc]e(?: v(?:ersion)?)?(?: ?3(?: 0)?)?", r"afl 3 0"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: v(?:ersion)?)? ?3(?: 0)?", r"agpl 3 0(?: only| or later)?"),
@@ -45,19 +52,19 @@ LICENCES = [
     ("bsd-2-clause", "bsd", r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?", r"bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)(?: licen[sc]e)?", r"bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[sc]e)?", r"bsd 4 clause"),
-    ("bsd", "bsd", r"(?:berkeley software distribution|bsd(?: style)?) licen[sc]e", r"bsd"),
+    ("bsd", "licen", r"(?:berkeley software distribution|bsd(?: style)?) licen[sc]e", r"bsd"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e(?: v(?:ersion)?)?(?: ?1 0)?", r"bsl 1 0"),
     ("busl-1.1", "business source", r"business source licen[sc]e(?: v(?:ersion)?)?(?: ?1 1)?", r"busl 1 1"),
     ("catosl-1.1", "computer associates", r"computer associates trusted open source licen[sc]e", r"catosl 1 1"),
-    ("cc-by-3.0", "attribution 3 0", r"creative commons attribution 3 0(?: (?:unported|international))?(?: licen[sc]e)?", r"cc by 3 0"),
-    ("cc-by-4.0", "attribution 4 0", r"creative commons attribution 4 0(?: international)?(?: (?:public )?licen[sc]e)?", r"cc by 4 0"),
-    ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution non ?commercial 4 0(?: international)?(?: (?:public )?licen[sc]e)?", r"cc by nc 4 0"),
-    ("cc-by-nc-nd-4.0", "noderivat", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0(?: international)?", r"cc by nc nd 4 0"),
-    ("cc-by-nc-sa-4.0", "sharealike", r"creative commons attribution non ?commercial share ?alike 4 0(?: international)?", r"cc by nc sa 4 0"),
-    ("cc-by-nd-4.0", "noderivat", r"creative commons attribution no ?deriv(?:ative)?s 4 0(?: international)?", r"cc by nd 4 0"),
-    ("cc-by-sa-3.0", "sharealike", r"creative commons attribution share ?alike 3 0(?: unported)?", r"cc by sa 3 0"),
-    ("cc-by-sa-4.0", "sharealike", r"creative commons attribution share ?alike 4 0(?: international)?", r"cc by sa 4 0"),
-    ("cc", "creative commons", r"creative commons(?: attribution)?(?: \w+){0,3} licen[sc]e", r"cc by"),
+    ("cc-by-3.0", "creative commons", rf"{_CC} 3 0{_CC_END}", r"cc by 3 0"),
+    ("cc-by-4.0", "creative commons", rf"{_CC} 4 0{_CC_END}", r"cc by 4 0"),
+    ("cc-by-nc-4.0", "creative commons", rf"{_CC} {_NC} 4 0{_CC_END}", r"cc by nc 4 0"),
+    ("cc-by-nc-nd-4.0", "creative commons", rf"{_CC} {_NC} {_ND} 4 0{_CC_END}", r"cc by nc nd 4 0"),
+    ("cc-by-nc-sa-4.0", "creative commons", rf"{_CC} {_NC} {_SA} 4 0{_CC_END}", r"cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", "creative commons", rf"{_CC} {_ND} 4 0{_CC_END}", r"cc by nd 4 0"),
+    ("cc-by-sa-3.0", "creative commons", rf"{_CC} {_SA} 3 0{_CC_END}", r"cc by sa 3 0"),
+    ("cc-by-sa-4.0", "creative commons", rf"{_CC} {_SA} 4 0{_CC_END}", r"cc by sa 4 0"),
+    ("cc", "creative commons", rf"creative commons(?:{_CC_WORDS}|(?: attribution)?(?: \w+){{0,3}}) licen[sc]e", r"cc by"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?", r"cc0 1 0"),
     ("cddl-1.0", "common development", r"common development and distribution licen[sc]e(?: v(?:ersion)?)?(?: ?1 [01])?", r"cddl 1 [01]"),
     ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?", r"cecill 2 [01]"),
@@ -79,7 +86,7 @@ LICENCES = [
     ("icu", "icu license", r"icu license", r"icu"),
     ("ijg", "independent jpeg", r"independent jpeg group licen[sc]e", r"ijg"),
     ("ipl-1.0", "ibm public", r"ibm public licen[sc]e(?: v(?:ersion)?)?(?: ?1 0)?", r"ipl 1 0"),
-    ("isc", "isc", r"(?:isc|internet systems consortium) licen[sc]e", r"isc"),
+    ("isc", "licen", r"(?:isc|internet systems consortium) licen[sc]e", r"isc"),
     ("lgpl-2.0", "library general", r"(?:gnu )?library general public licen[sc]e(?: v(?:ersion)?)?(?: ?2(?: 0)?)?", r"lgpl 2 0(?: only| or later)?"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: v(?:ersion)?)? ?2 1", r"lgpl 2 1(?: only| or later)?"),
     ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[sc]e(?: v(?:ersion)?)? ?3(?: 0)?", r"lgpl 3 0(?: only| or later)?"),

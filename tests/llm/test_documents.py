@@ -215,6 +215,46 @@ def test_licence_rules_match_only_with_their_keyword():
     assert all(any(stem.split()[0] in r.pattern or stem.split()[0] in r.keyword for stem in STEMS) for r in found)
 
 
+def spellings(items):
+    """Texts that an expression accepts, with every alternative and option in it."""
+    out = [""]
+    for kind, value in items:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = [chr(v) if str(k) == "LITERAL" else "7" for k, v in value]
+        elif kind == "SUBPATTERN":
+            more = spellings(value[3])
+        elif kind == "BRANCH":
+            more = [t for branch in value[1] for t in spellings(branch)]
+        else:
+            assert kind == "MAX_REPEAT"
+            more = [t * n for n in {value[0], max(1, value[0])} for t in spellings(value[2])]
+        out = [a + b for a in out for b in more]
+    return out
+
+
+def test_every_spelling_of_a_licence_holds_its_keyword():
+    from cohortlab.llm.license_rules import LICENCES, SENTENCES, STEMS
+    stems = [max(s.split(), key=len) for s in STEMS]
+    for label, keyword, pattern in [r[:3] for r in LICENCES] + SENTENCES:
+        for text in spellings(re._parser.parse(pattern)):
+            assert re.fullmatch(pattern, text) and keyword in text and any(s in text for s in stems), (label, text)
+
+
+def test_creative_commons_names_in_all_spellings(spark):
+    names = {"Creative Commons Attribution-Share Alike 3.0 Unported License": "cc-by-sa-3.0",
+             "Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa-4.0",
+             "Creative Commons Attribution-Non-Commercial 4.0 International": "cc-by-nc-4.0",
+             "Creative Commons Attribution-NonCommercial-NoDerivs 4.0": "cc-by-nc-nd-4.0",
+             "Creative Commons Attribution-No Derivatives 4.0 International Public License": "cc-by-nd-4.0",
+             "Creative Commons Attribution-NonCommercial-Share Alike 2.5 Generic License": "cc",
+             "Internet Systems Consortium License": "isc", "Berkeley Software Distribution License": "bsd"}
+    rows = licenses.detect(table(spark, list(enumerate(names)))).collect()
+    assert {r.text: [f.label for f in r.licenses.found] for r in rows} == {n: [label] for n, label in names.items()}
+
+
 def test_empty_tables_stay_empty(spark):
     none = table(spark, [])
     assert jaccard.similar(none).count() == 0 and passages.remove_repeats(none).count() == 0
