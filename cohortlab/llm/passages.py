@@ -3,13 +3,18 @@
 Every sentence starts a span: at least ``SENTENCES`` sentences, and as many more as it takes to
 reach ``WORDS`` words.  Spans with the same hash are the same passage.  The first one, by key and
 position, stays; sentences that any later one covers are removed.  Sentences end at a stop, a
-question or exclamation mark before white space, or at a line break, and very long ones count as
-several, so that texts without punctuation are covered too.
+question or exclamation mark before white space, or at a line break; the marks of scripts that put
+no space after them end one by themselves.
+
+Long sentences count as several, so that texts without punctuation are covered too.  They are cut
+where the words themselves say so, which gives a passage the same pieces wherever it stands.  In
+scripts without spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,36 +28,62 @@ from cohortlab.llm.words import SPACED, hashed, mixed, portions
 SENTENCES = 3
 WORDS = 25
 PIECE = 12
+AROUND = 4
 
 _END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
-_WORDS = re.compile(r"(?:\S+\s*){1,%d}" % PIECE)
+_STOPS = "[。｡！？؟۔।॥։።፧།༎။។៕]"
+_ANY_END = re.compile(rf"{_END.pattern}|(?<={_STOPS})(?!{_STOPS})\s*")
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_OTHER = re.compile(f"[{_STOPS[1:-1]}{_UNSPACED}]")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+_WORD = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
 
 
 def sentences(text: str | None) -> list[str]:
-    """The text in pieces that join to the whole: sentences, the longer ones cut after every
-    twelfth word."""
+    """The text in pieces that join to the whole: sentences, the longer ones in pieces of at most
+    twelve words."""
     if not text:
         return []
     out, start = [], 0
-    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
+    other = _other(text)
+    for end in [*(m.end() for m in (_ANY_END if other else _END).finditer(text)), len(text)]:
         if end > start:
-            out += _pieces(text[start:end])
+            out += _pieces(text[start:end], other)
             start = end
     return out
 
 
-def _pieces(sentence: str) -> list[str]:
-    cuts = [m.start() for m in _WORDS.finditer(sentence)][1:]
-    return [sentence[a:b] for a, b in zip([0, *cuts], [*cuts, len(sentence)])]
+def _other(text: str) -> bool:
+    """Whether a text has stops or characters of scripts that do without spaces."""
+    return not text.isascii() and _OTHER.search(text) is not None
+
+
+def _pieces(sentence: str, other: bool) -> list[str]:
+    """Cut before each word whose hash is the least among its neighbours, and after every twelfth
+    word from there."""
+    folded = [w.strip() for w in _WORD.findall(sentence.lower())] if other else sentence.lower().split()
+    n = len(folded)
+    if n <= PIECE:
+        return [sentence]
+    marks = [*map(zlib.crc32, " ".join(folded).encode("utf-8", "replace").split(b" "))]
+    cuts = [0]
+    for i in range(1, n):
+        if i - cuts[-1] == PIECE or (marks[i - 1] >= marks[i] <= marks[min(i + 1, n - 1)] and AROUND <= i < n - AROUND
+                                     and marks[i] == min(marks[i - AROUND:i + AROUND + 1])):
+            cuts.append(i)
+    words = (_WORD if other else _SPACED_WORD).findall(sentence)
+    return ["".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
 
 
 def _spans(text: str, least: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and number of sentences of every span."""
-    pieces = [s.encode("utf-8", "replace").translate(SPACED).split() for s in sentences(text)]
+    own = sentences(text)
+    pieces = [s.encode("utf-8", "replace").translate(SPACED).split() for s in own]
     if len(pieces) < least:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     values = hashed([b" ".join(p) for p in pieces])
-    total = np.cumsum([0] + [len(p) for p in pieces])
+    total = np.cumsum([0] + ([len(_WORD.findall(s)) for s in own] if _other(text) else [len(p) for p in pieces]))
     start = np.arange(len(pieces))
     end = np.maximum(start + least, np.searchsorted(total, total[:-1] + words))
     start, end = start[end <= len(pieces)], end[end <= len(pieces)]

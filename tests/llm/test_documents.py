@@ -113,6 +113,26 @@ def test_repeated_passages_stay_only_in_their_first_place(spark):
     assert got[5].repeats.removed_text.strip() == passage
 
 
+def test_unpunctuated_passages_are_found_at_any_offset(spark):
+    # Made-up texts: one passage after 0 to 12 other words, and one in a script without spaces.
+    rng = random.Random(12)
+    passage = words(rng, 150, 5000)
+    texts = [(i, " ".join([words(rng, 40 + i, 5000), passage, words(rng, 40, 5000)])) for i in range(13)]
+    dense = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (150, 31, 44, 37, 52)]
+    texts += [(20, dense[1] + dense[0] + dense[2]), (21, dense[3] + dense[0] + dense[4])]
+    got = {r.doc_id: r for r in passages.remove_repeats(table(spark, texts)).collect()}
+    assert got[0].text == texts[0][1] and got[20].text == texts[13][1]
+    for i in range(1, 13):
+        gone = got[i].repeats.removed_text
+        assert gone.strip() in passage and len(gone.split()) >= 100
+    assert got[21].repeats.removed_text in dense[0] and len(got[21].repeats.removed_text) >= 100
+
+
+def test_sentences_end_at_the_stops_of_other_scripts():
+    assert passages.sentences("你好。再见！！好") == ["你好。", "再见！！", "好"]
+    assert passages.sentences("एक दो। तीन") == ["एक दो। ", "तीन"]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(8)
     texts = [(i, words(rng, rng.randrange(1, 60))) for i in range(600)] + [(900, None), (901, ""), (None, "a b")]
