@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (
-    contamination, jaccard, language, licenses, mixing, nearest, passages, samples, secrets, sharding, toxicity,
+    contamination, infill, jaccard, language, licenses, mixing, nearest, passages, quality, samples, secrets,
+    sharding, toxicity, whitening,
 )
 from cohortlab.tables import table
 
@@ -108,3 +109,43 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return passages.remove_repeats(docs).select(
         "doc_id", "text", "repeats.n_sentences", F.size("repeats.removed").alias("n_removed"), "repeats.removed",
         "repeats.removed_text")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every usable vector, one a row, with the facts of the fit."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model).filter(F.col("whitened.values").isNotNull())
+    shares = F.array(*map(F.lit, model.explained)) if model else F.array().cast("array<double>")
+    return found.select("vec_id", F.col("whitened.deviation").try_cast("long").alias("deviation"),
+                        F.posexplode("whitened.values").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"),
+        "deviation", "whitened", F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def infill_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its parts' lengths, and digests of the
+    text to train on and of the original rebuilt from it."""
+    docs = infill.index_boundaries(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    made = infill.rearrange(docs)
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return made.select(
+        "doc_id", F.col("boundaries.units").alias("n"), form.alias("form"), "infill.prefix_chars",
+        "infill.middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restore(output, form), 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measures of every document, the quality rules that it fails, and whether it is kept."""
+    judged = quality.assess(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    failed = F.col("quality.failed")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[f"quality.measures.{m}" for m in measures],
+                         (~quality.keep(failed, 1)).alias("base_failed"), quality.keep(failed).alias("kept"),
+                         failed.alias("failed"), quality.names(failed).alias("failed_rules"))
+
+
+def quality_rule_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each version of the quality policy keeps, and would keep without each of its rules."""
+    return quality.ablate(quality.assess(table(spark, sf_dir, "documents").select("text")))
