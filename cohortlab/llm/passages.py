@@ -1,8 +1,8 @@
 """Remove passages that documents repeat, by hashes of consecutive sentences.
 
-Every sentence starts a span: at least ``SENTENCES`` sentences, and as many more as it takes to
-reach ``WORDS`` words.  Spans with the same hash are the same passage.  The first one, by key and
-position, stays; sentences that any later one covers are removed.  Sentences end at a stop, a
+Every run of ``SENTENCES`` sentences is a span, however short they are.  Spans with the same hash
+are the same passage.  The first one, by key and position, stays; sentences that any later one
+covers are removed.  Sentences end at a stop, a
 question or exclamation mark before white space, or at a line break; the marks of scripts that put
 no space after them end one by themselves.
 
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
-from cohortlab.llm.words import SPACED, hashed, mixed, portions
+from cohortlab.llm.words import SPACED, hashed, portions, runs
 
 SENTENCES = 3
-WORDS = 25
 PIECE = 12
 AROUND = 4
 
@@ -76,27 +75,16 @@ def _pieces(sentence: str, other: bool) -> list[str]:
     return ["".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
 
 
-def _spans(text: str, least: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and number of sentences of every span."""
-    own = sentences(text)
-    pieces = [s.encode("utf-8", "replace").translate(SPACED).split() for s in own]
-    if len(pieces) < least:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    values = hashed([b" ".join(p) for p in pieces])
-    total = np.cumsum([0] + ([len(_WORD.findall(s)) for s in own] if _other(text) else [len(p) for p in pieces]))
-    start = np.arange(len(pieces))
-    end = np.maximum(start + least, np.searchsorted(total, total[:-1] + words))
-    start, end = start[end <= len(pieces)], end[end <= len(pieces)]
-    # Sums of position-weighted hashes give the hash of any run at once.
-    power = np.cumprod(np.full(len(pieces), 0x9E3779B97F4A7C15, np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(values * power))
-    back = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-    undo = np.cumprod(np.full(len(pieces), back, np.uint64))
-    return mixed((sums[end] - sums[start]) * undo[start]), start, end - start
+def _spans(text: str, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` sentences, by its first sentence."""
+    pieces = [b" ".join(s.encode("utf-8", "replace").translate(SPACED).split()) for s in sentences(text)]
+    if len(pieces) < length:
+        return np.zeros(0, np.uint64)
+    return runs(hashed(pieces), length)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "repeats",
-                   least: int = SENTENCES, words: int = WORDS) -> DataFrame:
+                   length: int = SENTENCES) -> DataFrame:
     """``docs`` with repeated passages cut from the text, and the struct column ``into``: the number
     of sentences, the numbers of the removed ones, and the removed text.
 
@@ -113,17 +101,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
         for batch in batches:
             for part in portions(batch["text"]):
                 own = batch.iloc[part]
-                found = [_spans(t, least, words) for t in own["text"]]
-                counts = [len(h) for h, _, _ in found]
+                found = [_spans(t, length) for t in own["text"]]
+                counts = [len(h) for h in found]
                 yield pd.DataFrame({
-                    "span": np.concatenate([h for h, _, _ in found]).astype(np.int64),
+                    "span": np.concatenate(found).astype(np.int64),
                     "id": np.repeat(own["id"].to_numpy(), counts), "row": np.repeat(own["row"].to_numpy(), counts),
-                    "start": np.concatenate([s for _, s, _ in found]).astype(np.int32),
-                    "length": np.concatenate([n for _, _, n in found]).astype(np.int32)})
+                    "start": np.concatenate([np.arange(n) for n in counts]).astype(np.int32)})
 
     whole = docs.select(own_id.alias("id"), row.alias("row"),
                         F.col(text).alias("text")).filter(F.col("text").isNotNull())
-    dealt = whole.mapInPandas(spans, "span long, id long, row long, start int, length int")
+    dealt = whole.mapInPandas(spans, "span long, id long, row long, start int")
     dealt = workspace.materialize(dealt, f"{folder}/spans")
     # The order of (id, start) in one number, so that the first place is found by hashing alone.
     place = (F.col("id").cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(38,0)") + F.col("start")).cast("decimal(38,0)")
@@ -132,7 +119,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
              .filter(F.col("first") < F.col("last")))
     later = spots.join(first, "span").filter(F.col("place") > F.col("first"))
     covered = later.groupBy(F.col("id").alias("__id"), F.col("row").alias("__row")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("__cut"))
+        F.collect_set("start").alias("__cut"))
     covered = workspace.materialize(covered, f"{folder}/covered")
 
     @F.pandas_udf("struct<text:string,n_sentences:int,removed:array<int>,removed_text:string>")
@@ -140,7 +127,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
         out = []
         for body, own in zip(texts, cuts):
             pieces = sentences(body)
-            gone = sorted({i for c in own for i in range(c["start"], c["start"] + c["length"])}) if own is not None else []
+            gone = sorted({i for start in own for i in range(start, start + length)}) if own is not None else []
             away = set(gone)
             out.append((body if not gone else "".join(p for i, p in enumerate(pieces) if i not in away), len(pieces),
                         gone, "".join(pieces[i] for i in gone)))

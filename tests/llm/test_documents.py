@@ -108,11 +108,34 @@ def test_repeated_passages_stay_only_in_their_first_place(spark):
              (10, "Short. Short. Short. Short."), (11, unstopped), (12, unstopped), (None, own[3])]
     got = {r.doc_id: r for r in passages.remove_repeats(table(spark, texts)).collect()}
     assert got[2].text == texts[1][1] and got[5].text == own[0] + own[1]
-    assert got[7].text == "" and got[8].text is None and got[9].text == "" and got[10].repeats.removed == []
+    assert got[7].text == "" and got[8].text is None and got[9].text == "" and got[10].text == "Short. "
     assert got[11].text == unstopped and got[12].text == "" and got[None].text == own[3]
     assert got[5].repeats.removed_text.strip() == passage
 
 
+def test_every_run_of_three_sentences_counts_however_short(spark):
+    rng = random.Random(21)
+    pool = [words(rng, rng.randrange(2, 13), 50).capitalize() + "." for _ in range(30)]
+    shared = [pool[rng.randrange(30):][:rng.randrange(3, 7)] for _ in range(8)]
+    texts = []
+    for i in range(120):
+        own = [[words(rng, rng.randrange(1, 13)).capitalize() + "."] for _ in range(6)] + rng.sample(shared, 2)
+        rng.shuffle(own)
+        texts.append((i, " ".join(s for part in own for s in part)))
+    seen, expected = set(), {}
+    for i, text in texts:
+        pieces, gone = passages.sentences(text), set()
+        folded = [p.strip().lower() for p in pieces]
+        for start in range(len(pieces) - 2):
+            run = tuple(folded[start:start + 3])
+            if run in seen:
+                gone |= {start, start + 1, start + 2}
+            seen.add(run)
+        expected[i] = sorted(gone)
+    got = {r.doc_id: r.repeats.removed for r in passages.remove_repeats(table(spark, texts)).collect()}
+    assert got == expected and sum(map(len, expected.values())) > 400
+
+
 def test_unpunctuated_passages_are_found_at_any_offset(spark):
     # Made-up texts: one passage after 0 to 12 other words, and one in a script without spaces.
     rng = random.Random(12)
