@@ -1,16 +1,22 @@
 """Feedback delivery outbox, fed by tutor logs as they arrive.
 
 New logs are first reduced to one row per account and question, so a shared
-account with many logs leaves few rows.  Each micro-batch of these rows is one
-delivery run.  The stream's keyed state holds, per
+account with many logs leaves few rows.  The stream's keyed state holds, per
 account, the first answer batch of each feedback question (time and whether
 all its answers were right) and whether the account has finished.  When an
-account's last question arrives, its cells are emitted once; the sink
-composes feedback for those accounts only, and writes those that are neither
-in the delivery ledger nor in an earlier run and that map to a platform user.
+account's last question arrives, its cells are emitted once, and the sink
+stores the feedback composed from them in ``feedback``.
+
+Each call then makes one delivery run, whether or not new logs came.  It takes
+everyone with stored feedback who is neither in the delivery ledger nor in an
+earlier run and who has a platform user by now.  People without one wait, and
+get their feedback in the first run after their user appears.
+
 The outbox is partitioned by run id: ``outbox/run_id=K`` is run K's list, the
 whole folder is the cumulative list, and ``ledger/run_id=K`` holds the new
-ledger rows.  A replayed batch rewrites its own run and nothing else.
+ledger rows.  A run that stops halfway leaves nobody out and nobody in twice:
+the next one continues with those who aren't in the outbox, and enters in the
+ledger whoever is missing there.
 """
 
 from __future__ import annotations
@@ -32,7 +38,9 @@ from cohortlab.streaming.snapshots import read_all, reduced_stream
 STATE_SCHEMA = "cells string, done boolean"
 FIRSTS_SCHEMA = "account_id string, cell string, ts string, correct boolean"
 FINISHED_SCHEMA = "account_id string, skill string, session int, correct boolean"
-OUTBOX_SCHEMA = "account_id string, platform_user_id bigint, run_date date, run_id bigint"
+FEEDBACK_SCHEMA = "account_id string, text string"
+OUTBOX_SCHEMA = "account_id string, platform_user_id bigint, run_date date, text string, run_id bigint"
+LEDGER_SCHEMA = "participant_id string, run_date date, run_id bigint"
 
 
 def first_batches(answers: DataFrame) -> DataFrame:
@@ -79,49 +87,46 @@ def finishing_accounts(n_cells: int):
 
 
 def run(spark: SparkSession, source: DataFrame, questions: DataFrame, skills: DataFrame,
-        templates: DataFrame, ledger: DataFrame, users: DataFrame, state: str,
-        first_run: int | None = None) -> DataFrame:
-    """Process all available tutor logs and return every outbox row.
+        templates: DataFrame, ledger: DataFrame, users: DataFrame, state: str) -> DataFrame:
+    """Process all available tutor logs, make one delivery run, and return every outbox row.
 
-    ``questions`` are the feedback questions (title_lower, skill, session);
-    run ids continue after the ledger's largest run unless ``first_run`` is given.
+    ``questions`` are the feedback questions (title_lower, skill, session).
     """
     n_cells = questions.count()
-    start = _first_run(spark, state, ledger) if first_run is None else first_run
     q = questions.select(F.col("title_lower").alias("problem"), "skill", "session")
     answers = messages(source).where(F.col("correct").isNotNull()).join(q, "problem").select(
         "account_id", F.concat_ws("|", "skill", "session").alias("cell"), "ts", "correct")
     finished = reduced_stream(answers, first_batches, FIRSTS_SCHEMA, state).groupBy("account_id").applyInPandasWithState(
         finishing_accounts(n_cells), FINISHED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
-    def deliver(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        run_id = start + epoch
+    def compose(batch: DataFrame, epoch: int) -> None:
         scores = RS.competency_scores(RS.skill_mastery(batch, key="account_id"), skills, key="account_id")
-        feedback = DL.compose_feedback(scores, skills, templates)
-        earlier = read_all(s, f"{state}/outbox", OUTBOX_SCHEMA).where(F.col("run_id") < run_id) \
-            .select(F.col("account_id").alias("participant_id"))
-        sent = ledger.select("participant_id").unionByName(earlier)
-        pending = DL.pending_deliveries(feedback, sent, users).where("mapped")
-        out = pending.select("account_id", "platform_user_id", F.current_date().alias("run_date"))
-        out.write.mode("overwrite").parquet(f"{state}/outbox/run_id={run_id}")
-        s.read.parquet(f"{state}/outbox/run_id={run_id}").select(
-            F.col("account_id").alias("participant_id"), F.lit(run_id).cast("bigint").alias("run_id"), "run_date"
-        ).write.mode("overwrite").parquet(f"{state}/ledger/run_id={run_id}")
-
-    finished.writeStream.outputMode("append").foreachBatch(deliver).option("checkpointLocation", f"{state}/checkpoint") \
+        # A replayed batch rewrites its own folder and nothing else.
+        DL.compose_feedback(scores, skills, templates).write.mode("overwrite").parquet(f"{state}/feedback/batch={epoch}")
+
+    finished.writeStream.outputMode("append").foreachBatch(compose).option("checkpointLocation", f"{state}/checkpoint") \
         .trigger(availableNow=True).start().awaitTermination()
+    deliver(spark, ledger, users, state)
     return outbox(spark, state)
 
 
-def _first_run(spark: SparkSession, state: str, ledger: DataFrame) -> int:
-    """The run id of the stream's first batch, kept with its state so that a restart counts on."""
-    known = read_all(spark, f"{state}/first_run", "first_run bigint").first()
-    if known is None:
-        following = F.coalesce(F.max("run_id"), F.lit(0)).cast("bigint") + 1
-        ledger.agg(following.alias("first_run")).write.mode("overwrite").parquet(f"{state}/first_run")
-        known = read_all(spark, f"{state}/first_run", "first_run bigint").first()
-    return known[0]
+def deliver(spark: SparkSession, ledger: DataFrame, users: DataFrame, state: str) -> None:
+    """One delivery run: append everyone who can get feedback and hasn't to the outbox and the ledger.
+
+    Run ids continue after the largest one so far.  A run without recipients leaves no list.
+    """
+    feedback = read_all(spark, f"{state}/feedback", FEEDBACK_SCHEMA)
+    before = outbox(spark, state)
+    sent = ledger.select("participant_id").unionByName(before.select(F.col("account_id").alias("participant_id")))
+    last = ledger.select("run_id").unionByName(before.select("run_id")).agg(F.max("run_id")).first()[0] or 0
+    pending = DL.pending_deliveries(feedback, sent, users).where("mapped")
+    pending.join(feedback, "account_id").select(
+        "account_id", "platform_user_id", F.current_date().alias("run_date"), "text",
+        F.lit(last + 1).cast("bigint").alias("run_id")
+    ).write.mode("append").partitionBy("run_id").parquet(f"{state}/outbox")
+    entered = read_all(spark, f"{state}/ledger", LEDGER_SCHEMA).select("participant_id")
+    outbox(spark, state).withColumnRenamed("account_id", "participant_id").join(entered, "participant_id", "left_anti") \
+        .select("participant_id", "run_date", "run_id").write.mode("append").partitionBy("run_id").parquet(f"{state}/ledger")
 
 
 def outbox(spark: SparkSession, state: str) -> DataFrame:
