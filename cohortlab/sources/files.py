@@ -68,7 +68,7 @@ def read_answer_exports(spark: SparkSession, arms: dict[str, str]) -> DataFrame:
 
 def read_tutor_exports(spark: SparkSession, path: str) -> DataFrame:
     """The tutor-log table (log_id, file_name, xml): one row per XML file under ``path``."""
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.text(path, wholetext=True)
     name = F.input_file_name()
     return docs.select(F.xxhash64(name).alias("log_id"), F.regexp_extract(name, r"([^/]+)$", 1).alias("file_name"),
                        F.col("value").alias("xml"))

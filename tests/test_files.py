@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from cohortlab.sources import files
-from cohortlab.sources.tutor_logs import messages
+from cohortlab.sources.tutor_logs import messages, read_messages
 
 HEADER = "Student ID\tDate Created\tActivity Title\tAttempt Number\tCorrect?\tPage ID\tSection Slug\tFeedback\tStudent Response\tExtra"
 
@@ -53,6 +55,48 @@ def test_tutor_exports(spark, tmp_path):
     assert got == [("u9@example.org", "screen_lock_q2", False, 1)]
 
 
+def long_export(n, session):
+    """Contexts with 0 to 4 answers each, some without a problem, after an answer without a context."""
+    parts = ["<?xml version='1.0'?>\n<tutor_related_message_sequence>",
+             "<tutor_message><action_evaluation>CORRECT</action_evaluation></tutor_message>"]
+    for i in range(n):
+        problem = "" if i % 7 == 3 else f"<problem><name>Activity skill_{i}_q{session}, part 1</name></problem>"
+        parts.append(f"<context_message id='{i}'><meta><user_id> u{session} </user_id><time>2026-10-01 09:{i % 60:02}:00</time>"
+                     f"</meta><dataset>{problem}</dataset></context_message>\n<tool_message>é</tool_message>")
+        parts += [f"<tutor_message><action_evaluation>{('CORRECT', 'INCORRECT', 'HINT')[(i + k) % 3]}</action_evaluation>"
+                  "</tutor_message>" for k in range(i % 5)]
+    return "\n".join(parts) + "</tutor_related_message_sequence>\n"
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 3 kB, a few of them for each task."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in zip(names, ("3000", "0")):
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_tutor_exports_read_in_blocks_give_the_same_messages(spark, tmp_path, small_blocks):
+    for session, n in enumerate((0, 1, 90, 400)):
+        (tmp_path / f"export_{session}.xml").write_text(long_export(n, session))
+    (tmp_path / "empty.xml").write_text("")
+    whole = sorted(messages(files.read_tutor_exports(spark, str(tmp_path))).collect())
+    assert len(whole) == sum(i % 5 for n in (0, 1, 90, 400) for i in range(n) if i % 7 != 3)
+    in_blocks = read_messages(spark, str(tmp_path))
+    assert sorted(in_blocks.collect()) == whole
+
+
+def test_an_export_with_very_many_messages(spark):
+    docs = spark.createDataFrame([(1, long_export(30_000, 1))], "log_id long, xml string")
+    rows = messages(docs).select("seq", "problem").collect()
+    assert len(rows) == sum(i % 5 for i in range(30_000) if i % 7 != 3)
+    assert rows[-1].seq == 60_001 and rows[-1].problem == "skill_29999_q1"
+
+
 def test_id_lists(spark, tmp_path):
     (tmp_path / "ids.txt").write_text(" R1\nR2\t\n\nR1\n")
     (tmp_path / "ids.csv").write_text("user_id,name\nR3 ,a\n,b\nR4,c\n")
