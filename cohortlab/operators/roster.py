@@ -132,24 +132,27 @@ def lookup_contacts(listed: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def lookup_pseudonyms(emails: DataFrame, people: DataFrame, versions: DataFrame, domain: str) -> DataFrame:
-    """Map work emails to pseudonymous addresses, with the person's version.
+def lookup_pseudonyms(emails: DataFrame, people: DataFrame, versions: DataFrame, domain: str, size: int = 500) -> DataFrame:
+    """Lists of pseudonymous addresses for work emails, one after another for each course version.
 
     ``emails`` has a raw ``email`` column; it is stripped and compared
     case-insensitively with the roster (people: code, email, pseudonym); the
-    matching row with the lowest code wins.  Misses keep a null address and
-    found = false.
+    matching row with the lowest code wins.  People without a version have the
+    ``default`` one.  Lists are ordered, hold each address once and about
+    ``size`` at most; emails that nobody has are listed in the same way, with
+    ``found`` false and no version.
     """
     want = emails.select(strip("email").alias("email")).where(F.col("email").isNotNull() & (F.col("email") != "")).distinct()
     roster = people.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("_e")).agg(
         F.min(F.struct("code", "pseudonym")).alias("_p"))
     hit = want.join(roster, F.lower("email") == F.col("_e"), "left")
-    return hit.join(versions, hit["_p.code"] == versions["code"], "left").select(
-        "email",
-        F.col("version"),
-        F.when(F.col("_p").isNotNull(), F.concat(F.col("_p.pseudonym"), F.lit("@" + domain))).alias("address"),
-        F.col("_p").isNotNull().alias("found"),
-    )
+    # A version's name gets a mark ahead, so that none can be taken for the missing ones.
+    listed = hit.join(versions, hit["_p.code"] == versions["code"], "left").select(
+        F.when(F.col("_p").isNull(), "").otherwise(F.concat(F.lit("="), F.coalesce("version", F.lit("default")))).alias("version"),
+        F.when(F.col("_p").isNull(), F.col("email")).otherwise(F.concat("_p.pseudonym", F.lit("@" + domain))).alias("code"))
+    return chunk_recipients(listed, size).select(
+        F.when(F.col("version") != "", F.substring("version", 2, 1 << 30)).alias("version"),
+        (F.col("version") != "").alias("found"), "chunk", "n", F.col("members").alias("addresses"))
 
 
 def normalise_names(names: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ factor_rows AS (
   FROM arrays WHERE manifest_id NOT IN (SELECT manifest_id FROM misaligned)
 ),
 factors AS (
-  SELECT DISTINCT participant_id, factor, kind, CAST(factor_pos AS INT) AS factor_pos, flags[i] AS flag, vals[i] AS value
-  FROM factor_rows
+  SELECT participant_id, factor, kind, CAST(min(factor_pos) AS INT) AS factor_pos, flags[i] AS flag, vals[i] AS value
+  FROM factor_rows GROUP BY participant_id, factor, kind, flags[i], vals[i]
 ),
 grouped AS (
   SELECT o.participant_id, f.factor, CASE WHEN f.flag THEN 'treatment' ELSE 'control' END AS grp, o.pre, o.post

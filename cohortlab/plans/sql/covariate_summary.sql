@@ -40,8 +40,8 @@ factor_rows AS (
   FROM arrays WHERE manifest_id NOT IN (SELECT manifest_id FROM misaligned)
 ),
 factors AS (
-  SELECT DISTINCT participant_id, factor, kind, CAST(factor_pos AS INT) AS factor_pos, flags[i] AS flag, vals[i] AS value
-  FROM factor_rows
+  SELECT participant_id, factor, kind, CAST(min(factor_pos) AS INT) AS factor_pos, flags[i] AS flag, vals[i] AS value
+  FROM factor_rows GROUP BY participant_id, factor, kind, flags[i], vals[i]
 )
 SELECT factor AS name, kind, CAST(count(flag) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE flag) AS BIGINT) AS n_true,
        count(*) FILTER (WHERE flag) / nullif(count(flag), 0) AS share,

@@ -65,8 +65,8 @@ def factors(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     factor_pos, flag, value) with kind ``manipulation``, ``known``,
     ``discovered`` or ``covariate``; a document with any array whose length
     differs from its IDs gives no rows and is listed in ``rejects``
-    (manifest_id, kind, factor).  Repeated identical rows from several
-    documents appear once.
+    (manifest_id, kind, factor).  What several documents say alike appears once,
+    also where they list their factors in another order: the first place counts.
     """
     doc = parse(manifests.where(F.col("kind").isin("manipulations", "bbvs", "cbvs")))
     manip = doc.where(F.col("kind") == "manipulations").select(
@@ -121,7 +121,8 @@ def factors(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("flags")[F.col("i")].alias("flag"),
         F.col("values")[F.col("i")].alias("value"),
     )
-    return rows.dropDuplicates(FACTOR_COLUMNS), rejects
+    once = rows.groupBy("participant_id", "factor", "kind", "flag", "value").agg(F.min("factor_pos").alias("factor_pos"))
+    return once.select(*FACTOR_COLUMNS), rejects
 
 
 def boolean_factors(rows: DataFrame) -> DataFrame:

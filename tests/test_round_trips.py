@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import json
 from collections import defaultdict
 
 import pytest
 
-from cohortlab.operators import delivery
+from cohortlab.operators import delivery, design
+from cohortlab.operators import roster as roster_operators
 from cohortlab.plans import course, roster, study
 from cohortlab.sources import manifests
 from cohortlab.tables import table
@@ -112,3 +114,33 @@ def test_cumulative_answers_per_participant(spark, folder):
             want.add((p, t, sum(x == t for x in ts), sum(x <= t for x in ts)))
     got = {tuple(r) for r in reports.cumulative_answers(grid, ["participant_id"]).collect()}
     assert got == want
+
+
+def test_flags_listed_by_two_documents_in_another_order_appear_once(spark):
+    # Made-up design documents.
+    bodies = [{"IDs": ids, "Manipulations": names, "Manipulation flags": {n: [n == "a"] * len(ids) for n in names}}
+              for ids, names in ((["p1", "p2"], ["a", "b"]), (["p2", "p3"], ["b", "a"]))]
+    docs = spark.createDataFrame([(i, "manipulations", json.dumps(b)) for i, b in enumerate(bodies)],
+                                 "manifest_id long, kind string, body string")
+    rows, rejects = manifests.factors(docs)
+    got = sorted((r.participant_id, r.factor, r.factor_pos, r.flag) for r in rows.collect())
+    assert got == [("p1", "a", 0, True), ("p1", "b", 1, False), ("p2", "a", 0, True), ("p2", "b", 0, False),
+                   ("p3", "a", 1, True), ("p3", "b", 0, False)]
+    assert rejects.count() == 0
+    assert {r.participant_id: r.version for r in design.label_versions(rows).collect()} == {"p1": "a", "p2": "a", "p3": "a"}
+
+
+def test_pseudonymous_addresses_are_listed_by_version(spark):
+    # Made-up people and addresses.
+    emails = spark.createDataFrame([(f" a{i}@work.example",) for i in range(7)] + [("A1@work.example ",), ("",), (None,), ("x@y",)],
+                                   "email string")
+    people = spark.createDataFrame([(f"c{i}", f"A{i}@work.example", f"p{9 - i}") for i in range(7)] +
+                                   [("c0a", "a0@work.example", "later")], "code string, email string, pseudonym string")
+    versions = spark.createDataFrame([(f"c{i}", "blue" if i % 2 else "default") for i in range(6)], "code string, version string")
+    got = {(r.version, r.found, r.chunk): (r.n, r.addresses) for r in
+           roster_operators.lookup_pseudonyms(emails, people, versions, "learn.example", size=3).collect()}
+    assert got == {
+        ("blue", True, 1): (2, "p4@learn.example, p6@learn.example"), ("blue", True, 2): (1, "p8@learn.example"),
+        ("default", True, 1): (2, "p3@learn.example, p5@learn.example"),
+        ("default", True, 2): (2, "p7@learn.example, p9@learn.example"),
+        (None, False, 1): (1, "x@y")}
