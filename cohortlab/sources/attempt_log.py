@@ -7,10 +7,12 @@ repeat rows with the same ``entry_id`` and identical values.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
+from cohortlab.functions.partitions import spread
 from cohortlab.functions.text import strip
 from cohortlab.functions.times import parse_export_time
 
@@ -42,24 +44,38 @@ def normalise_attempts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _placed(raw: DataFrame) -> DataFrame:
+    """``raw`` with each row's file and number there; rows that don't come straight from Parquet
+    files are written first."""
+    place = ["*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return raw.select(*place)
+    except AnalysisException:
+        folder = workspace.run_folder(raw.sparkSession, "raw_attempts")
+        return workspace.materialize(raw, folder).select(*place)
+
+
 def ingest_attempts(raw: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     """Drop repeated export rows and type the log.
 
     Repeated rows share ``entry_id`` and values, so one row per ``entry_id``
-    is kept.  The ids that repeat are few; they are found from the ``entry_id``
-    column alone and written, and only their rows are shuffled with all columns.
-    The other rows, with their long JSON texts, go straight to the result as
-    long as the list of repeated ids is small enough for Spark to broadcast.
+    is kept.  The surplus copies are few; they are found by file and row number
+    from the ``entry_id`` column alone, and written.  All columns, with their
+    long JSON texts, are then read once, and aren't shuffled as long as the
+    list of surplus copies is small enough for Spark to broadcast.
     Two observations count rows in and out, and rows whose time is null.
     """
     seen = Observation("attempt_log_in")
     kept = Observation("attempt_log_out")
-    ids = raw.select("entry_id").observe(seen, F.count(F.lit(1)).alias("rows_in"))
+    placed = _placed(raw)
+    ids = placed.select("entry_id").observe(seen, F.count(F.lit(1)).alias("rows_in"))
     repeated = ids.groupBy("entry_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("entry_id")
-    repeated = workspace.materialize(repeated, workspace.run_folder(raw.sparkSession, "repeated_entries"))
-    once = raw.join(repeated, "entry_id", "left_anti")
-    deduped = once.unionByName(raw.join(repeated, "entry_id", "left_semi").dropDuplicates(["entry_id"]))
-    typed = normalise_attempts(deduped).observe(
+    folder = workspace.run_folder(raw.sparkSession, "repeated_entries")
+    copies = workspace.materialize(placed.select("entry_id", "_file", "_row").join(
+        workspace.materialize(repeated, f"{folder}/ids"), "entry_id"), f"{folder}/copies")
+    first = copies.groupBy("entry_id").agg(F.min(F.struct("_file", "_row")).alias("first"))
+    surplus = copies.join(first, "entry_id").where(F.struct("_file", "_row") != F.col("first")).select("_file", "_row")
+    typed = normalise_attempts(spread(placed.join(surplus, ["_file", "_row"], "left_anti"))).observe(
         kept,
         F.count(F.lit(1)).alias("rows_out"),
         F.count_if(F.col("ts").isNull()).alias("unparsed_time"),
