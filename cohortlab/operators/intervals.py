@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.operators.bayes import PROBABILITIES
+
 LIMITS = {"mid": 0.5, "lo1": 0.1587, "hi1": 0.8413, "lo2": 0.0228, "hi2": 0.9772}
+MARGIN = 0.1
+# The names that change places when treatment and control do.
+SWAPPED = {"p_better": "p_worse", "p_worse": "p_better", "p_much_better": "p_much_worse", "p_much_worse": "p_much_better"}
 
 
 def _cumulative(x: np.ndarray, density: np.ndarray) -> np.ndarray:
@@ -83,6 +88,36 @@ def difference_intervals(counts: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.when(both, F.col("_d.peak")).alias("d_peak"), *[F.col(f"_d.{n}").alias(f"d_{n}") for n in LIMITS])
 
 
+def rate_probabilities(k_t: int, n_t: int, k_c: int, n_c: int, margin: float = MARGIN) -> dict:
+    """Probabilities that D = treatment rate - control rate is above or below zero, beyond the margin on
+    either side, or within it, for flat priors.
+
+    The grids are as wide as the posteriors, so the sums stay right for groups of any size.
+    """
+    x_t, f_t, sd_t = _rate(k_t, n_t)
+    x_c, f_c, sd_c = _rate(k_c, n_c)
+    if sd_t < sd_c:
+        turned = rate_probabilities(k_c, n_c, k_t, n_t, margin)
+        return {name: turned[SWAPPED.get(name, name)] for name in PROBABILITIES}
+    share, step = _cumulative(x_t, f_t), f_c.copy()
+    step[[0, -1]] /= 2
+    step /= step.sum()
+    below, worse, upto = (float(step @ np.interp(x_c + d, x_t, share, left=0.0, right=1.0)) for d in (0.0, -margin, margin))
+    return {"p_better": 1 - below, "p_worse": below, "p_much_better": 1 - upto, "p_much_worse": worse, "p_equal": upto - worse}
+
+
+def difference_probabilities(counts: DataFrame, keys: list[str], margin: float = MARGIN) -> DataFrame:
+    """Per row of k_t, n_t, k_c, n_c: these, and the probabilities of ``rate_probabilities``."""
+    @F.pandas_udf(T.StructType([T.StructField(n, T.DoubleType()) for n in PROBABILITIES]))
+    def probabilities(k_t: pd.Series, n_t: pd.Series, k_c: pd.Series, n_c: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([rate_probabilities(int(a), int(b), int(c), int(d), margin) for a, b, c, d in zip(k_t, n_t, k_c, n_c)],
+                            columns=list(PROBABILITIES))
+
+    groups = ["n_t", "k_t", "n_c", "k_c"]
+    return counts.withColumn("_p", probabilities("k_t", "n_t", "k_c", "n_c")).select(
+        *keys, *[F.col(g).cast("bigint").alias(g) for g in groups], "_p.*")
+
+
 def normal_limits(n: int, mean: float, sd: float) -> dict:
     """Limits of mu and sigma of a normal model with a flat prior on both, from n values with the
     given mean and standard deviation (divisor n).

@@ -336,9 +336,8 @@ def pre_post_median_test(spark: SparkSession, base: str) -> DataFrame:
     return pre_post_medians(everyone(spark, base))
 
 
-def effect_intervals(spark: SparkSession, base: str) -> DataFrame:
-    """Size of every effect: peak, median and limits of treatment rate minus control rate for the
-    median and boundary tests."""
+def _effect_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Members and successes of treatment and control in every median and boundary test."""
     parts = [
         pre_post_median_test(spark, base).where(F.col("phase") == "after").select(
             F.lit("pre_post_median_test").alias("test"), F.lit("all").alias("factor"), "phase",
@@ -348,7 +347,19 @@ def effect_intervals(spark: SparkSession, base: str) -> DataFrame:
         boundary_test(spark, base).where(F.col("factor") != "all").select(
             F.lit("boundary_test").alias("test"), "factor", F.lit("none").alias("phase"), "n_t", "k_t", "n_c", "k_c"),
     ]
-    return IV.difference_intervals(reduce(DataFrame.unionByName, parts), ["test", "factor", "phase"])
+    return reduce(DataFrame.unionByName, parts)
+
+
+def effect_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Size of every effect: peak, median and limits of treatment rate minus control rate for the
+    median and boundary tests."""
+    return IV.difference_intervals(_effect_counts(spark, base), ["test", "factor", "phase"])
+
+
+def effect_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every effect is there: the probabilities that treatment's rate is higher, lower, much
+    higher, much lower or about the same as control's, right for groups of any size."""
+    return IV.difference_probabilities(_effect_counts(spark, base), ["test", "factor", "phase"])
 
 
 # ---------------------------------------------------------------- the full report

@@ -21,6 +21,20 @@ def test_rate_difference_matches_random_draws(counts):
     assert turned["peak"] == pytest.approx(-got["peak"], abs=0.02 * width)
 
 
+@pytest.mark.parametrize("counts", [(12, 20, 8, 20), (0, 3, 2, 2), (0, 0, 7, 9), (0, 0, 0, 0), (40, 40, 0, 1),
+                                    (5, 10, 400_000, 1_000_000), (501_000, 10**6, 500_000, 10**6), (60_010_000, 10**8, 5 * 10**7, 10**8)])
+def test_rate_probabilities_match_random_draws(counts):
+    k_t, n_t, k_c, n_c = counts
+    rng = np.random.default_rng(3)
+    d = rng.beta(k_t + 1, n_t - k_t + 1, 4_000_000) - rng.beta(k_c + 1, n_c - k_c + 1, 4_000_000)
+    want = {"p_better": d > 0, "p_worse": d < 0, "p_much_better": d > 0.1, "p_much_worse": d < -0.1, "p_equal": abs(d) <= 0.1}
+    got = intervals.rate_probabilities(*counts)
+    assert got == pytest.approx({name: hit.mean() for name, hit in want.items()}, abs=0.001)
+    assert got["p_better"] + got["p_worse"] == pytest.approx(1)
+    turned = intervals.rate_probabilities(k_c, n_c, k_t, n_t)
+    assert turned["p_much_better"] == pytest.approx(got["p_much_worse"], abs=1e-4)
+
+
 def test_peak_of_the_difference():
     # Large groups: the most likely difference is that of the observed rates.
     assert intervals.rate_difference(6000, 10000, 5000, 10000)["peak"] == pytest.approx(0.1, abs=0.02 * 0.014)
