@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -195,3 +195,23 @@ def learning_and_forgetting(grid: DataFrame, membership: DataFrame, skills: Data
         return F.try_divide(F.col(part).cast("double"), F.nullif(F.col(part) + F.col(rest), F.lit(0)).cast("double"))
 
     return full.withColumns({"learned_share": share("learned", "stayed_wrong"), "forgotten_share": share("forgotten", "stayed_right")})
+
+
+def completion_curve(progress: DataFrame, arms: DataFrame, until: Column) -> DataFrame:
+    """Per arm, the share of people who have finished by each day after their first answer.
+
+    People still under way count as long as they have been watched, up to the time ``until``; after
+    that they say nothing about later days (the product-limit estimate).  One row for each day on
+    which somebody finished: at_risk people whose time is at least that long, n_finished and
+    share_finished.  Days are whole ones of 24 hours.
+    """
+    end = F.when(F.col("finished"), F.col("last_ts")).otherwise(until)
+    days = F.floor((F.unix_seconds(end) - F.unix_seconds("first_ts")) / 86_400).cast("int")
+    people = progress.where(F.col("first_ts").isNotNull()).select("participant_id", days.alias("day"), "finished")
+    counts = people.join(arms, "participant_id").groupBy("arm", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("finished").cast("bigint").alias("n_finished"))
+    # From here on there is one row for each arm and day.
+    later = Window.partitionBy("arm").orderBy(F.desc("day"))
+    finishing = counts.withColumn("at_risk", F.sum("n").over(later)).where("n_finished > 0")
+    left = F.product(1 - F.col("n_finished") / F.col("at_risk")).over(Window.partitionBy("arm").orderBy("day"))
+    return finishing.select("arm", "day", "at_risk", "n_finished", (1 - left).alias("share_finished"))

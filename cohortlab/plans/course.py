@@ -149,6 +149,12 @@ def final_test_results(spark: SparkSession, base: str) -> DataFrame:
     return RS.result_grid(M.participants(a), questions(spark, base, 2), firsts).select(*RS.GRID_COLUMNS)
 
 
+def completion_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Per arm, the share of people who have finished by each day after their first answer."""
+    latest = attempts(spark, base).agg(F.max("ts")).scalar()
+    return R.completion_curve(progress(spark, base), membership(spark, base), latest)
+
+
 def completion_funnel(spark: SparkSession, base: str) -> DataFrame:
     return R.completion_funnel(progress(spark, base))
 
