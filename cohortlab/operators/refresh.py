@@ -28,7 +28,7 @@ _TABLES = {
     "people": "participant_id string",
     "firsts": f"participant_id string, skill string, session int, {_FIRST}, before {_FIRST.split(' ', 1)[1]}",
 }
-_RECORD = ("n_rows bigint, n_new bigint, n_new_people bigint, n_added bigint, n_changed bigint")
+_RECORD = "n_rows bigint, n_new bigint, n_new_people bigint, n_added bigint, n_changed bigint"
 
 
 def exports(spark: SparkSession, state: str) -> DataFrame:

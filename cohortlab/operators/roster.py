@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab import workspace
 from cohortlab.functions.hashing import hmac_sha256_hex, sha1_base64_parity
 from cohortlab.functions.names import normalise_tokens, tokens_abbreviate
-from cohortlab.functions.text import local_part, strip, strip_to_null
+from cohortlab.functions.text import strip, strip_to_null
 
 ROSTER_COLUMNS = ["code", "national_id", "last_name", "first_name", "org_no", "org_unit",
                   "email", "contractor", "division", "region"]
