@@ -24,13 +24,13 @@ MARGIN = 0.1
 SWAPPED = {"p_better": "p_worse", "p_worse": "p_better", "p_much_better": "p_much_worse", "p_much_worse": "p_much_better"}
 
 
-def _cumulative(x: np.ndarray, density: np.ndarray) -> np.ndarray:
+def cumulative(x: np.ndarray, density: np.ndarray) -> np.ndarray:
     """Cumulative share of the density at each x."""
     area = np.append(0.0, np.cumsum(np.diff(x) * (density[1:] + density[:-1]) / 2))
     return area / area[-1]
 
 
-def _rate(k: int, n: int, points: int = 4001) -> tuple[np.ndarray, np.ndarray, float]:
+def rate_density(k: int, n: int, points: int = 4001) -> tuple[np.ndarray, np.ndarray, float]:
     """Grid over the rate's posterior Beta(k + 1, n - k + 1), its density there and its standard deviation."""
     a, b = k + 1, n - k + 1
     mean, sd = a / (a + b), math.sqrt(a * b / (a + b + 1)) / (a + b)
@@ -47,13 +47,13 @@ def rate_difference(k_t: int, n_t: int, k_c: int, n_c: int) -> dict:
 
     D's distribution is an average of the wider posterior, shifted by each value of the narrower one.
     """
-    x_t, f_t, sd_t = _rate(k_t, n_t)
-    x_c, f_c, sd_c = _rate(k_c, n_c)
+    x_t, f_t, sd_t = rate_density(k_t, n_t)
+    x_c, f_c, sd_c = rate_density(k_c, n_c)
     if sd_t < sd_c:
         turned = rate_difference(k_c, n_c, k_t, n_t)
         return {"peak": -turned["peak"], "mid": -turned["mid"], "lo1": -turned["hi1"], "hi1": -turned["lo1"],
                 "lo2": -turned["hi2"], "hi2": -turned["lo2"]}
-    share, step = _cumulative(x_t, f_t), f_c.copy()
+    share, step = cumulative(x_t, f_t), f_c.copy()
     step[[0, -1]] /= 2
     step /= step.sum()
     low, high = x_t[0] - x_c[-1], x_t[-1] - x_c[0]
@@ -94,12 +94,12 @@ def rate_probabilities(k_t: int, n_t: int, k_c: int, n_c: int, margin: float = M
 
     The grids are as wide as the posteriors, so the sums stay right for groups of any size.
     """
-    x_t, f_t, sd_t = _rate(k_t, n_t)
-    x_c, f_c, sd_c = _rate(k_c, n_c)
+    x_t, f_t, sd_t = rate_density(k_t, n_t)
+    x_c, f_c, sd_c = rate_density(k_c, n_c)
     if sd_t < sd_c:
         turned = rate_probabilities(k_c, n_c, k_t, n_t, margin)
         return {name: turned[SWAPPED.get(name, name)] for name in PROBABILITIES}
-    share, step = _cumulative(x_t, f_t), f_c.copy()
+    share, step = cumulative(x_t, f_t), f_c.copy()
     step[[0, -1]] /= 2
     step /= step.sum()
     below, worse, upto = (float(step @ np.interp(x_c + d, x_t, share, left=0.0, right=1.0)) for d in (0.0, -margin, margin))
@@ -128,13 +128,13 @@ def normal_limits(n: int, mean: float, sd: float) -> dict:
     f = n - 2
     # t = sqrt(f) tan(angle) has a density proportional to cos(angle)^(f - 1)
     angle = np.linspace(0, min(math.pi / 2, 40 / math.sqrt(f)), 20_001)
-    half = _cumulative(angle, np.cos(angle) ** (f - 1))
+    half = cumulative(angle, np.cos(angle) ** (f - 1))
     mu = {name: mean + math.copysign(sd * math.tan(np.interp(abs(2 * p - 1), half, angle)), p - 0.5)
           for name, p in LIMITS.items()}
     width = 1 / math.sqrt(2 * f)
     log = np.linspace(-math.log(f / n) / 2 - 12 * width, -math.log(f / n) / 2 + 40 * width, 40_001)
     density = -f * log - n / 2 * np.exp(-2 * log)
-    share = _cumulative(log, np.exp(density - density.max()))
+    share = cumulative(log, np.exp(density - density.max()))
     sigma = {name: sd * math.exp(np.interp(p, share, log)) for name, p in LIMITS.items()}
     return {"mu": mu, "sigma": sigma}
 

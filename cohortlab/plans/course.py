@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab import workspace
 from cohortlab.operators import audit as AU
 from cohortlab.operators import bayes as B
+from cohortlab.operators import dropout as DO
 from cohortlab.operators import experiment as EX
 from cohortlab.operators import intervals as IV
 from cohortlab.operators import membership as M
@@ -155,6 +156,12 @@ def completion_curve(spark: SparkSession, base: str) -> DataFrame:
     return R.completion_curve(progress(spark, base), membership(spark, base), latest)
 
 
+def dropout_bias(spark: SparkSession, base: str) -> DataFrame:
+    """Whether drop-out could explain the experiment's result: who leaves each group, and how far
+    the share of people who become good could shift."""
+    return DO.dropout_bias(grid(spark, base), flag_membership(spark, base), n_skills(spark, base), N_SESSIONS, GOOD)
+
+
 def completion_funnel(spark: SparkSession, base: str) -> DataFrame:
     return R.completion_funnel(progress(spark, base))
 

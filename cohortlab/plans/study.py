@@ -17,10 +17,12 @@ from cohortlab import workspace
 from cohortlab.operators import bayes as B
 from cohortlab.operators import design as D
 from cohortlab.operators import intervals as IV
+from cohortlab.operators import mean_resampling as MR
 from cohortlab.operators import resampling as RSM
 from cohortlab.operators import results as RS
 from cohortlab.operators import scoring as SC
 from cohortlab.operators import stats as ST
+from cohortlab.operators import versions as V
 from cohortlab.plans.staging import staged
 from cohortlab.sources import manifests as MF
 from cohortlab.sources import matrices as MX
@@ -362,6 +364,16 @@ def effect_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return IV.difference_probabilities(_effect_counts(spark, base), ["test", "factor", "phase"])
 
 
+def factor_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """Whether a manipulation works better or worse together with another factor."""
+    return V.factor_interactions(outcomes(spark, base), flags(spark, base))
+
+
+def best_version(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each combination of manipulations is the best one, and what choosing it may cost."""
+    return V.best_version(outcomes(spark, base), flags(spark, base).where(F.col("kind") == "manipulation"))
+
+
 # ---------------------------------------------------------------- the full report
 
 INTERVALS = {2.28: "q_lo2", 15.87: "q_lo1", 50.0: "q_mid", 84.13: "q_hi1", 97.72: "q_hi2"}
@@ -496,6 +508,8 @@ def _all_tests(g: DataFrame, o: DataFrame, names: DataFrame, k: int) -> list[Dat
 SAMPLE_SIZES = [20, 40, 80, 160]
 REPLICATES = 25
 BOOTSTRAP_REPLICATES = 100
+STUDY_SIZES = [20, 50, 100, 200, 500, 1000]
+MEAN_REPLICATES = 5000
 SEED = 20260907
 
 
@@ -509,3 +523,14 @@ def decision_stability(spark: SparkSession, base: str) -> DataFrame:
     """How stable the boundary test's P(D > 0) is under bootstrap resampling, per factor."""
     return RSM.decision_stability(groups(spark, base), n_skills(spark, base), POOR, GOOD,
                                   BOOTSTRAP_REPLICATES, SEED, MARGIN)
+
+
+def study_size_for_means(spark: SparkSession, base: str) -> DataFrame:
+    """How many people a study needs before a difference in mean score shows reliably, and how stable
+    the finished study's own verdict is.  The histograms of P are written as a table."""
+    folder = workspace.run_folder(spark, "study_size_for_means")
+    sizes = workspace.materialize(
+        MR.study_size(groups(spark, base), factor_names(spark, base), "post", STUDY_SIZES, MEAN_REPLICATES, SEED),
+        f"{folder}/sizes")
+    MR.histogram(sizes).write.mode("overwrite").parquet(f"{folder}/histograms")
+    return sizes.drop("histogram")
