@@ -9,6 +9,7 @@ dropped, so a notice that names a version hides the bare name within it.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _RULE = "array<struct<label:string,keyword:string,pattern:string,priority:int,confidence:double,base:boolean,place:int>>"
+_HITS = "array<struct<start:int,end:int,label:string,priority:int,confidence:double,base:boolean,place:int,word:bigint>>"
+_CHARACTER = 1 << 32
 
 
 def _rule_table(found: list[Rule]) -> Column:
@@ -27,21 +30,60 @@ def _rule_table(found: list[Rule]) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), _RULE)
 
 
-def _matches(words: Column, rule: Column) -> Column:
-    """All places of one rule, as character positions in ``words``."""
-    found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    between = F.split(words, rule["pattern"], -1)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(n: Column) -> Column:
+    """Length of the blocks in which ``n`` entries are gone through, so that steps grow with n^1.5."""
+    return F.ceil(F.sqrt(n)).cast("int")
+
+
+def _before(sizes: Column) -> Column:
+    """For each entry, the sum of all entries before it."""
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("long"), lambda sum_, size: sum_ + size)
+
+    width = _blocks(F.size(sizes))
+
+    def sums(starts: Column) -> Column:
+        def upto(_: Column, i: Column) -> Column:
+            block = F.floor(i / width).cast("int")
+            return starts[block] + total(F.slice(sizes, block * width + 1, i % width))
+        return F.transform(sizes, upto)
 
-    def upto(texts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(texts, F.lit(1), n), F.lit(0), lambda a, t: a + F.length(t))
+    by_block = F.transform(F.sequence(F.lit(0), width - 1), lambda b: total(F.slice(sizes, b * width + 1, width)))
+    return _bound(by_block, lambda blocks: _bound(
+        F.transform(blocks, lambda _, b: total(F.slice(blocks, F.lit(1), b))), sums))
 
-    def at(match: Column, i: Column) -> Column:
-        start = upto(between, i + 1) + upto(found, i)
-        return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), rule["label"].alias("label"),
-                        rule["priority"].alias("priority"), rule["confidence"].alias("confidence"),
-                        rule["base"].alias("base"), rule["place"].alias("place"))
 
-    return F.transform(found, at)
+def _extent(text: Column) -> Column:
+    """Characters and spaces of a text in one number, so that both are added up at once."""
+    n = F.length(text).cast("long")
+    return n * _CHARACTER + n - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def _matches(words: Column, rule: Column) -> Column:
+    """All places of one rule, as character positions in ``words`` and as word numbers."""
+    def placed(gaps: Column, found: Column, before: Column) -> Column:
+        def at(match: Column, i: Column) -> Column:
+            def hit(extent: Column) -> Column:
+                start = F.shiftright(extent, 32).cast("int")
+                return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), rule["label"].alias("label"),
+                                rule["priority"].alias("priority"), rule["confidence"].alias("confidence"),
+                                rule["base"].alias("base"), rule["place"].alias("place"),
+                                (extent % _CHARACTER - 1).alias("word"))
+            return _bound(before[i] + gaps[i], hit)
+        return F.transform(found, at)
+
+    def located(found: Column) -> Column:
+        gaps = F.transform(F.split(words, rule["pattern"], -1), _extent)
+        return _bound(gaps, lambda g: _bound(F.transform(found, lambda m, i: g[i] + _extent(m)), lambda sizes: _bound(
+            _before(sizes), lambda before: placed(g, found, before))))
+
+    return _bound(F.regexp_extract_all(words, rule["pattern"], F.lit(0)),
+                  lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array().cast(_HITS)))
 
 
 def _outdone(hit: Column, other: Column) -> Column:
@@ -53,9 +95,20 @@ def _outdone(hit: Column, other: Column) -> Column:
     return covers & first
 
 
-def _word_at(words: Column, start: Column) -> Column:
-    before = F.substring(words, F.lit(1), start)
-    return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("long")
+def _remaining(hits: Column) -> Column:
+    """The hits that no other outdoes.  Only blocks of hits that reach over a hit are searched."""
+    width = _blocks(F.size(hits))
+
+    def block(part: Column) -> Column:
+        return F.struct(part[0]["start"].alias("start"), F.array_max(part["end"]).alias("end"), part.alias("hits"))
+
+    def searched(blocks: Column) -> Column:
+        return F.filter(hits, lambda h: ~F.exists(blocks, lambda b: (b["start"] <= h["start"]) & (b["end"] >= h["end"])
+                                                  & F.exists(b["hits"], lambda o: _outdone(h, o))))
+
+    return F.when(F.size(hits) > 1, _bound(F.array_sort(hits), lambda ordered: _bound(
+        F.transform(F.sequence(F.lit(1), F.size(hits), width), lambda i: _bound(F.slice(ordered, i, width), block)),
+        searched))).otherwise(hits)
 
 
 def detect(docs: DataFrame, text: str = "text", into: str = "licenses") -> DataFrame:
@@ -76,7 +129,7 @@ def detect(docs: DataFrame, text: str = "text", into: str = "licenses") -> DataF
         # A stem of several words may have any punctuation between them, so its longest word decides.
         worth = worth | F.contains(lower, F.lit(max(stem.split(), key=len)))
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.translate(body, _UPPER, _LOWER), _GAPS, " "), F.lit(" "))
-    none = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,confidence:double,base:boolean,place:int>>")
+    none = F.array().cast(_HITS)
     table = _rule_table(rules())
     kept = [f"`{c}`" for c in docs.columns if c != into]
 
@@ -87,13 +140,12 @@ def detect(docs: DataFrame, text: str = "text", into: str = "licenses") -> DataF
     hits = F.when(F.col("__words").isNotNull(),
                   F.flatten(F.transform(tried, lambda r: _matches(F.col("__words"), r)))).otherwise(none)
     rows = rows.withColumn("__hits", hits)
-    left = F.filter("__hits", lambda h: ~F.exists("__hits", lambda o: _outdone(h, o)))
-    rows = rows.withColumn("__left", left)
+    rows = rows.withColumn("__left", _remaining(F.col("__hits")))
     found = F.transform("__left", lambda h: F.struct(
-        h["label"].alias("label"), _word_at(F.col("__words"), h["start"]).alias("word"),
+        h["label"].alias("label"), h["word"],
         h["priority"].alias("priority"), h["confidence"].alias("confidence")))
     phrases = F.transform(F.filter("__hits", lambda h: h["base"]), lambda h: F.struct(
-        _word_at(F.col("__words"), h["start"]).alias("word"), h["label"].alias("label")))
+        h["word"], h["label"].alias("label")))
     score = F.coalesce(F.array_max(F.transform("__left", lambda h: h["confidence"])), F.lit(0.0))
     return rows.select(*kept, F.struct(
         F.regexp_count(body, F.lit(_WORD)).cast("long").alias("n_words"), found.alias("found"),

@@ -168,11 +168,17 @@ def _quotas(sizes: DataFrame, weights, share, repeats, shards, seed) -> DataFram
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as its source's target asks, with the
-    columns of ``docs``, gathered by shard and shuffled inside each shard."""
-    seed = options.get("seed", 17)
+    columns of ``docs``, gathered by shard and shuffled inside each shard.
+
+    A shard is cut along its random order into partitions of its own, as many in all as
+    ``spark.sql.shuffle.partitions`` asks, so their size doesn't depend on the number of shards."""
+    seed, shards = options.get("seed", 17), options.get("shards", SHARDS)
     copies = plan(docs, into="__mix", **options).withColumn("__shard", F.explode("__mix.shards"))
     key, text = options.get("key", "doc_id"), options.get("text", "text")
-    order = F.xxhash64(F.lit(seed + 2), F.col(key), F.col(text))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 2), F.col(key), F.col(text)), 1)
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    part = F.shiftright(F.shiftright("__order", 31) * parts, 32)
     kept = [f"`{c}`" for c in docs.columns]
-    return (copies.withColumn("__order", order).repartition(options.get("shards", SHARDS), "__shard")
-            .sortWithinPartitions("__shard", "__order").select(*kept))
+    return (copies.withColumn("__order", order)
+            .repartitionById(shards * parts, (F.col("__shard") * parts + part).cast("int"))
+            .sortWithinPartitions("__order").select(*kept))

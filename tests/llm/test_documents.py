@@ -176,6 +176,16 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.plan(docs.limit(0)).count() == 0
 
 
+def test_shards_of_a_mix_are_cut_into_partitions(spark):
+    docs = table(spark, [(i, f"text {i}") for i in range(4000)], ("a", "b"))
+    plan = mixing.plan(docs, shards=2).select("doc_id", F.explode("mix.shards").alias("shard")).collect()
+    got = mixing.mix(docs, shards=2).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    # The session asks for eight partitions, so each shard has four.
+    assert sorted((r.doc_id, r.part // 4) for r in got) == sorted(map(tuple, plan))
+    sizes = collections.Counter(r.part for r in got)
+    assert set(sizes) == set(range(8)) and max(sizes.values()) < 1.3 * min(sizes.values())
+
+
 def test_targets_share_what_small_sources_cannot_give():
     assert mixing.targets([100, 10, 100], [1, 1, 1], 210, 2) == [95, 20, 95]
     assert mixing.targets([0, 10], [3, 1], 15, 2) == [0, 15]
@@ -249,6 +259,15 @@ def test_licences_keep_phrases_and_hide_contained_names(spark):
     assert labels[6] == {"gpl-3.0"} and len(got[6].phrases) == 300 and labels[7] == {"bsd-3-clause"}
 
 
+def test_a_text_full_of_licences(spark):
+    text = "Licensed under the Apache License, Version 2.0 or the MIT License. " * 20_000
+    got = licenses.detect(table(spark, [(1, text)])).first().licenses
+    assert got.n_words == 12 * 20_000
+    assert sorted((f.word, f.label) for f in got.found) == [
+        place for i in range(20_000) for place in ((12 * i, "apache-2.0"), (12 * i + 10, "mit-notice"))]
+    assert sorted(p.word for p in got.phrases) == [12 * i + d for i in range(20_000) for d in (3, 10)]
+
+
 def test_licence_rules_match_only_with_their_keyword():
     from cohortlab.llm.license_rules import STEMS, rules
     found = rules()
