@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import membership, refresh, results
 from cohortlab.plans import course
-from cohortlab.sources.attempt_log import ingest_attempts, normalise_attempts
+from cohortlab.sources.attempt_log import brief_attempts, ingest_attempts, normalise_attempts
 from cohortlab.tables import table
 
 COLUMNS = ["participant_id", "skill", "session", "answered", "correct", "first_ts"]
@@ -87,3 +87,11 @@ def test_ingest_keeps_one_copy_and_reads_all_columns_once(spark, log, tmp_path):
         assert typed.count() == raw.select("entry_id").distinct().count()
     scans = [line for line in typed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
     assert sum("student_response" in line for line in scans) == 1
+
+
+def test_brief_attempts_are_the_ingested_ones_without_texts(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/attempt_log.parquet")
+    brief = brief_attempts(raw.unionByName(raw.limit(50)))
+    typed, _, _ = ingest_attempts(raw)
+    assert not {"feedback", "response"} & set(brief.columns)
+    assert sorted(map(str, brief.collect())) == sorted(map(str, typed.select(*brief.columns).collect()))
