@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import workspace
 from cohortlab.functions.ordering import time_then_flag
-from cohortlab.functions.partitions import spread
+from cohortlab.functions.partitions import deal
 from cohortlab.operators import delivery as DL
 from cohortlab.operators import linkage as L
 from cohortlab.operators import results as RS
@@ -28,8 +28,8 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
-    """The tutor exports, spread over the session's cores for parsing."""
-    return spread(table(spark, base, "tutor_logs"), ("log_id",))
+    """The tutor exports, dealt over many partitions for parsing."""
+    return deal(table(spark, base, "tutor_logs"), ("log_id",))
 
 
 def tutor_questions(spark: SparkSession, base: str, n_sessions: int) -> DataFrame:

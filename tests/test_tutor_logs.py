@@ -228,3 +228,9 @@ def test_rekey_keeps_reliable_links_only(spark):
                                   "account_id string, participant_id string, reliable boolean")
     got = sorted(tuple(r) for r in linkage.rekey_attempts(attempts, links).collect())
     assert got == [(1, "control", "u1@x", None, "A_Q1", 1, True, 7), (3, "treatment", "u1@x", None, "B_Q1", 2, None, 8)]
+
+
+def test_documents_are_dealt_by_their_number(spark):
+    from cohortlab.functions.partitions import deal
+    # Made-up rows in as many partitions as there are cores; each partition would grow with the table.
+    assert deal(spark.range(0, 1000, 1, 4), ("id",), rows=50).rdd.getNumPartitions() == 20
