@@ -230,6 +230,21 @@ def test_rekey_keeps_reliable_links_only(spark):
     assert got == [(1, "control", "u1@x", None, "A_Q1", 1, True, 7), (3, "treatment", "u1@x", None, "B_Q1", 2, None, 8)]
 
 
+def test_best_scores_are_the_top_of_all_scores(spark, data_dir):
+    """The two best participants of each account, found in many small blocks, without all pairs."""
+    from cohortlab.operators import linkage
+    from cohortlab.plans import course
+    folder = f"{data_dir}/sf0.001"
+    inputs = (tutor.batch_intervals(spark, folder), tutor.tutor_questions(spark, folder, 3), course.answers(spark, folder))
+    every = defaultdict(list)
+    for r in linkage.link_scores(*inputs).collect():
+        every[r.account_id].append((-r.n_matched, r.participant_id, r.score))
+    best = defaultdict(list)
+    for r in linkage.link_scores(*inputs, best=2, people=20, accounts=10).collect():
+        best[r.account_id].append((-r.n_matched, r.participant_id, r.score))
+    assert {a: sorted(rows) for a, rows in best.items()} == {a: sorted(rows)[:2] for a, rows in every.items()}
+
+
 def test_documents_are_dealt_by_their_number(spark):
     from cohortlab.functions.partitions import deal
     # Made-up rows in as many partitions as there are cores; each partition would grow with the table.
