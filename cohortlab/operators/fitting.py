@@ -11,22 +11,23 @@ d = -x sin alpha + y cos alpha (across it).  The slope form a = tan(alpha)
 describes the same segment, so its likelihood is the angle likelihood at
 atan(a); only the prior differs.
 
-Spark evaluates every point at every grid value (a bounded grid, not a join)
-with a quadrature of the line integral, kept in log space so that points
-far from the segment do not underflow, and sums log likelihoods per group and
-grid value with map-side partial aggregation.  Normalising,
+Every task evaluates its points at every grid value in NumPy, in log space so that
+points far from the segment do not underflow, and passes on one sum per group and
+grid value; Spark adds these up.  Normalising,
 cumulative sums and the estimates then run on one small row set per group.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Log priors on the slope a (up to a constant): flat, and 1 / (1 + a^2), which
 # is what a flat prior on the angle becomes after the change of variable a = tan(alpha).
@@ -56,23 +57,75 @@ def _grid(n_angles: int, n_slopes: int) -> F.Column:
     return F.concat(angles, slopes)
 
 
-def log_along(t: F.Column, sigma: float) -> F.Column:
+def log_along(t: np.ndarray, sigma: float) -> np.ndarray:
     """ln of the integral of exp(-(r - t)^2 / (2 sigma^2)) over r from 0 to 1, by Gauss-Legendre
     quadrature.  The value at the nearest point of the segment is taken out first, so points far
     from the segment do not underflow."""
     nodes, weights = np.polynomial.legendre.leggauss(int(4 / sigma) + 12)
-    nearest = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t)) - t
-    scale = F.lit(1 / (2 * sigma * sigma))
-    terms = [F.lit(float(w / 2)) * F.exp((nearest * nearest - (F.lit(float((r + 1) / 2)) - t) * (F.lit(float((r + 1) / 2)) - t)) * scale)
-             for r, w in zip(nodes, weights)]
-    return F.log(reduce(operator.add, terms)) - nearest * nearest * scale
+    nearest = (np.clip(t, 0, 1) - t) ** 2
+    total = np.zeros_like(t)
+    for r, w in zip((nodes + 1) / 2, weights / 2):
+        total += w * np.exp((nearest - (r - t) ** 2) / (2 * sigma * sigma))
+    return np.log(total) - nearest / (2 * sigma * sigma)
+
+
+class Along:
+    """``log_along`` by cubic interpolation between closely spaced values and slopes (errors near
+    1e-12), which takes a fraction of the quadrature's time.  Beyond its range it integrates."""
+
+    def __init__(self, sigma: float):
+        self.sigma, self.step, self.low = sigma, sigma / 200, -1.0
+        at = self.low + self.step * np.arange(int(3 / self.step) + 2)
+        self.value = log_along(at, sigma)
+        scale = 2 * sigma * sigma
+        self.slope = (np.exp(-at ** 2 / scale - self.value) - np.exp(-(1 - at) ** 2 / scale - self.value)) * self.step
+
+    def __call__(self, t: np.ndarray) -> np.ndarray:
+        place = (t - self.low) / self.step
+        inside = (place >= 0) & (place < len(self.value) - 1)
+        i = np.where(inside, place, 0).astype(np.int64)
+        u = place - i
+        rise = self.value[i + 1] - self.value[i]
+        left, right = self.slope[i] - rise, self.slope[i + 1] - rise
+        out = self.value[i] + u * (rise + (1 - u) * ((1 - u) * left - u * right))
+        if not inside.all():
+            out[~inside] = log_along(t[~inside], self.sigma)
+        return out
+
+
+def log_likelihood(x: np.ndarray, y: np.ndarray, angle: np.ndarray, sigma: float, along=None) -> np.ndarray:
+    """ln L of points at angles; the arrays are broadcast against each other."""
+    t = x * np.cos(angle) + y * np.sin(angle)
+    d = y * np.cos(angle) - x * np.sin(angle)
+    found = along(t) if along else log_along(t, sigma)
+    return found - d * d / (2 * sigma * sigma) - math.log(2 * math.pi * sigma * sigma)
 
 
 def point_log_likelihood(x: F.Column, y: F.Column, angle: F.Column, sigma: float) -> F.Column:
     """ln L of one point at one angle."""
-    t = x * F.cos(angle) + y * F.sin(angle)
-    d = -x * F.sin(angle) + y * F.cos(angle)
-    return log_along(t, sigma) - d * d / F.lit(2.0 * sigma * sigma) - F.lit(math.log(2 * math.pi * sigma * sigma))
+    @F.pandas_udf("double")
+    def found(x: pd.Series, y: pd.Series, angle: pd.Series) -> pd.Series:
+        return pd.Series(log_likelihood(x.to_numpy(), y.to_numpy(), angle.to_numpy(), sigma))
+    return found(x, y, angle)
+
+
+def _sums(sigma: float, angles: np.ndarray):
+    """A function from points to one row per group and batch: their number and, for every angle,
+    the sum of their log likelihoods."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        along = Along(sigma)
+        for batch in batches:
+            keys = batch.select(batch.schema.names[:-2])
+            group = pa.Table.from_batches([keys]).append_column("_row", pa.array(np.arange(len(batch)))) \
+                .group_by(keys.schema.names).aggregate([("_row", "list")])
+            x, y = (batch.column(c).to_numpy() for c in ("_x", "_y"))
+            rows = group["_row_list"].to_pylist()
+            totals = [sum(log_likelihood(x[part, None], y[part, None], angles, sigma, along).sum(0)
+                          for part in np.array_split(own, len(own) // 1000 + 1)) for own in rows]
+            yield from group.drop_columns("_row_list").select(keys.schema.names) \
+                .append_column("_n", pa.array([len(own) for own in rows], pa.int64())) \
+                .append_column("_sums", pa.array(totals, pa.list_(pa.float64()))).to_batches()
+    return summed
 
 
 def fit_segments(points: DataFrame, by: list[str], x: str = "x", y: str = "y", sigma: float = 0.1,
@@ -88,11 +141,13 @@ def fit_segments(points: DataFrame, by: list[str], x: str = "x", y: str = "y", s
     """
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    g = pts.select(*by, "_x", "_y", F.inline(_grid(n_angles, n_slopes)))
-    ll = g.select(*by, "parameter", "i", "value", "log_width",
-                  point_log_likelihood(F.col("_x"), F.col("_y"), F.col("angle"), sigma).alias("ll"))
-    summed = ll.groupBy(*by, "parameter", "i", "value", "log_width").agg(
-        F.sum("ll").alias("loglik"), F.count(F.lit(1)).cast("bigint").alias("n_points"))
+    angles = np.concatenate([np.arange(n_angles) * (math.pi / 2 / (n_angles - 1)),
+                             (np.arange(n_slopes) + 0.5) * (math.pi / 2 / n_slopes)])
+    schema = T.StructType([*pts.schema.fields[:-2], T.StructField("_n", T.LongType()),
+                           T.StructField("_sums", T.ArrayType(T.DoubleType()))])
+    sums = pts.mapInArrow(_sums(sigma, angles), schema).select(*by, "_n", F.posexplode("_sums").alias("_at", "_ll"))
+    summed = sums.groupBy(*by, "_at").agg(F.sum("_ll").alias("loglik"), F.sum("_n").alias("n_points")).select(
+        *by, "loglik", "n_points", F.inline(F.slice(_grid(n_angles, n_slopes), F.col("_at") + 1, 1)))
     priors = F.explode(F.when(F.col("parameter") == "alpha", F.array(
         F.struct(F.lit("flat").alias("prior"), F.lit(0.0).alias("log_prior")))).otherwise(F.array(
             *[F.struct(F.lit(name).alias("prior"), log_prior(F.col("value")).alias("log_prior"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlab.operators import fitting
@@ -58,3 +59,16 @@ def test_fit_recovers_angle_and_matches_numpy_grid(spark):
         assert abs(fit.median - grid[int(np.nonzero(np.cumsum(mass) > 0.5)[0][0])]) < 1e-9
         slope = res[(g, "a", "flat_angle")]
         assert abs(math.atan(slope.map) - alpha) < 0.1
+
+
+def test_interpolated_integral_is_as_exact_as_the_quadrature():
+    t = np.concatenate([np.linspace(-1.5, 2.5, 4001), [-30.0, 30.0]])
+    for sigma in (0.03, 0.1, 0.4):
+        assert np.allclose(fitting.Along(sigma)(t), fitting.log_along(t, sigma), rtol=0, atol=1e-8)
+
+
+def test_task_returns_one_row_for_each_group():
+    """Points aren't multiplied by the grid: a batch leaves one row per group."""
+    batch = pa.RecordBatch.from_pydict({"g": ["a", "b", None, "a"], "_x": [0.1, 0.2, 0.3, 0.4], "_y": [0.1, 0.2, 0.3, 0.4]})
+    got = [r for b in fitting._sums(0.1, np.array([0.5, 1.0]))([batch]) for r in b.to_pylist()]
+    assert sorted((str(r["g"]), r["_n"], len(r["_sums"])) for r in got) == [("None", 1, 2), ("a", 2, 2), ("b", 1, 2)]
