@@ -89,9 +89,13 @@ def test_ingest_keeps_one_copy_and_reads_all_columns_once(spark, log, tmp_path):
     assert sum("student_response" in line for line in scans) == 1
 
 
-def test_brief_attempts_are_the_ingested_ones_without_texts(spark, data_dir):
-    raw = spark.read.parquet(f"{data_dir}/sf0.001/attempt_log.parquet")
-    brief = brief_attempts(raw.unionByName(raw.limit(50)))
-    typed, _, _ = ingest_attempts(raw)
+def test_brief_attempts_are_the_ingested_ones_without_texts(spark):
+    # Made-up answers; the export repeats entry 1, and two rows have no entry id.
+    rows = [(i, "control", f" P{i} ", "2026-09-07 10:00", "A_Q1", 1, True, 7, "autumn", "{}", "{}") for i in (1, 1, 2, None, None)]
+    raw = spark.createDataFrame(rows, "entry_id long, arm string, student_id string, date_created string, activity_title string, "
+                                      "attempt_number int, correct boolean, page_id long, section_slug string, feedback string, "
+                                      "student_response string")
+    brief, typed = brief_attempts(raw), ingest_attempts(raw)[0]
     assert not {"feedback", "response"} & set(brief.columns)
+    assert brief.count() == 4
     assert sorted(map(str, brief.collect())) == sorted(map(str, typed.select(*brief.columns).collect()))

@@ -4,6 +4,7 @@ ElementTree, and batches and first tries are computed with dicts."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 
@@ -230,19 +231,37 @@ def test_rekey_keeps_reliable_links_only(spark):
     assert got == [(1, "control", "u1@x", None, "A_Q1", 1, True, 7), (3, "treatment", "u1@x", None, "B_Q1", 2, None, 8)]
 
 
-def test_best_scores_are_the_top_of_all_scores(spark, data_dir):
+def test_best_scores_are_the_top_of_all_scores(spark):
     """The two best participants of each account, found in many small blocks, without all pairs."""
     from cohortlab.operators import linkage
-    from cohortlab.plans import course
-    folder = f"{data_dir}/sf0.001"
-    inputs = (tutor.batch_intervals(spark, folder), tutor.tutor_questions(spark, folder, 3), course.answers(spark, folder))
-    every = defaultdict(list)
-    for r in linkage.link_scores(*inputs).collect():
-        every[r.account_id].append((-r.n_matched, r.participant_id, r.score))
-    best = defaultdict(list)
-    for r in linkage.link_scores(*inputs, best=2, people=20, accounts=10).collect():
-        best[r.account_id].append((-r.n_matched, r.participant_id, r.score))
-    assert {a: sorted(rows) for a, rows in best.items()} == {a: sorted(rows)[:2] for a, rows in every.items()}
+    # Made-up answers: minutes after midnight, drawn at random.
+    rng = random.Random(3)
+    when = lambda minute: dt.datetime(2026, 9, 7, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    asked = [(f"u{a}@x", when(m), f"s_q{rng.randint(1, 3)}", n := rng.randint(1, 2), rng.randint(0, n),
+              when(m + rng.randint(1, 300)) if rng.random() < 0.8 else None)
+             for a in range(30) for m in rng.sample(range(1000), 6)]
+    tries = [(f"p{rng.randrange(60)}", f"S_Q{rng.randint(1, 3)}", when(rng.randrange(1200)), rng.random() < 0.5)
+             for _ in range(900)]
+    inputs = (
+        spark.createDataFrame(asked, "account_id string, ts timestamp, problem string, n_answers long, n_correct long, next_ts timestamp"),
+        spark.createDataFrame([(f"S_Q{n}", f"s_q{n}") for n in (1, 2, 3)], "title string, title_lower string"),
+        spark.createDataFrame(tries, "participant_id string, activity string, ts timestamp, correct boolean"))
+    want = defaultdict(lambda: defaultdict(int))
+    for account, ts, problem, n, k, end in asked:
+        counts = defaultdict(lambda: [0, 0])
+        for person, title, at, correct in tries:
+            if title.lower() == problem and at >= ts - dt.timedelta(minutes=1) and (end is None or at <= end):
+                counts[person][0] += 1
+                counts[person][1] += correct
+        for person, found in counts.items():
+            want[account][person] += found == [n, k]
+    want = {a: {p: m for p, m in people.items() if m} for a, people in want.items()}
+    every = linkage.link_scores(*inputs, people=20, accounts=10).collect()
+    assert {(r.account_id, r.participant_id, r.n_matched, r.n_total) for r in every} == {
+        (a, p, m, 6) for a, people in want.items() for p, m in people.items()}
+    best = linkage.link_scores(*inputs, best=2, people=20, accounts=10).collect()
+    assert sorted((r.account_id, -r.n_matched, r.participant_id) for r in best) == sorted(
+        (a, -m, p) for a, people in want.items() for p, m in sorted(people.items(), key=lambda x: (-x[1], x[0]))[:2])
 
 
 def test_documents_are_dealt_by_their_number(spark):
