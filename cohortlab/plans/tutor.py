@@ -17,6 +17,7 @@ from cohortlab.operators import results as RS
 from cohortlab.plans import course
 from cohortlab.plans.staging import staged
 from cohortlab.sources import tutor_logs as TL
+from cohortlab.sources.attempt_log import without_copies
 from cohortlab.tables import table
 
 N_SESSIONS = 3
@@ -78,8 +79,10 @@ def batch_intervals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, base: str, best: int | None = None) -> DataFrame:
-    return L.link_scores(batch_intervals(spark, base), tutor_questions(spark, base, N_SESSIONS),
-                         course.answers(spark, base), best=best)
+    questions = tutor_questions(spark, base, N_SESSIONS)
+    asked = course.answers(spark, base).join(questions, F.col("activity") == F.col("title"), "left_semi")
+    attempts = without_copies(asked.select("row_id", "participant_id", "ts", "activity", "correct"))
+    return L.link_scores(batch_intervals(spark, base), questions, attempts, best=best)
 
 
 def link_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +96,7 @@ def link_identities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rekey_attempts(spark: SparkSession, base: str) -> DataFrame:
-    return L.rekey_attempts(course.answers(spark, base), link_identities(spark, base))
+    return without_copies(L.rekey_attempts(course.answers(spark, base), link_identities(spark, base)))
 
 
 def link_residuals(spark: SparkSession, base: str) -> DataFrame:
