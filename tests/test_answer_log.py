@@ -55,3 +55,10 @@ def test_answers_are_read_without_a_shuffle(spark, log):
     assert "Exchange" not in plan(brief_rows(spark.read.parquet(f"{folder}/attempt_log.parquet")))
     got = {r.participant_id: r.n_rows for r in course.scoped_participants(spark, folder).collect()}
     assert got == Counter(r[2] for r in rows if dt.datetime(2026, 9, 7) < r[3] < dt.datetime(2026, 12, 20))
+
+
+def test_progress_follows_the_first_tries(spark, log):
+    rows, folder = log
+    answered = Counter(person for person, _ in firsts(rows))
+    got = {r.participant_id: r.n_answered for r in course.participant_progress(spark, folder).collect()}
+    assert got == {person: answered[person] for person in {r[2] for r in rows}}

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohortlab.functions.ordering import time_then_flag, time_then_id
+from cohortlab.functions.ordering import first_key, first_values, time_then_flag, time_then_id
 
 TIMES = [dt.datetime(2, 1, 1), dt.datetime(1900, 1, 1), dt.datetime(2026, 11, 3, 9, 5),
          dt.datetime(2026, 11, 3, 9, 5, 0, 1), dt.datetime(9999, 12, 31, 23, 59, 59, 999999), None]
@@ -29,3 +29,10 @@ def test_time_then_flag(spark):
     got = [(r.ts, r.ok) for r in df.orderBy("k").collect()]
     want = sorted(rows, key=lambda r: (r[0] is None, r[0] or dt.datetime.max, r[1]))
     assert got == want
+
+
+def test_the_first_key_carries_its_row(spark):
+    rows = [(t, i, f) for t in sorted(TIMES[:-1]) + [None] for i in IDS for f in (False, True)]
+    df = spark.createDataFrame(rows, "ts timestamp, rid long, ok boolean").withColumn(
+        "k", first_key(F.col("ts"), F.col("rid"), F.col("ok")))
+    assert [tuple(r) for r in df.orderBy("k").select(*first_values("k")).collect()] == rows
