@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cohortlab.operators import surveys
 from cohortlab.plans import course
 from cohortlab.sources.attempt_log import brief_rows
 
@@ -62,3 +63,18 @@ def test_progress_follows_the_first_tries(spark, log):
     answered = Counter(person for person, _ in firsts(rows))
     got = {r.participant_id: r.n_answered for r in course.participant_progress(spark, folder).collect()}
     assert got == {person: answered[person] for person in {r[2] for r in rows}}
+
+
+def test_time_on_task_shuffles_rows_once_and_hours_once(spark, log):
+    rows, folder = log
+    times = defaultdict(set)
+    for r in rows:
+        times[r[1], r[2]].add(r[3])
+    want = {}
+    for key, found in times.items():
+        order = sorted(found)
+        gaps = [(b - a).total_seconds() for a, b in zip(order, order[1:])]
+        want[key] = (sum(min(g, 300) for g in gaps), sum(g > 300 for g in gaps))
+    spent = surveys.time_on_task(course.answers(spark, folder))
+    assert {(r.arm, r.participant_id): (r.total_seconds, r.breaks) for r in spent.collect()} == want
+    assert plan(surveys.time_on_task(course.answers(spark, folder))).count("Exchange") == 2
