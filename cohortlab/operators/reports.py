@@ -20,19 +20,19 @@ def competency_histogram(scores: DataFrame, threshold: float = 4 / 6) -> DataFra
     """People at each competency score 0..k, zero-filled, with a low-score flag.
 
     ``low`` is true when score / k <= threshold.  The score axis comes from each
-    competency's size, so scores nobody reached still get a row.
+    competency's size, so scores nobody reached still get a row.  The people's
+    scores are read once; what follows has a row per competency and score.
     """
-    counts = scores.groupBy("competency", F.col("n_known").cast("int").alias("score")).agg(
+    counts = scores.groupBy("competency", "n_skills", F.col("n_known").cast("int").alias("score")).agg(
         F.count(F.lit(1)).alias("n_people")
     )
-    axis = scores.select("competency", "n_skills").distinct().select(
-        "competency", "n_skills",
-        F.explode(F.sequence(F.lit(0), F.col("n_skills").cast("int"))).alias("score"),
-    )
-    return axis.join(counts, ["competency", "score"], "left").select(
+    reached = counts.groupBy("competency", "n_skills").agg(
+        F.map_from_entries(F.collect_list(F.struct("score", "n_people"))).alias("people"))
+    axis = reached.select("*", F.explode(F.sequence(F.lit(0), F.col("n_skills").cast("int"))).alias("score"))
+    return axis.select(
         "competency",
         F.col("score").cast("int"),
-        F.coalesce(F.col("n_people"), F.lit(0)).cast("bigint").alias("n_people"),
+        F.coalesce(F.try_element_at("people", "score"), F.lit(0)).cast("bigint").alias("n_people"),
         (F.col("score") / F.col("n_skills") <= F.lit(float(threshold))).alias("low"),
     )
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortlab.operators import surveys
+from cohortlab.operators import reports, surveys
 from cohortlab.plans import course
 from cohortlab.sources.attempt_log import brief_rows
 
@@ -78,3 +78,12 @@ def test_time_on_task_shuffles_rows_once_and_hours_once(spark, log):
     spent = surveys.time_on_task(course.answers(spark, folder))
     assert {(r.arm, r.participant_id): (r.total_seconds, r.breaks) for r in spent.collect()} == want
     assert plan(surveys.time_on_task(course.answers(spark, folder))).count("Exchange") == 2
+
+
+def test_competency_histogram_reads_the_scores_once(spark, tmp_path):
+    # Made-up scores: nobody reached 1 or 3.
+    spark.createDataFrame([("p1", "c", 0, 3), ("p2", "c", 2, 3), ("p3", "c", 2, 3)],
+                          "participant_id string, competency string, n_known long, n_skills long").write.parquet(f"{tmp_path}/scores")
+    found = reports.competency_histogram(spark.read.parquet(f"{tmp_path}/scores"))
+    assert plan(found).count("FileScan") == 1
+    assert sorted(map(tuple, found.collect())) == [("c", 0, 1, True), ("c", 1, 0, True), ("c", 2, 2, True), ("c", 3, 0, False)]
