@@ -65,6 +65,16 @@ def test_progress_follows_the_first_tries(spark, log):
     assert got == {person: answered[person] for person in {r[2] for r in rows}}
 
 
+def test_finishers_of_each_arm(spark, log):
+    rows, folder = log
+    answered = Counter(person for person, _ in firsts(rows))
+    want = {(r[1], r[2]) for r in rows if answered[r[2]] == len(SKILLS) * 3}
+    sizes = Counter(arm for arm, _ in want)
+    got = course.arm_finishers(spark, folder).collect()
+    assert len(got) == len(want) > 0
+    assert {(r.arm, r.participant_id, r.n_finishers) for r in got} == {(a, p, sizes[a]) for a, p in want}
+
+
 def test_time_on_task_shuffles_rows_once_and_hours_once(spark, log):
     rows, folder = log
     times = defaultdict(set)
