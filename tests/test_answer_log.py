@@ -75,6 +75,16 @@ def test_finishers_of_each_arm(spark, log):
     assert {(r.arm, r.participant_id, r.n_finishers) for r in got} == {(a, p, sizes[a]) for a, p in want}
 
 
+def test_session_profile_counts_first_tries(spark, log):
+    rows, folder = log
+    want = defaultdict(lambda: [0, 0])
+    for (person, title), (_, _, correct) in firsts(rows).items():
+        want[person, int(title[-1])][0] += 1
+        want[person, int(title[-1])][1] += correct
+    got = {(r.participant_id, r.session): [r.n_answered, r.n_correct] for r in course.session_profile(spark, folder).collect()}
+    assert got == {(p, s): want[p, s] for p in {r[2] for r in rows} for s in (1, 2, 3)}
+
+
 def test_time_on_task_shuffles_rows_once_and_hours_once(spark, log):
     rows, folder = log
     times = defaultdict(set)
