@@ -85,6 +85,20 @@ def test_session_profile_counts_first_tries(spark, log):
     assert got == {(p, s): want[p, s] for p in {r[2] for r in rows} for s in (1, 2, 3)}
 
 
+def test_skill_difficulty_counts_members_of_each_arm(spark, log):
+    rows, folder = log
+    arms = defaultdict(set)
+    for r in rows:
+        arms[r[2]].add(r[1])
+    want = defaultdict(lambda: [0, 0])
+    for (person, title), (_, _, correct) in firsts(rows).items():
+        for arm in arms[person]:
+            want[arm, title[0], int(title[-1])][0] += 1
+            want[arm, title[0], int(title[-1])][1] += correct
+    got = {(r.arm, r.skill, r.session): [r.n_answered, r.n_correct] for r in course.skill_difficulty(spark, folder).collect()}
+    assert got == want
+
+
 def test_time_on_task_shuffles_rows_once_and_hours_once(spark, log):
     rows, folder = log
     times = defaultdict(set)
