@@ -4,6 +4,7 @@ ElementTree, and batches and first tries are computed with dicts."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import xml.etree.ElementTree as ET
 from collections import defaultdict
@@ -11,6 +12,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from cohortlab import workspace
 from cohortlab.plans import tutor
 
 
@@ -268,3 +270,13 @@ def test_documents_are_dealt_by_their_number(spark):
     from cohortlab.functions.partitions import deal
     # Made-up rows in as many partitions as there are cores; each partition would grow with the table.
     assert deal(spark.range(0, 1000, 1, 4), ("id",), rows=50).rdd.getNumPartitions() == 20
+
+
+def test_residuals_are_found_once_and_counted(spark, folder):
+    found = tutor.link_residuals(spark, folder)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    accounts = tutor.messages(spark, folder).select("account_id").distinct().count()
+    reports = spark.read.json(f"{workspace.root(spark)}/link_residuals/*/_reports/link_residuals").select("metrics").collect()
+    unlinked = found.where("side = 'account'").count()
+    assert {"accounts": accounts, "linked_accounts": accounts - unlinked, "unlinked_accounts": unlinked,
+            "unclaimed_pseudonyms": found.count() - unlinked} in [json.loads(r.metrics) for r in reports]
