@@ -8,9 +8,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortlab.operators import reports, surveys
+from cohortlab.operators import linkage, reports, surveys
 from cohortlab.plans import course
-from cohortlab.sources.attempt_log import brief_rows
+from cohortlab.sources.attempt_log import brief_rows, without_copies
 
 LOG = ("entry_id long, arm string, student_id string, date_created string, activity_title string, attempt_number int, "
        "correct boolean, page_id long, section_slug string, feedback string, student_response string")
@@ -121,3 +121,13 @@ def test_competency_histogram_reads_the_scores_once(spark, tmp_path):
     found = reports.competency_histogram(spark.read.parquet(f"{tmp_path}/scores"))
     assert plan(found).count("FileScan") == 1
     assert sorted(map(tuple, found.collect())) == [("c", 0, 1, True), ("c", 1, 0, True), ("c", 2, 2, True), ("c", 3, 0, False)]
+
+
+def test_rekeyed_attempts_come_once(spark):
+    # Made-up attempts: an export repeats the first one, and two have no id.
+    rows = [(i, "control", "p1", None, "A_Q1", 1, True, 7) for i in (1, 1, 2, None, None)] + [(3, "control", "p2", None, "A_Q1", 1, True, 7)]
+    attempts = spark.createDataFrame(rows, "row_id long, arm string, participant_id string, ts timestamp, activity string, "
+                                           "attempt int, correct boolean, page_id long")
+    links = spark.createDataFrame([("u1@x", "p1", True), ("u2@x", "p2", False)], "account_id string, participant_id string, reliable boolean")
+    found = without_copies(linkage.rekey_attempts(attempts, links))
+    assert Counter((r.row_id, r.account_id) for r in found.collect()) == {(1, "u1@x"): 1, (2, "u1@x"): 1, (None, "u1@x"): 2}
