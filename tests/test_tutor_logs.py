@@ -280,3 +280,20 @@ def test_residuals_are_found_once_and_counted(spark, folder):
     unlinked = found.where("side = 'account'").count()
     assert {"accounts": accounts, "linked_accounts": accounts - unlinked, "unlinked_accounts": unlinked,
             "unclaimed_pseudonyms": found.count() - unlinked} in [json.loads(r.metrics) for r in reports]
+
+
+def test_pairs_are_scored_without_a_shuffle_and_copies_count_once(spark):
+    from cohortlab.operators import linkage
+    # Made-up answers; the second attempt is a copy of the first, the third has no id and stays.
+    at = dt.datetime(2026, 9, 7, 10, tzinfo=dt.timezone.utc)
+    batches = spark.createDataFrame(
+        [("u@x", at, "s_q1", 2, 1, None), ("u@x", None, "s_q1", 2, 1, None), ("u@x", at, "other", 1, 1, None)],
+        "account_id string, ts timestamp, problem string, n_answers long, n_correct long, next_ts timestamp")
+    questions = spark.createDataFrame([("S_Q1", "s_q1")], "title string, title_lower string")
+    attempts = spark.createDataFrame(
+        [(1, "p", "S_Q1", at, True), (1, "p", "S_Q1", at, True), (None, "p", "S_Q1", at, False)],
+        "row_id long, participant_id string, activity string, ts timestamp, correct boolean")
+    scores = linkage.link_scores(batches, questions, attempts)
+    assert [tuple(r) for r in scores.collect()] == [("u@x", "p", 1, 2, 0.5)]
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("InArrow")]
