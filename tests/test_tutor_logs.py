@@ -297,3 +297,10 @@ def test_pairs_are_scored_without_a_shuffle_and_copies_count_once(spark):
     assert [tuple(r) for r in scores.collect()] == [("u@x", "p", 1, 2, 0.5)]
     plan = scores._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[:plan.index("InArrow")]
+
+
+def test_answers_go_to_the_matching_unshuffled(spark, folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tutor.L, "link_scores", lambda batches, questions, attempts, **_: seen.append(attempts))
+    tutor.link_scores(spark, folder)
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
