@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +57,17 @@ def _batch_firsts(pdf: pd.DataFrame) -> dict:
     """Cell -> first-try key (no_ts, ts text, row_id, correct) among the rows of one batch.
 
     Only first attempts at a question carry a ``cell``; ``ts`` is fixed-width
-    text, so text order is time order.
+    text, so text order is time order.  Most people have few rows, for which plain
+    values are much faster than sorting a table.
     """
-    rows = pdf[pdf["cell"].notna()]
-    if rows.empty:
-        return {}
-    keyed = pd.DataFrame({
-        "cell": rows["cell"],
-        "no_ts": rows["ts"].isna(),
-        "ts": rows["ts"].fillna(""),
-        "row_id": rows["row_id"].astype("int64"),
-        "correct": rows["correct"].astype(bool),
-    }).sort_values(["cell", "no_ts", "ts", "row_id"]).drop_duplicates("cell")
-    return {r.cell: (bool(r.no_ts), r.ts, int(r.row_id), bool(r.correct)) for r in keyed.itertuples()}
+    firsts = {}
+    for cell, ts, row_id, correct in zip(*(pdf[c].tolist() for c in ("cell", "ts", "row_id", "correct"))):
+        if isinstance(cell, str):
+            timed = isinstance(ts, str)
+            first = (not timed, ts if timed else "", int(row_id), bool(correct))
+            if cell not in firsts or first < firsts[cell]:
+                firsts[cell] = first
+    return firsts
 
 
 def update_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -81,7 +80,7 @@ def update_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         arms, cells = set(), {}
     before = _contributions(arms, cells)
     for pdf in batches:
-        arms.update(pdf["arm"].dropna().unique().tolist())
+        arms.update(a for a in pdf["arm"].tolist() if isinstance(a, str))
         for cell, first in _batch_firsts(pdf).items():
             if cell not in cells or first < cells[cell]:
                 cells[cell] = first
@@ -93,7 +92,7 @@ def update_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     if pairs:
         yield pd.DataFrame({
             "arm": [a for a, _ in pairs],
-            "day": [None if d is None else pd.Timestamp(d).date() for _, d in pairs],
+            "day": [None if d is None else date.fromisoformat(d) for _, d in pairs],
             "d_first_tries": [change[(a, d, "n")] for a, d in pairs],
             "d_correct": [change[(a, d, "c")] for a, d in pairs],
         })

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
@@ -168,3 +169,15 @@ def test_daily_stream_equals_one_pass(spark, tmp_path, data_dir):
     want = {tuple(r) for r in daily_answers.daily_counts(cells, membership.arm_membership(typed)).collect()}
     assert got == want
     assert run() == want
+
+
+def test_a_persons_rows_are_reduced_without_sorting_tables(monkeypatch):
+    from cohortlab.streaming import daily_answers
+    # Made-up answers of one person; sorting a table for each person took most of the stream's time.
+    rows = pd.DataFrame({
+        "arm": ["control", "control", "treatment", None], "cell": ["S|1", "S|1", "S|2", None],
+        "ts": ["2026-09-08 10:00:00.000000", "2026-09-07 10:00:00.000000", None, None],
+        "row_id": [1, 2, 3, 4], "correct": [True, False, True, False]})
+    monkeypatch.delattr(pd.DataFrame, "sort_values")
+    assert daily_answers._batch_firsts(rows) == {
+        "S|1": (False, "2026-09-07 10:00:00.000000", 2, False), "S|2": (True, "", 3, True)}
