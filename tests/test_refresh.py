@@ -99,3 +99,14 @@ def test_brief_attempts_are_the_ingested_ones_without_texts(spark):
     assert not {"feedback", "response"} & set(brief.columns)
     assert brief.count() == 4
     assert sorted(map(str, brief.collect())) == sorted(map(str, typed.select(*brief.columns).collect()))
+
+
+def test_export_times_are_parsed_once(spark):
+    from cohortlab.functions.times import EXPORT_TIME_FORMATS, parse_export_time
+    # Made-up times, one for each format, with white space around them, and a placeholder.
+    texts = ["\tNovember 3, 2026 at 9:05 AM UTC\n", " 2026-11-03 09:05:00", "2026-11-03 09:05\r", "1900-01-01 00:00:00", "x", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, at string")
+    parsed = rows.select("n", parse_export_time("at").cast("string").alias("ts"))
+    assert [r.ts for r in parsed.orderBy("n").collect()] == ["2026-11-03 09:05:00"] * 3 + [None] * 3
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("gettimestamp(") == len(EXPORT_TIME_FORMATS)
