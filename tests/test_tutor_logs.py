@@ -299,6 +299,24 @@ def test_pairs_are_scored_without_a_shuffle_and_copies_count_once(spark):
     assert "Join" not in plan[:plan.index("InArrow")]
 
 
+def test_more_blocks_of_people_and_accounts_shuffle_no_more_rows(spark):
+    from cohortlab.operators import linkage
+    # Made-up answers, one for each of 200 people and 100 accounts.
+    at = dt.datetime(2026, 9, 7, 10, tzinfo=dt.timezone.utc)
+    inputs = (
+        spark.createDataFrame([(f"u{i}@x", at, "s_q1", 1, 1, None) for i in range(100)],
+                              "account_id string, ts timestamp, problem string, n_answers long, n_correct long, next_ts timestamp"),
+        spark.createDataFrame([("S_Q1", "s_q1")], "title string, title_lower string"),
+        spark.createDataFrame([(f"p{i}", "S_Q1", at, True) for i in range(200)],
+                              "participant_id string, activity string, ts timestamp, correct boolean"))
+    scores = linkage.link_scores(*inputs, people=20, accounts=10)
+    assert scores.count() == 20_000
+    # Rows are repeated for every block of the other side only by the cross join, which doesn't shuffle.
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" not in plan and "CartesianProduct" in plan
+    assert "Exchange" not in plan[:plan.index("CartesianProduct")]
+
+
 def test_answers_go_to_the_matching_unshuffled(spark, folder, monkeypatch):
     seen = []
     monkeypatch.setattr(tutor.L, "link_scores", lambda batches, questions, attempts, **_: seen.append(attempts))
