@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, for fitting classifiers on the driver."""
+"""Labelled documents to learn from: all of them, or a bounded sample for fitting on the driver."""
 
 from __future__ import annotations
 
@@ -18,9 +18,15 @@ def _learnable(labels: DataFrame, key: str) -> DataFrame:
     return usable.filter(F.crc32(F.col("__key").cast("string")) % 3 != 1)
 
 
-def totals(labels: DataFrame, key: str = "doc_id") -> dict:
-    """How many rows of each label may be learnt from, drawn or not."""
-    return {r["__label"]: r["count"] for r in _learnable(labels, key).groupBy("__label").count().collect()}
+def learnable(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All documents that may be learnt from, as (key, text, label).  ``labels`` holds (key, label).
+
+    The labels grow with the documents, so they are never broadcast.  The texts are shuffled; use the result once.
+    """
+    found = docs.select(F.col(key).alias("__key"), F.col(text).alias("text")).filter(
+        F.col("text").isNotNull() & (F.crc32(F.col("__key").cast("string")) % 3 != 1))
+    return found.join(_learnable(labels, key).hint("merge"), "__key").select(
+        F.col("__key").alias("key"), "text", F.col("__label").alias("label"))
 
 
 def draw(docs: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
